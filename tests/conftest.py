@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -78,7 +79,7 @@ def _norm_value(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in list(v))
     if hasattr(v, "item"):
         return _norm_value(v.item())
@@ -88,7 +89,8 @@ def _norm_value(v):
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_norm_value(x if isinstance(x, (list, tuple, np.ndarray)) or not pd.isna(x)
+                                     else None) for x in rec))
     return sorted(out, key=repr)
 
 
