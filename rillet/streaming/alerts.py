@@ -1,0 +1,43 @@
+"""Temperature jump alerts as a stateful stream.
+
+Per sensor the state holds the temperature of the latest reading. Each
+micro-batch hands a sensor's new readings to :func:`_alert_group`, which
+sorts them by offset, compares each with its predecessor (the state for the
+first) and advances the state, alert or not. State and source offsets live
+in the query's checkpoint, so a stopped query resumes without repeating or
+missing alerts; the Parquet file sink commits each batch exactly once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+ALERT_SCHEMA = ("rec_id long, id string, previous_temperature double, "
+                "current_temperature double")
+STATE_SCHEMA = "last_rec_id long, last_temperature double"
+
+
+def _alert_group(threshold: float):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("rec_id", kind="stable")
+        prev = rows["temperature"].shift(1)
+        if state.exists:
+            prev.iloc[0] = state.get[1]
+        hit = (rows["temperature"] - prev).abs() >= threshold
+        state.update((int(rows["rec_id"].iloc[-1]), float(rows["temperature"].iloc[-1])))
+        out = pd.DataFrame({"rec_id": rows["rec_id"][hit], "id": rows["id"][hit],
+                            "previous_temperature": prev[hit],
+                            "current_temperature": rows["temperature"][hit]})
+        yield out
+    return run
+
+
+def jump_alert_stream(readings: DataFrame, threshold: float) -> DataFrame:
+    """Streaming jump alerts over readings (rec_id, id, temperature)."""
+    return readings.select("rec_id", "id", "temperature").groupBy("id").applyInPandasWithState(
+        _alert_group(threshold), ALERT_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
