@@ -31,10 +31,10 @@ def spark_type_of(ext_type: Column) -> Column:
     expr = F.when(t.rlike(r"^FixedString\(\s*[0-9]+\s*\)$"), F.lit("string")).otherwise(expr)
     for name, precision in DECIMAL_WIDTHS.items():
         scale = F.regexp_extract(t, rf"^{name}\(\s*([0-9]+)\s*\)$", 1)
-        ok = t.rlike(rf"^{name}\(\s*[0-9]+\s*\)$") & (scale.cast("int") <= precision)
-        expr = F.when(ok, F.format_string(f"decimal({precision},%s)", scale.cast("int"))).otherwise(expr)
-    p = F.regexp_extract(t, r"^Decimal\(\s*([0-9]+)\s*,\s*([0-9]+)\s*\)$", 1).cast("int")
-    s = F.regexp_extract(t, r"^Decimal\(\s*([0-9]+)\s*,\s*([0-9]+)\s*\)$", 2).cast("int")
+        ok = t.rlike(rf"^{name}\(\s*[0-9]+\s*\)$") & (scale.try_cast("int") <= precision)
+        expr = F.when(ok, F.format_string(f"decimal({precision},%s)", scale.try_cast("int"))).otherwise(expr)
+    p = F.regexp_extract(t, r"^Decimal\(\s*([0-9]+)\s*,\s*([0-9]+)\s*\)$", 1).try_cast("int")
+    s = F.regexp_extract(t, r"^Decimal\(\s*([0-9]+)\s*,\s*([0-9]+)\s*\)$", 2).try_cast("int")
     ok = t.rlike(r"^Decimal\(\s*[0-9]+\s*,\s*[0-9]+\s*\)$") & (p <= MAX_DECIMAL_PRECISION) & (s <= p)
     return F.when(ok, F.format_string("decimal(%d,%d)", p, s)).otherwise(expr)
 
