@@ -129,13 +129,16 @@ def idle_expiry_runs(orders: DataFrame, idle_hours: int = IDLE_HOURS,
     gap = F.unix_micros("order_ts") - F.unix_micros("_prev_ts")
     s = s.withColumn("_start", F.when(F.col("_prev_ts").isNull() |
                                       (gap > F.lit(idle_hours * 3600 * 1_000_000)), 1).otherwise(0))
-    s = ordered_scan(s, keys=["user_id"], order=order,
+    # Re-delivered copies tie on the order; only the first of them can start
+    # a run, so among ties the starting row goes first and copies share a run.
+    s = s.withColumn("_tie", -F.col("_start"))
+    s = ordered_scan(s, keys=["user_id"], order=order + ["_tie"],
                      aggs=[Running("run_no", "sum", F.col("_start").cast("bigint"))],
                      rows_per_chunk=rows_per_chunk)
     s = ordered_scan(s, keys=["user_id", "run_no"], order=order,
                      aggs=[Running("running_amount", "sum", F.col("amount"))],
                      rows_per_chunk=rows_per_chunk)
-    return s.drop("_prev_ts", "_start")
+    return s.drop("_prev_ts", "_start", "_tie")
 
 
 def user_totals_idle_expiry(spark: SparkSession, data_dir: str,
@@ -150,7 +153,7 @@ USER_TOTALS_IDLE_EXPIRY_SQL = """
 WITH p AS (SELECT *, lag(order_ts) OVER (PARTITION BY user_id ORDER BY order_ts, order_id) AS prev
            FROM shop_orders),
 f AS (SELECT *, CASE WHEN prev IS NULL OR order_ts - prev > INTERVAL 12 HOUR THEN 1 ELSE 0 END AS st FROM p),
-r AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY order_ts, order_id
+r AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY order_ts, order_id, st DESC
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no FROM f)
 SELECT order_id, user_id, order_ts, CAST(run_no AS BIGINT) AS run_no,
        CAST(sum(amount) OVER (PARTITION BY user_id, run_no ORDER BY order_ts, order_id
