@@ -61,9 +61,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_EXACT).csv(path)
 
 
+# Marker for a quoted empty field while reading: Spark reads both an empty
+# field and a quoted empty string as its null marker, so quoted empties are
+# read as this character and turned back into ''.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_EXACT).option("mode", "FAILFAST").csv(path)
+    """Read CSV written by :func:`write_csv` with a declared schema
+    (empty field is NULL, quoted empty string is '')."""
+    df = (spark.read.schema(schema).options(**CSV_EXACT).option("emptyValue", _EMPTY_MARK)
+          .option("mode", "FAILFAST").csv(path))
+    return df.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(f.name)
+                       for f in df.schema.fields])
 
 
 def write_lines(df: DataFrame, path: str, line_col: str = "line", order_col: str | None = None,
