@@ -10,7 +10,7 @@ callers that quarantine it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 READING_COLUMNS = ["id", "ts_seconds", "temperature"]
@@ -18,36 +18,29 @@ READING_COLUMNS = ["id", "ts_seconds", "temperature"]
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _fields(line: Column) -> Column:
-    return F.split(line, ",", -1)
-
-
 def parse_sensor_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``id``, ``ts_seconds``, ``temperature`` and ``is_valid`` to each line.
 
-    The parsed columns are NULL on invalid lines. Pure column expressions:
-    the parse stays in the scan's whole-stage code.
+    The parsed columns are meaningful only where ``is_valid`` is true (use
+    :func:`sensor_readings` for valid readings alone). They are not wrapped in
+    per-column conditions: repeating the validity test in every column makes
+    the generated code too large to be compiled well.
     """
-    parts = _fields(F.col(line_col))
-    raw_id = F.trim(F.get(parts, 0))
-    raw_sec = F.trim(F.get(parts, 1))
-    temp = F.trim(F.get(parts, 2)).try_cast("double")
-    valid = (
-        F.col(line_col).isNotNull()
-        & (F.size(parts) == 3)
-        & (F.length(raw_id) > 0)
-        & raw_sec.rlike(_INTEGER)
-        & raw_sec.try_cast("bigint").isNotNull()
-        & temp.isNotNull()
-        & ~F.isnan(temp)
-        & (F.abs(temp) != F.lit(float("inf")))
-    )
-    valid = F.coalesce(valid, F.lit(False))
-    return (df
-            .withColumn("is_valid", valid)
-            .withColumn("id", F.when(valid, raw_id))
-            .withColumn("ts_seconds", F.when(valid, raw_sec.cast("bigint")))
-            .withColumn("temperature", F.when(valid, temp)))
+    parts = df.withColumn("_f", F.split(F.col(line_col), ",", -1))
+    fields = parts.withColumns({
+        "_n": F.size("_f"),
+        "_id": F.trim(F.get(F.col("_f"), 0)),
+        "_sec": F.trim(F.get(F.col("_f"), 1)),
+        "_tmp": F.trim(F.get(F.col("_f"), 2)).try_cast("double"),
+    }).withColumn("_secv", F.when(F.col("_sec").rlike(_INTEGER), F.col("_sec").try_cast("bigint")))
+    valid = F.coalesce(
+        F.col(line_col).isNotNull() & (F.col("_n") == 3) & (F.length("_id") > 0)
+        & F.col("_secv").isNotNull() & F.col("_tmp").isNotNull() & ~F.isnan("_tmp")
+        & (F.abs("_tmp") != F.lit(float("inf"))),
+        F.lit(False))
+    return (fields.withColumn("is_valid", valid)
+            .withColumnsRenamed({"_id": "id", "_secv": "ts_seconds", "_tmp": "temperature"})
+            .drop("_f", "_n", "_sec"))
 
 
 def sensor_readings(lines: DataFrame) -> DataFrame:

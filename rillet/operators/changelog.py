@@ -10,7 +10,7 @@ from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
 
 
 def retract_changelog(changes: DataFrame, *, key: str, seq: str, value_cols: list[str],
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, bounds=None) -> DataFrame:
     """Changelog of a keyed table fed ``changes`` in ``seq`` order.
 
     A key's first change is one add row; every later change is a retract row
@@ -22,7 +22,7 @@ def retract_changelog(changes: DataFrame, *, key: str, seq: str, value_cols: lis
     s = ordered_scan(changes.select(seq, key, *value_cols).withColumn("_row", row),
                      keys=[key], order=[seq],
                      aggs=[Running("_prev", "last", F.col("_row"), inclusive=False)],
-                     rows_per_chunk=rows_per_chunk)
+                     rows_per_chunk=rows_per_chunk, bounds=bounds)
     events = F.filter(F.array(
         F.struct(F.lit(0).alias("_o"), F.lit(False).alias("is_add"), F.col("_prev").alias("r")),
         F.struct(F.lit(1).alias("_o"), F.lit(True).alias("is_add"), F.col("_row").alias("r"))),

@@ -26,7 +26,7 @@ ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
 
 def with_watermark(df: DataFrame, *, arrival: str, event: Column, delay,
                    name: str = "watermark",
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, bounds=None) -> DataFrame:
     """Add ``name`` = max(event over earlier rows in ``arrival`` order) - delay.
 
     ``event`` and ``delay`` share a unit (seconds as numbers, or a timestamp
@@ -35,7 +35,7 @@ def with_watermark(df: DataFrame, *, arrival: str, event: Column, delay,
     scanned = ordered_scan(
         df, order=[arrival],
         aggs=[Running("_wm_max", "max", event, inclusive=False)],
-        rows_per_chunk=rows_per_chunk)
+        rows_per_chunk=rows_per_chunk, bounds=bounds)
     return scanned.withColumn(name, F.col("_wm_max") - delay).drop("_wm_max")
 
 

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
+# At least this many chunks per core, so that small inputs still use every core.
+MIN_CHUNKS_PER_CORE = 4
 # A chunk table for a scan without keys has one row per chunk; it is
 # broadcast when it has at most this many rows.
 BROADCAST_CHUNKS = 200_000
@@ -67,14 +69,23 @@ def _axis_expr(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("bigint")
 
 
-def _chunk_width(df: DataFrame, axis: Column, rows_per_chunk: int) -> tuple[int, int, int]:
-    """(lo, width, chunks) from one scalar aggregate over the axis column."""
-    stats = df.select(axis.alias("a")).agg(
-        F.count("a").alias("n"), F.min("a").alias("lo"), F.max("a").alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n:
+def axis_bounds(df: DataFrame, col: str) -> tuple[int, int, int]:
+    """(count, min, max) of an axis column: one scalar aggregate that reads only
+    that column. Callers may compute it on a cheaper, wider table (e.g. the raw
+    topic before parsing) and pass it to :func:`ordered_scan`."""
+    ax = _axis_expr(df, col)
+    row = df.select(ax.alias("a")).agg(F.count("a"), F.min("a"), F.max("a")).first()
+    return row[0], row[1], row[2]
+
+
+def _chunk_width(df: DataFrame, bounds: tuple[int, int, int],
+                 rows_per_chunk: int) -> tuple[int, int, int]:
+    """(lo, width, chunks) for ``bounds`` = (count, min, max) of the axis."""
+    n, lo, hi = bounds
+    if not n or lo is None:
         return 0, 1, 1
-    chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    chunks = max(1, math.ceil(n / max(1, rows_per_chunk)), MIN_CHUNKS_PER_CORE * cores)
     width = max(1, math.ceil((hi - lo + 1) / chunks))
     return lo, width, math.ceil((hi - lo + 1) / width)
 
@@ -89,18 +100,22 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 
 def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
                  keys: list[str] | tuple = (), axis: str | None = None,
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                 bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Add running aggregates over ``order`` within each key (all rows if no key).
 
     ``order`` must give a total order within a key for deterministic
     output. ``axis`` (default ``order[0]``) is a numeric, date or timestamp
     column that is non-decreasing along ``order``; chunks are ranges of it.
     NULL keys form their own group. Rows whose axis is NULL are not allowed.
+    ``bounds`` = (count, min, max) of the axis (see :func:`axis_bounds`);
+    computed from ``df`` when not given. Values outside the bounds still
+    work (they fall into chunks before the first or after the last).
     """
     keys = list(keys)
     axis = axis or order[0]
     ax = _axis_expr(df, axis)
-    lo, width, nchunks = _chunk_width(df, ax, rows_per_chunk)
+    lo, width, nchunks = _chunk_width(df, bounds or axis_bounds(df, axis), rows_per_chunk)
     rows = df.withColumn(_CHUNK, F.floor((ax - F.lit(lo)) / F.lit(width)).cast("bigint"))
 
     # Chunk summaries (partial aggregation happens before the shuffle).

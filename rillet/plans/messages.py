@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from rillet.functions.messages import decode_messages, undecodable_messages, with_decoded
 from rillet.operators.dimension import broadcast_if_small
 from rillet.operators.lateness import with_watermark
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK
+from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, axis_bounds
 from rillet.session import scratch_path
 from rillet.sinks.fanout import write_many
 from rillet.sources.files import read_json_files
@@ -192,7 +192,8 @@ def message_event_time_window(spark: SparkSession, data_dir: str,
         .withColumn("_sec", F.floor(F.col("event_ms") / 1000).cast("bigint"))
     d = d.withColumn("_ws", F.col("_sec") - F.pmod("_sec", F.lit(10)))
     d = with_watermark(d, arrival="msg_id", event=F.col("_sec"),
-                       delay=F.lit(EVENT_WATERMARK_SECONDS), rows_per_chunk=rows_per_chunk)
+                       delay=F.lit(EVENT_WATERMARK_SECONDS), rows_per_chunk=rows_per_chunk,
+                       bounds=axis_bounds(_messages(spark, data_dir), "msg_id"))
     kept = d.where(F.col("watermark").isNull() | (F.col("watermark") < F.col("_ws") + 10))
     return kept.groupBy("d_id", "_ws").agg(F.count(F.lit(1)).alias("messages")).select(
         "d_id", F.timestamp_seconds("_ws").alias("start_time"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.user_functions import register_weighted_avg, weighted_avg
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
+from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, ordered_scan
 from rillet.sources.tables import read_table
 
 IDLE_HOURS = 12
@@ -123,9 +123,11 @@ def idle_expiry_runs(orders: DataFrame, idle_hours: int = IDLE_HOURS,
     of run starts) and the running sum within (user, run).
     """
     order = ["order_ts", "order_id"]
+    # one bounds query for all three scans (each would otherwise re-run the previous one)
+    bounds = axis_bounds(orders, "order_ts")
     s = ordered_scan(orders, keys=["user_id"], order=order,
                      aggs=[Running("_prev_ts", "last", F.col("order_ts"), inclusive=False)],
-                     rows_per_chunk=rows_per_chunk)
+                     rows_per_chunk=rows_per_chunk, bounds=bounds)
     gap = F.unix_micros("order_ts") - F.unix_micros("_prev_ts")
     s = s.withColumn("_start", F.when(F.col("_prev_ts").isNull() |
                                       (gap > F.lit(idle_hours * 3600 * 1_000_000)), 1).otherwise(0))
@@ -134,10 +136,10 @@ def idle_expiry_runs(orders: DataFrame, idle_hours: int = IDLE_HOURS,
     s = s.withColumn("_tie", -F.col("_start"))
     s = ordered_scan(s, keys=["user_id"], order=order + ["_tie"],
                      aggs=[Running("run_no", "sum", F.col("_start").cast("bigint"))],
-                     rows_per_chunk=rows_per_chunk)
+                     rows_per_chunk=rows_per_chunk, bounds=bounds)
     s = ordered_scan(s, keys=["user_id", "run_no"], order=order,
                      aggs=[Running("running_amount", "sum", F.col("amount"))],
-                     rows_per_chunk=rows_per_chunk)
+                     rows_per_chunk=rows_per_chunk, bounds=bounds)
     return s.drop("_prev_ts", "_start", "_tie")
 
 

@@ -15,7 +15,7 @@ from rillet.functions.sensor import invalid_lines, parse_sensor_lines, sensor_re
 from rillet.functions.timefns import window_start_seconds
 from rillet.operators.group_apply import apply_per_group
 from rillet.operators.lateness import LATE, REFIRE, lateness_class, with_watermark
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
+from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, ordered_scan
 from rillet.session import ship_package
 from rillet.sources.tables import read_table
 
@@ -44,6 +44,11 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_readings(read_table(spark, data_dir, "sensor_lines"))
 
 
+def _offset_bounds(spark: SparkSession, data_dir: str) -> tuple[int, int, int]:
+    """Offset bounds from the raw topic (reads only ``rec_id``, no parsing)."""
+    return axis_bounds(read_table(spark, data_dir, "sensor_lines"), "rec_id")
+
+
 def _window_cols(df: DataFrame, sec_col: str = "ts_seconds", size: int = WINDOW_SECONDS) -> DataFrame:
     start = window_start_seconds(F.col(sec_col), size)
     return df.withColumn("_ws", start).withColumn("_we", start + F.lit(size))
@@ -128,7 +133,7 @@ def sensor_running_count_global(spark: SparkSession, data_dir: str,
     """Position of every reading among all readings in arrival order (from 1)."""
     r = _readings(spark, data_dir).select("rec_id")
     return ordered_scan(r, order=["rec_id"], aggs=[Running("running_count", "count")],
-                        rows_per_chunk=rows_per_chunk)
+                        rows_per_chunk=rows_per_chunk, bounds=_offset_bounds(spark, data_dir))
 
 
 SENSOR_RUNNING_COUNT_GLOBAL_SQL = "WITH " + SENSOR_READINGS_SQL + """
@@ -141,7 +146,8 @@ def sensor_running_count_keyed(spark: SparkSession, data_dir: str,
     """Ordinal of every reading within its sensor id, in arrival order."""
     r = _readings(spark, data_dir).select("rec_id", "id")
     return ordered_scan(r, keys=["id"], order=["rec_id"],
-                        aggs=[Running("running_count", "count")], rows_per_chunk=rows_per_chunk)
+                        aggs=[Running("running_count", "count")], rows_per_chunk=rows_per_chunk,
+                        bounds=_offset_bounds(spark, data_dir))
 
 
 SENSOR_RUNNING_COUNT_KEYED_SQL = "WITH " + SENSOR_READINGS_SQL + """
@@ -150,14 +156,14 @@ SELECT rec_id, id, row_number() OVER (PARTITION BY id ORDER BY rec_id) AS runnin
 
 
 def jump_alerts(readings: DataFrame, threshold: float = JUMP_THRESHOLD,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, bounds=None) -> DataFrame:
     """Readings whose temperature moved by at least ``threshold`` from the
     sensor's previous reading (compared in doubles, no rounding)."""
     prev = ordered_scan(readings.select("rec_id", "id", "temperature"), keys=["id"],
                         order=["rec_id"],
                         aggs=[Running("previous_temperature", "last", F.col("temperature"),
                                       inclusive=False)],
-                        rows_per_chunk=rows_per_chunk)
+                        rows_per_chunk=rows_per_chunk, bounds=bounds)
     return (prev.where(F.abs(F.col("temperature") - F.col("previous_temperature")) >= threshold)
             .select("rec_id", "id", "previous_temperature",
                     F.col("temperature").alias("current_temperature")))
@@ -166,7 +172,8 @@ def jump_alerts(readings: DataFrame, threshold: float = JUMP_THRESHOLD,
 def temperature_jump_alert(spark: SparkSession, data_dir: str,
                            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Jump alerts (threshold 10.0) over all valid readings."""
-    return jump_alerts(_readings(spark, data_dir), rows_per_chunk=rows_per_chunk)
+    return jump_alerts(_readings(spark, data_dir), rows_per_chunk=rows_per_chunk,
+                       bounds=_offset_bounds(spark, data_dir))
 
 
 TEMPERATURE_JUMP_ALERT_SQL = "WITH " + SENSOR_READINGS_SQL + """,
@@ -188,8 +195,10 @@ def sensor_keyed_profile(spark: SparkSession, data_dir: str,
     """
     r = _readings(spark, data_dir).select("rec_id", "id", "temperature") \
         .withColumn("_rev", -F.col("rec_id"))
+    n, lo, hi = _offset_bounds(spark, data_dir)
     ranked = ordered_scan(r, keys=["id"], order=["_rev"],
-                          aggs=[Running("_from_newest", "count")], rows_per_chunk=rows_per_chunk)
+                          aggs=[Running("_from_newest", "count")], rows_per_chunk=rows_per_chunk,
+                          bounds=(n, None if hi is None else -hi, None if lo is None else -lo))
     tail = F.sort_array(F.collect_list(
         F.when(F.col("_from_newest") <= PROFILE_TAIL, F.struct("rec_id", "temperature"))))
     return ranked.groupBy("id").agg(
@@ -251,7 +260,7 @@ def classified_readings(spark: SparkSession, data_dir: str, *, delay: int, laten
     """Readings with their window bounds, watermark (seconds) and lateness class."""
     r = _window_cols(_readings(spark, data_dir))
     r = with_watermark(r, arrival="rec_id", event=F.col("ts_seconds"), delay=F.lit(delay),
-                       rows_per_chunk=rows_per_chunk)
+                       rows_per_chunk=rows_per_chunk, bounds=_offset_bounds(spark, data_dir))
     return r.withColumn("lateness", lateness_class(F.col("watermark"), F.col("_we"), F.lit(lateness)))
 
 

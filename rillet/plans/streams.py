@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.sensor import sensor_readings
 from rillet.operators.join_changelog import left_join_changelog
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
+from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, ordered_scan
 from rillet.plans.members import MEMBER_COLUMNS, REQUIRED_MEMBER_COLUMNS, enforce_not_null
 from rillet.plans.sensors import JUMP_THRESHOLD
 from rillet.plans.text import tokens
@@ -226,6 +226,11 @@ def daily_net_amount_changelog_sum(spark: SparkSession, data_dir: str,
     retracting join changelog; a day's last value equals the batch daily
     net amount. ``total_gmv`` is NULL while no non-NULL contribution is held."""
     log = order_coupon_join_changelog(spark, data_dir)
+    # event times are order or coupon times: bound them by both topics' times
+    on, olo, ohi = axis_bounds(read_table(spark, data_dir, "shop_orders"), "order_ts")
+    cn, clo, chi = axis_bounds(read_table(spark, data_dir, "order_coupons"), "issued_ts")
+    lows, highs = [v for v in (olo, clo) if v is not None], [v for v in (ohi, chi) if v is not None]
+    bounds = (on + cn, min(lows) if lows else None, max(highs) if highs else None)
     sign = F.when(F.col("is_add"), F.lit(1)).otherwise(F.lit(-1))
     delta = sign * (F.col("amount") - F.col("coupon_amount"))
     log = log.withColumn("delta", delta).withColumn(
@@ -234,7 +239,7 @@ def daily_net_amount_changelog_sum(spark: SparkSession, data_dir: str,
                      order=["event_ts", "event_order", "order_id", "coupon_id", "is_add"],
                      aggs=[Running("_sum", "sum", F.col("delta")),
                            Running("_n", "sum", F.col("_held").cast("bigint"))],
-                     rows_per_chunk=rows_per_chunk)
+                     rows_per_chunk=rows_per_chunk, bounds=bounds)
     return s.select("event_ts", "day_time", "is_add", "order_id", "coupon_id", "delta",
                     F.when(F.col("_n") > 0, F.col("_sum")).alias("total_gmv"))
 
