@@ -273,7 +273,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     whose window has closed, adds its counts and emits the windows that the
     batch closed; the rest are emitted when the input ends."""
     lines = read_table(spark, data_dir, "text_lines").select("line_id", "event_ts", "str")
-    src, schema, ranges = _replay_source(spark, lines, "line_id", "text-replay")
+    src, schema, ranges = _replay_source(spark, lines, "line_id", "text-replay", parts=4)
     write_ranges(lines, src, "line_id", ranges)
     partials, marks, out = (scratch_path(spark, "wc-partials"), scratch_path(spark, "wc-marks"),
                             scratch_path(spark, "wc-out"))
@@ -297,16 +297,23 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         prior = carried_max(batch_id)
-        b = batch.withColumn("_us", F.unix_micros("event_ts"))
-        b = ordered_scan(b, order=["line_id"], aggs=[Running("_mx", "max", F.col("_us"), inclusive=False)])
-        wm = F.greatest(F.col("_mx"), F.lit(prior).cast("bigint")) - F.lit(delay_us)
-        b = b.withColumn("ws", F.col("_us") - F.pmod("_us", F.lit(size_us))) \
-            .withColumn("we", F.col("ws") + F.lit(size_us)).withColumn("_wm", wm)
-        kept = b.where(F.col("_wm").isNull() | (F.col("_wm") < F.col("we")))
-        tokens(kept).groupBy("ws", "we", F.col("token").alias("word")) \
-            .agg(F.count(F.lit(1)).alias("n")) \
-            .write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
-        top = batch.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        batch.persist()
+        try:
+            stats = batch.agg(F.count(F.lit(1)), F.min("line_id"), F.max("line_id"),
+                              F.max(F.unix_micros("event_ts"))).first()
+            b = batch.withColumn("_us", F.unix_micros("event_ts"))
+            b = ordered_scan(b, order=["line_id"], bounds=(stats[0], stats[1], stats[2]),
+                             aggs=[Running("_mx", "max", F.col("_us"), inclusive=False)])
+            wm = F.greatest(F.col("_mx"), F.lit(prior).cast("bigint")) - F.lit(delay_us)
+            b = b.withColumn("ws", F.col("_us") - F.pmod("_us", F.lit(size_us))) \
+                .withColumn("we", F.col("ws") + F.lit(size_us)).withColumn("_wm", wm)
+            kept = b.where(F.col("_wm").isNull() | (F.col("_wm") < F.col("we")))
+            tokens(kept).groupBy("ws", "we", F.col("token").alias("word")) \
+                .agg(F.count(F.lit(1)).alias("n")) \
+                .write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+        top = stats[3]
         new_max = max(v for v in (prior, top) if v is not None) if (prior or top) else None
         spark.createDataFrame([(new_max,)], "max_us long") \
             .write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
