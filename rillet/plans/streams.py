@@ -346,3 +346,28 @@ SELECT make_timestamptz(ws) AS window_start, make_timestamptz(ws + 2000000) AS w
        token AS word, count(*) AS count
 FROM toks JOIN k USING (line_id) WHERE wm IS NULL OR wm < ws + 2000000 GROUP BY ALL
 """
+
+
+def order_coupon_join_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-coupon left-join changelog produced by a stream: both topics
+    replayed in arrival time, joined in keyed state per order id."""
+    from rillet.streaming.left_join import left_join_changelog_stream
+    ship_package(spark)
+    o = read_table(spark, data_dir, "shop_orders").select(
+        F.lit("order").alias("kind"), "order_id", F.col("order_ts").alias("ts"), "day_time", "amount",
+        F.lit(None).cast("bigint").alias("coupon_id"), F.lit(None).cast("bigint").alias("coupon_amount"))
+    c = read_table(spark, data_dir, "order_coupons").select(
+        F.lit("coupon").alias("kind"), "order_id", F.col("issued_ts").alias("ts"),
+        F.lit(None).cast("string").alias("day_time"), F.lit(None).cast("bigint").alias("amount"),
+        "coupon_id", "coupon_amount")
+    records = o.unionByName(c).withColumn("arrival", F.unix_micros("ts"))
+    src, schema, ranges = _replay_source(spark, records, "arrival", "join-replay", parts=4)
+    write_ranges(records, src, "arrival", ranges)
+    stream = replay_stream(spark, src, schema)
+    log = left_join_changelog_stream(
+        stream.where("kind = 'order'"), stream.where("kind = 'coupon'"), key="order_id",
+        left_time="ts", right_time="ts", left_cols=["order_id", "day_time", "amount"],
+        right_cols=["coupon_id", "coupon_amount"])
+    out = scratch_path(spark, "join-changelog")
+    _run(log.writeStream.format("parquet").option("path", out), scratch_path(spark, "join-ckpt"))
+    return spark.read.schema(log.schema).parquet(out)

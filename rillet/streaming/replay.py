@@ -28,9 +28,15 @@ def offset_ranges(df: DataFrame, order_col: str, parts: int) -> list[tuple[int,
 
 
 def write_ranges(df: DataFrame, path: str, order_col: str, ranges: list[tuple[int, int]]) -> None:
-    """Append each offset range as its own files under ``path``, in order."""
+    """Append each offset range as one file under ``path``, in order.
+
+    One file per range keeps the micro-batches in offset order: the file
+    source takes files oldest first, and a range split over several files
+    could otherwise be delivered out of order. Size ranges (more ranges for
+    more data) so that one range fits one task.
+    """
     for lo, hi in ranges:
-        df.where(F.col(order_col).between(lo, hi)).write.mode("append").parquet(path)
+        df.where(F.col(order_col).between(lo, hi)).coalesce(1).write.mode("append").parquet(path)
 
 
 def replay_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:

@@ -53,3 +53,11 @@ def test_join_changelog_retracts_padded_rows(spark, small_dir):
 def test_script_runner_outputs(spark, small_dir):
     from rillet.plans import text
     assert_same(scripts.sql_script_runner(spark, small_dir), duck(small_dir, text.TOKEN_SPLIT_LATERAL_SQL))
+
+
+def test_stateful_join_changelog_equals_batch_form(spark, small_dir):
+    cols = ["event_ts", "event_order", "is_add", "order_id", "day_time", "amount", "coupon_id", "coupon_amount"]
+    stream = streams.order_coupon_join_changelog_stream(spark, small_dir).select(*cols)
+    batch = streams.order_coupon_join_changelog(spark, small_dir).select(*cols)
+    assert stream.exceptAll(batch).count() == 0
+    assert batch.exceptAll(stream).count() == 0
