@@ -26,6 +26,7 @@ def test_matches_sql(spark, small_dir, name):
 
 
 def test_csv_keeps_values_exactly(spark):
+    # made-up department names with blanks, quotes, commas and a line break
     rows = [(1, "  padded  ", 1), (2, "a,b \"q\"", None), (3, "", 2), (4, None, 3), (5, "林山\nnext", 4)]
     df = spark.createDataFrame(rows, "dept_id long, deptname string, emp_id long")
     path = scratch_path(spark, "csv-test")

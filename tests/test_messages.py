@@ -8,6 +8,7 @@ from tests.conftest import assert_same, duck
 
 
 def test_tolerant_decoding(spark):
+    # made-up payloads, some deliberately broken
     df = spark.createDataFrame(
         [(1, '{"id":"2"}'), (2, '{"id":"x"}'), (3, "{}"), (4, "oops"), (5, None), (6, "[1,2]"),
          (7, '{"a":1} x'), (8, 'not json {"id":1,'), (9, '{"id":3,"d_id":"7","department":{"d_id":"17"}}')],
