@@ -47,3 +47,26 @@ def test_not_null_fail_mode(spark):
     df = spark.createDataFrame([(1, "a", 3), (2, None, 4)], "id long, name string, age long")
     with pytest.raises(Exception, match="name"):
         members.enforce_not_null(df, ["name", "age"], "fail").collect()
+
+
+def test_lookup_dimension_refreshes_after_ttl(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from rillet.streaming.lookup import RefreshingDimension, lookup_enricher
+    now = [0.0]
+    dim = RefreshingDimension(
+        lambda: members.current_members(spark.read.parquet(f"{small_dir}/member_versions.parquet"))
+        .select("user_id", "age"), ttl_seconds=600, clock=lambda: now[0])
+    got = []
+    run = lookup_enricher(dim, "user_id", "inner", (F.col("user_id") > 1) & (F.col("age") > 1),
+                          lambda df, _id: got.append(df.count()))
+    actions = spark.read.parquet(f"{small_dir}/user_actions.parquet").select(
+        "action_id", "gender", "stringtime", "user_id")
+    run(actions, 0)
+    now[0] = 599.0
+    run(actions, 1)
+    assert dim.loads == 1
+    now[0] = 600.0
+    run(actions, 2)
+    assert dim.loads == 2
+    assert got == [members.action_lookup_enrich(spark, small_dir).count()] * 3
