@@ -158,52 +158,51 @@ SELECT day_time, count(*) AS orders, sum(amount) AS total_amount FROM shop_order
 """
 
 
-def _net_by_day(orders: DataFrame, coupons: DataFrame) -> DataFrame:
-    c = coupons.groupBy("order_id").agg(F.count("coupon_amount").alias("_n"),
-                                        F.sum("coupon_amount").alias("_sum"))
-    j = orders.select("order_id", "day_time", "amount").join(c, "order_id", "left")
-    contrib = F.when(F.col("amount").isNotNull() & (F.col("_n") > 0),
-                     F.col("_n") * F.col("amount") - F.col("_sum"))
-    return j.groupBy("day_time").agg(F.sum(contrib).alias("total_gmv"))
-
-
 def net_amount_by_day_upsert(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Daily net amount kept current in a table keyed by day while orders and
-    coupons stream in. Both topics feed one stream; each micro-batch is
-    appended to the received rows, the days it touches (its orders' days and
-    the days of orders its coupons belong to) are recomputed from them, and
-    the new totals are MERGEd by day. Replaying a batch rewrites the same
-    values."""
+    coupons stream in.
+
+    Spark's stream-stream inner join (state kept per order id) emits every
+    order-coupon pair once, when its second side arrives. Each micro-batch
+    turns its new pairs into per-day deltas (sum and count of non-NULL
+    contributions; new orders add their day with a zero delta), stores them
+    under its batch id (a replayed batch overwrites its own deltas), re-totals
+    the touched days from the small delta table and upserts them by day.
+    """
     from rillet.plans.connectors import standin_database
     url = url or standin_database(spark, "net-upsert")
     execute_sql(spark, url, "CREATE TABLE APP.NET_BY_DAY (DAY_TIME VARCHAR(64), TOTAL_GMV BIGINT, "
                             "BATCH_ID BIGINT)")
     orders = read_table(spark, data_dir, "shop_orders").select(
-        F.lit("order").alias("kind"), "order_id", "day_time", "amount",
-        F.lit(None).cast("bigint").alias("coupon_amount"), F.col("order_ts").alias("ts"))
+        "order_id", "day_time", "amount", F.unix_micros("order_ts").alias("arrival"))
     coupons = read_table(spark, data_dir, "order_coupons").select(
-        F.lit("coupon").alias("kind"), "order_id", F.lit(None).cast("string").alias("day_time"),
-        F.lit(None).cast("bigint").alias("amount"), "coupon_amount", F.col("issued_ts").alias("ts"))
-    records = orders.unionByName(coupons).withColumn("arrival", F.unix_micros("ts"))
-    src, schema, ranges = _replay_source(spark, records, "arrival", "net-replay")
-    write_ranges(records, src, "arrival", ranges)
-    received = scratch_path(spark, "net-received")
+        "order_id", "coupon_amount", F.unix_micros("issued_ts").alias("arrival"))
+    o_src, o_schema, o_ranges = _replay_source(spark, orders, "arrival", "net-orders", parts=4)
+    c_src, c_schema, c_ranges = _replay_source(spark, coupons, "arrival", "net-coupons", parts=4)
+    write_ranges(orders, o_src, "arrival", o_ranges)
+    write_ranges(coupons, c_src, "arrival", c_ranges)
+    o_stream = replay_stream(spark, o_src, o_schema).drop("arrival")
+    c_stream = replay_stream(spark, c_src, c_schema).drop("arrival")
+    contrib = F.col("amount") - F.col("coupon_amount")
+    pairs = o_stream.join(c_stream, "order_id", "inner").select(
+        "day_time", contrib.alias("delta"), F.when(contrib.isNotNull(), 1).otherwise(0).alias("n"))
+    days = o_stream.select("day_time", F.lit(None).cast("bigint").alias("delta"), F.lit(0).alias("n"))
+    deltas = scratch_path(spark, "net-deltas")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{received}/batch_id={batch_id}")
-        seen = spark.read.parquet(received).where(F.col("batch_id") <= batch_id)
-        seen_orders = seen.where("kind = 'order'")
-        seen_coupons = seen.where("kind = 'coupon'")
-        touched = batch.where("kind = 'order'").select("day_time").unionByName(
-            seen_orders.join(batch.where("kind = 'coupon'").select("order_id"), "order_id",
-                             "left_semi").select("day_time")).distinct()
-        days = seen_orders.join(touched, seen_orders["day_time"].eqNullSafe(touched["day_time"]),
-                                "left_semi")
-        totals = _net_by_day(days, seen_coupons).withColumn("batch_id", F.lit(batch_id))
+        part = batch.groupBy("day_time").agg(F.sum("delta").alias("delta"), F.sum("n").alias("n"))
+        part.write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
+        touched = spark.read.parquet(f"{deltas}/batch_id={batch_id}").select("day_time")
+        all_deltas = spark.read.parquet(deltas).where(F.col("batch_id") <= batch_id)
+        totals = all_deltas.join(touched, all_deltas["day_time"].eqNullSafe(touched["day_time"]),
+                                 "left_semi") \
+            .groupBy("day_time").agg(F.sum("delta").alias("_s"), F.sum("n").alias("_n")) \
+            .select("day_time", F.when(F.col("_n") > 0, F.col("_s")).alias("total_gmv"),
+                    F.lit(batch_id).cast("bigint").alias("batch_id"))
         upsert_jdbc(spark, totals, url, "APP.NET_BY_DAY", "APP.NET_BY_DAY_STAGE",
                     keys=["day_time"], seq="batch_id", string_type=DERBY_TEXT)
 
-    _run(replay_stream(spark, src, schema).writeStream.foreachBatch(apply),
+    _run(pairs.unionByName(days).writeStream.foreachBatch(apply),
          scratch_path(spark, "net-upsert-ckpt"))
     t = spark.read.jdbc(url, "APP.NET_BY_DAY")
     return t.select(F.col("DAY_TIME").alias("day_time"), F.col("TOTAL_GMV").alias("total_gmv"))
