@@ -70,17 +70,24 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for pandas functions,
     user table functions, custom writers and stateful processors).
 
-    The package is zipped once per session into the shared checkpoint folder
-    and added with ``addPyFile``, which copies it to every executor.
+    The package is zipped once per session and added with ``addPyFile``,
+    which uploads it from the driver to every executor. The archive goes into
+    the checkpoint folder when that is a local path, otherwise into a
+    driver-side temporary folder (it is only the upload's source).
     """
     import os
+    import tempfile
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
+    root = checkpoint_root(spark)
+    if root.startswith("/") or root.startswith("file:"):
+        target = scratch_path(spark, "pyfiles").replace("file://", "").replace("file:", "")
+    else:
+        target = tempfile.mkdtemp(prefix="rillet-pyfiles-")
     os.makedirs(target, exist_ok=True)
     archive = f"{target}/rillet.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:

@@ -98,3 +98,44 @@ def test_failed_bulks_are_skipped_and_counted(spark):
     assert len(out) == 45
     assert sum(1 for r in out if r["sent"]) == 25
     assert failed.value == 2
+
+
+def test_topic_spec_passes_client_properties():
+    from rillet.sources.topic import TopicSpec
+    spec = TopicSpec("t", "broker:9092", "latest", {"max.poll.records": 5000, "group.id": "g"})
+    opts = spec.kafka_options()
+    assert opts["subscribe"] == "t" and opts["startingOffsets"] == "latest"
+    assert opts["kafka.max.poll.records"] == "5000" and opts["kafka.group.id"] == "g"
+    with pytest.raises(ValueError):
+        TopicSpec("t", start="middle").kafka_options()
+
+
+def test_latest_start_skips_existing_records(spark, small_dir):
+    from rillet.sources.topic import TopicSpec, read_topic_folder
+    path = f"{small_dir}/dept_messages.parquet"
+    assert read_topic_folder(spark, path, TopicSpec("m", start="latest")).count() == 0
+    assert read_topic_folder(spark, path, TopicSpec("m", start="earliest")).count() == \
+        spark.read.parquet(path).count()
+
+
+def test_writer_is_closed_after_failure(spark):
+    from rillet.sinks.writers import RowWriter, write_with
+    folder = scratch_path(spark, "close-test")
+    os.makedirs(folder, exist_ok=True)
+
+    class Failing(RowWriter):
+        def open(self, partition_id, epoch_id):
+            self.pid = partition_id
+            return True
+
+        def process(self, row):
+            if row["id"] == 3:
+                raise RuntimeError("made-up failure for the test")
+
+        def close(self, error):
+            with open(os.path.join(folder, f"closed-{self.pid}-{error is not None}"), "w"):
+                pass
+
+    with pytest.raises(Exception):
+        write_with(spark.range(0, 5, numPartitions=1), Failing)
+    assert any(name.endswith("True") for name in os.listdir(folder))
