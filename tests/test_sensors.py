@@ -99,3 +99,27 @@ def test_matches_sql(spark, small_dir, name):
 def test_matches_sql_many_chunks_odd_rows(spark, odd_dir, name):
     fn = getattr(sensors, name)
     assert_same(fn(spark, odd_dir, rows_per_chunk=500), duck(odd_dir, getattr(sensors, name.upper() + "_SQL")))
+
+
+def test_refire_emissions_end_at_final_result(spark, mid_dir):
+    from pyspark.sql import functions as F
+    em = sensors.sensor_window_refire_emissions(spark, mid_dir, rows_per_chunk=2000)
+    last = em.groupBy("id", "window_start").agg(
+        F.max_by(F.struct("readings", "min_rec_id", "temperature"), "emission").alias("l"),
+        F.count(F.lit(1)).alias("emissions"))
+    final = sensors.sensor_window_refire(spark, mid_dir)
+    j = final.join(last, ["id", "window_start"], "full")
+    bad = j.where(F.col("l").isNull() | (F.col("l.readings") != F.col("readings"))
+                  | (F.col("l.min_rec_id") != F.col("min_rec_id"))
+                  | (F.col("emissions") > F.col("fired")))
+    assert bad.count() == 0
+
+
+def test_refire_emissions_sample(spark):
+    lines = WINDOW_SAMPLE + ["sensor_1,1547718200,30.0", "sensor_1,1547718280,33.0",
+                             "sensor_1,1547718281,33.5", "sensor_1,1547718201,20.0"]
+    d = sensor_lines(spark, lines)
+    rows = sorted((r["emission"], r["readings"], r["temperature"]) for r in
+                  sensors.sensor_window_refire_emissions(spark, d).collect()
+                  if r["id"] == "sensor_1" and int(r["window_start"].timestamp()) == 1547718195)
+    assert rows == [(1, 2, 35.8), (2, 3, 30.0)]
