@@ -58,6 +58,24 @@ def sensor_alert_stream_resume(spark: SparkSession, data_dir: str, stops: int =
                              "current_temperature double").parquet(out)
 
 
+def sensor_keyed_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-sensor running profile kept in keyed stream state; every
+    micro-batch's updated profiles are kept per batch and the latest per
+    sensor is returned (equal to the batch ``sensor_keyed_profile``)."""
+    from rillet.streaming.profile import keyed_profile_stream
+    ship_package(spark)
+    lines = read_table(spark, data_dir, "sensor_lines")
+    src, schema, ranges = _replay_source(spark, lines, "rec_id", "profile-replay", parts=4)
+    write_ranges(lines, src, "rec_id", ranges)
+    profiles = keyed_profile_stream(sensor_readings(replay_stream(spark, src, schema)))
+    out = scratch_path(spark, "profile-out")
+    _run(profiles.writeStream.outputMode("update").foreachBatch(_versioned_upsert_writer(out, ["id"])),
+         scratch_path(spark, "profile-ckpt"))
+    latest = latest_by_key(out, spark, ["id"])
+    return latest.select("id", "readings", "last_temperature", "max_temperature",
+                         F.from_json("last_five", "array<double>").alias("last_five"), "first_rec_id")
+
+
 # ---------------------------------------------------------------- members
 
 MEMBER_TARGET_DDL = ("(ID BIGINT NOT NULL PRIMARY KEY, NAME VARCHAR(32672), AGE BIGINT, "

@@ -61,3 +61,8 @@ def test_stateful_join_changelog_equals_batch_form(spark, small_dir):
     batch = streams.order_coupon_join_changelog(spark, small_dir).select(*cols)
     assert stream.exceptAll(batch).count() == 0
     assert batch.exceptAll(stream).count() == 0
+
+
+def test_keyed_profile_stream_equals_batch(spark, small_dir):
+    assert_same(streams.sensor_keyed_profile_stream(spark, small_dir),
+                duck(small_dir, sensors.SENSOR_KEYED_PROFILE_SQL))
