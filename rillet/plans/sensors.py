@@ -69,6 +69,11 @@ def sensor_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_lines(read_table(spark, data_dir, "sensor_lines"))
 
 
+SENSOR_LINE_QUARANTINE_SQL = "WITH " + SENSOR_READINGS_SQL + """
+SELECT rec_id, topic_partition, arrival_ts, line FROM sensor_lines
+WHERE rec_id NOT IN (SELECT rec_id FROM readings)
+"""
+
 SENSOR_LINE_PARSE_SQL = "WITH " + SENSOR_READINGS_SQL + """
 SELECT rec_id, id, ts_seconds, to_timestamp(ts_seconds) AS event_time, temperature FROM readings
 """
