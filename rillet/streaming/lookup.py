@@ -31,6 +31,7 @@ class RefreshingDimension:
         self.loaded_at = None
         self.loads = 0
         self._df = None
+        self._joined = None
 
     def get(self) -> DataFrame:
         now = self.clock()
@@ -38,9 +39,10 @@ class RefreshingDimension:
             if self._df is not None:
                 self._df.unpersist()
             self._df = self.load().persist(StorageLevel.MEMORY_AND_DISK)
+            self._joined = broadcast_if_small(self._df)  # size checked once per load
             self.loaded_at = now
             self.loads += 1
-        return broadcast_if_small(self._df)
+        return self._joined
 
 
 def lookup_enricher(dimension: RefreshingDimension, on: str | list[str], how: str,
