@@ -156,6 +156,22 @@ def latest_by_key(path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(best.alias("_b")).select(*keys, *[f"_b.{c}" for c in others])
 
 
+def user_totals_idle_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-buyer running totals as a stream whose keyed state expires after
+    12 idle hours (orders replayed in order-time order)."""
+    from rillet.plans.orders import IDLE_HOURS
+    from rillet.streaming.idle import idle_expiry_stream
+    ship_package(spark)
+    orders = read_table(spark, data_dir, "shop_orders").select(
+        "order_id", "user_id", "order_ts", "amount").withColumn("arrival", F.unix_micros("order_ts"))
+    src, schema, ranges = _replay_source(spark, orders, "arrival", "idle-replay", parts=4)
+    write_ranges(orders, src, "arrival", ranges)
+    runs = idle_expiry_stream(replay_stream(spark, src, schema), IDLE_HOURS, "1 hour")
+    out = scratch_path(spark, "idle-out")
+    _run(runs.writeStream.format("parquet").option("path", out), scratch_path(spark, "idle-ckpt"))
+    return spark.read.schema(runs.schema).parquet(out)
+
+
 def daily_amount_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwindowed per-day order count and amount as a streaming aggregate in
     update mode; every micro-batch's updated totals are upserted by day, and

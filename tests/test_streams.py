@@ -66,3 +66,8 @@ def test_stateful_join_changelog_equals_batch_form(spark, small_dir):
 def test_keyed_profile_stream_equals_batch(spark, small_dir):
     assert_same(streams.sensor_keyed_profile_stream(spark, small_dir),
                 duck(small_dir, sensors.SENSOR_KEYED_PROFILE_SQL))
+
+
+def test_idle_expiry_stream_equals_batch(spark, small_dir):
+    assert_same(streams.user_totals_idle_expiry_stream(spark, small_dir),
+                duck(small_dir, orders.USER_TOTALS_IDLE_EXPIRY_SQL))
