@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.user_functions import register_weighted_avg, weighted_avg
 from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, ordered_scan
+from rillet.session import ship_package
 from rillet.sources.tables import read_table
 
 IDLE_HOURS = 12
@@ -97,6 +98,7 @@ def weighted_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order day: amount weighted by item count over rows with both
     values, and the number of such rows. Also registers ``weighted_avg`` for
     SQL callers."""
+    ship_package(spark)
     register_weighted_avg(spark)
     o = _orders(spark, data_dir)
     both = F.col("amount").isNotNull() & F.col("item_count").isNotNull()
