@@ -139,3 +139,13 @@ def test_writer_is_closed_after_failure(spark):
     with pytest.raises(Exception):
         write_with(spark.range(0, 5, numPartitions=1), Failing)
     assert any(name.endswith("True") for name in os.listdir(folder))
+
+
+def test_conform_casts_to_mapped_types(spark):
+    from rillet.functions.ext_types import conform
+    df = spark.createDataFrame([("7", "18446744073709551615", "2024-03-01")], "a string, b string, c string")
+    out = conform(df, [("a", "int"), ("b", "decimal(20,0)"), ("c", "date")])
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "decimal(20,0)", "date"]
+    assert out.first()["b"] == 18446744073709551615
+    with pytest.raises(ValueError, match="b"):
+        conform(df, [("a", "int"), ("b", None)])
