@@ -170,12 +170,29 @@ def processing_time_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_sink_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the topic once and feed the same window rows to two outputs in one
-    job; returns the first output (the second holds the same rows)."""
-    result = window_sums(decoded_messages(spark, data_dir), "kafka_ts")
+    """One streaming job reads the replayed message topic once and feeds the
+    same window rows to two outputs: each micro-batch's updated windows are
+    computed once (persisted) and written to both, under the batch id. Returns
+    the first output's final rows (latest version per window); the second
+    holds the same rows."""
+    from rillet.plans.streams import latest_by_key
+    from rillet.streaming.replay import offset_ranges, replay_stream, run_until_drained, write_ranges
+    raw = _messages(spark, data_dir)
+    src = scratch_path(spark, "multi-sink-replay")
+    write_ranges(raw, src, "msg_id", offset_ranges(raw, "msg_id", 4))
+    windows = window_sums(decode_messages(replay_stream(spark, src, raw.schema)), "kafka_ts")
     first, second = scratch_path(spark, "sink-a"), scratch_path(spark, "sink-b")
-    write_many(result, [lambda df: df.write.parquet(first), lambda df: df.write.parquet(second)])
-    return spark.read.parquet(first)
+
+    def both(batch: DataFrame, batch_id: int) -> None:
+        write_many(batch, [
+            lambda df: df.write.mode("overwrite").parquet(f"{first}/batch_id={batch_id}"),
+            lambda df: df.write.mode("overwrite").parquet(f"{second}/batch_id={batch_id}")])
+
+    q = (windows.writeStream.outputMode("update").foreachBatch(both).trigger(availableNow=True)
+         .option("checkpointLocation", scratch_path(spark, "multi-sink-ckpt")).start())
+    run_until_drained(q)
+    return latest_by_key(first, spark, ["d_id", "start_time"]).select(
+        "d_id", "start_time", "end_time", "sum_d_id")
 
 
 MULTI_SINK_WINDOWS_SQL = NESTED_TUMBLE_SUM_SQL

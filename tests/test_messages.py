@@ -36,3 +36,4 @@ def test_event_window_odd_rows_many_chunks(spark, odd_dir):
 def test_processing_time_window_one_window_per_department(spark, small_dir):
     out = messages.processing_time_window_sum(spark, small_dir)
     assert out.count() == out.select("d_id").distinct().count()
+
