@@ -163,10 +163,24 @@ FROM decoded WHERE d_id IS NOT NULL GROUP BY ALL
 
 def processing_time_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window sums grouped on the wall clock at processing time, even though
-    the messages carry an event time. In one batch every row shares the
-    query's clock, so each department falls into one window."""
-    decoded = decoded_messages(spark, data_dir).withColumn("proc_time", F.current_timestamp())
-    return window_sums(decoded, "proc_time")
+    the messages carry an event time: the replayed topic is read as a stream,
+    every micro-batch stamps its rows with its own processing time, and the
+    10 s window sums are kept in update mode; returns the final windows."""
+    from rillet.plans.streams import _versioned_upsert_writer, latest_by_key
+    from rillet.streaming.replay import offset_ranges, replay_stream, run_until_drained, write_ranges
+    raw = _messages(spark, data_dir)
+    src = scratch_path(spark, "proc-time-replay")
+    write_ranges(raw, src, "msg_id", offset_ranges(raw, "msg_id", 4))
+    stamped = decode_messages(replay_stream(spark, src, raw.schema)) \
+        .withColumn("proc_time", F.current_timestamp())
+    out = scratch_path(spark, "proc-time-windows")
+    q = (window_sums(stamped, "proc_time").writeStream.outputMode("update")
+         .foreachBatch(_versioned_upsert_writer(out, ["d_id", "start_time"]))
+         .trigger(availableNow=True)
+         .option("checkpointLocation", scratch_path(spark, "proc-time-ckpt")).start())
+    run_until_drained(q)
+    return latest_by_key(out, spark, ["d_id", "start_time"]).select(
+        "d_id", "start_time", "end_time", "sum_d_id")
 
 
 def multi_sink_windows(spark: SparkSession, data_dir: str) -> DataFrame:

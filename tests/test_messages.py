@@ -33,7 +33,12 @@ def test_event_window_odd_rows_many_chunks(spark, odd_dir):
                 duck(odd_dir, messages.MESSAGE_EVENT_TIME_WINDOW_SQL))
 
 
-def test_processing_time_window_one_window_per_department(spark, small_dir):
-    out = messages.processing_time_window_sum(spark, small_dir)
-    assert out.count() == out.select("d_id").distinct().count()
 
+
+
+def test_processing_time_sums_cover_every_message(spark, small_dir):
+    from pyspark.sql import functions as F
+    out = messages.processing_time_window_sum(spark, small_dir)
+    total = out.agg(F.sum("sum_d_id")).first()[0]
+    want = duck(small_dir, "SELECT sum(d_id) AS s FROM (" + messages.NESTED_TUMBLE_SUM_SQL + ")")
+    assert total == int(want["s"][0])
