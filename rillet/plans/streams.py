@@ -18,6 +18,7 @@ from rillet.plans.members import MEMBER_COLUMNS, REQUIRED_MEMBER_COLUMNS, enforc
 from rillet.plans.sensors import JUMP_THRESHOLD
 from rillet.plans.text import tokens
 from rillet.session import scratch_path, ship_package
+from rillet.sinks.fanout import write_many
 from rillet.sinks.jdbc import append_jdbc, execute_sql, upsert_jdbc
 from rillet.sources.tables import read_table
 from rillet.streaming.alerts import jump_alert_stream
@@ -76,6 +77,46 @@ def sensor_keyed_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame
                          F.from_json("last_five", "array<double>").alias("last_five"), "first_rec_id")
 
 
+def sensor_late_side_output_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late readings routed to a second output by a stream: every micro-batch
+    tags its readings with their exact watermark (2 s delay, carried across
+    batches), writes the kept ones to the window input and the ones beyond
+    60 s lateness to the late output; returns the late output."""
+    from rillet.operators.lateness import LATE, lateness_class
+    from rillet.plans.sensors import ALLOWED_LATENESS_SECONDS, WATERMARK_DELAY_SECONDS, WINDOW_SECONDS
+    from rillet.streaming.watermark import CarriedMaximum, tag_watermark
+    lines = read_table(spark, data_dir, "sensor_lines")
+    src, schema, ranges = _replay_source(spark, lines, "rec_id", "late-replay", parts=4)
+    write_ranges(lines, src, "rec_id", ranges)
+    carried = CarriedMaximum(spark, scratch_path(spark, "late-marks"))
+    kept_out, late_out = scratch_path(spark, "kept-out"), scratch_path(spark, "late-out")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            prior = carried.before(batch_id)
+            tagged, top = tag_watermark(batch, order="rec_id", event=F.col("ts_seconds"), prior=prior,
+                                        delay=WATERMARK_DELAY_SECONDS)
+            ws = F.col("ts_seconds") - F.pmod("ts_seconds", F.lit(WINDOW_SECONDS))
+            tagged = tagged.withColumn("_ws", ws).withColumn(
+                "lateness", lateness_class(F.col("watermark"), ws + WINDOW_SECONDS,
+                                           F.lit(ALLOWED_LATENESS_SECONDS)))
+            write_many(tagged, [
+                lambda df: df.where(F.col("lateness") != LATE).drop("_ws")
+                .write.mode("overwrite").parquet(f"{kept_out}/batch_id={batch_id}"),
+                lambda df: df.where(F.col("lateness") == LATE).select(
+                    "rec_id", "id", "ts_seconds", "temperature",
+                    F.timestamp_seconds("_ws").alias("window_start"), F.col("watermark").cast("bigint"))
+                .write.mode("overwrite").parquet(f"{late_out}/batch_id={batch_id}")])
+            carried.record(batch_id, top)
+        finally:
+            batch.unpersist()
+
+    _run(sensor_readings(replay_stream(spark, src, schema)).writeStream.foreachBatch(split),
+         scratch_path(spark, "late-ckpt"))
+    return spark.read.parquet(late_out).drop("batch_id")
+
+
 # ---------------------------------------------------------------- members
 
 MEMBER_TARGET_DDL = ("(ID BIGINT NOT NULL PRIMARY KEY, NAME VARCHAR(32672), AGE BIGINT, "

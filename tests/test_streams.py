@@ -71,3 +71,8 @@ def test_keyed_profile_stream_equals_batch(spark, small_dir):
 def test_idle_expiry_stream_equals_batch(spark, small_dir):
     assert_same(streams.user_totals_idle_expiry_stream(spark, small_dir),
                 duck(small_dir, orders.USER_TOTALS_IDLE_EXPIRY_SQL))
+
+
+def test_late_side_output_stream_equals_batch(spark, small_dir):
+    assert_same(streams.sensor_late_side_output_stream(spark, small_dir),
+                duck(small_dir, sensors.SENSOR_LATE_SIDE_OUTPUT_SQL))
