@@ -349,18 +349,11 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "text_lines").select("line_id", "event_ts", "str")
     src, schema, ranges = _replay_source(spark, lines, "line_id", "text-replay", parts=4)
     write_ranges(lines, src, "line_id", ranges)
-    partials, marks, out = (scratch_path(spark, "wc-partials"), scratch_path(spark, "wc-marks"),
-                            scratch_path(spark, "wc-out"))
+    from rillet.streaming.watermark import CarriedMaximum, tag_watermark
+    partials, out = scratch_path(spark, "wc-partials"), scratch_path(spark, "wc-out")
+    carried = CarriedMaximum(spark, scratch_path(spark, "wc-marks"))
     delay_us, size_us = WORD_WATERMARK_SECONDS * 1_000_000, WORD_WINDOW_SECONDS * 1_000_000
 
-    def carried_max(batch_id: int):
-        try:
-            row = spark.read.parquet(marks).where(F.col("batch_id") < batch_id) \
-                .agg(F.max("max_us")).first()
-            return row[0]
-        except Exception:
-            return None
-
     def emit(batch_id: int, lo_wm, hi_wm) -> None:
         p = spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
         closed = p.where(F.col("we") <= F.lit(hi_wm)) if hi_wm is not None else p
@@ -370,34 +363,28 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prior = carried_max(batch_id)
+        prior = carried.before(batch_id)
         batch.persist()
         try:
-            stats = batch.agg(F.count(F.lit(1)), F.min("line_id"), F.max("line_id"),
-                              F.max(F.unix_micros("event_ts"))).first()
-            b = batch.withColumn("_us", F.unix_micros("event_ts"))
-            b = ordered_scan(b, order=["line_id"], bounds=(stats[0], stats[1], stats[2]),
-                             aggs=[Running("_mx", "max", F.col("_us"), inclusive=False)])
-            wm = F.greatest(F.col("_mx"), F.lit(prior).cast("bigint")) - F.lit(delay_us)
-            b = b.withColumn("ws", F.col("_us") - F.pmod("_us", F.lit(size_us))) \
-                .withColumn("we", F.col("ws") + F.lit(size_us)).withColumn("_wm", wm)
+            b, top = tag_watermark(batch, order="line_id", event=F.unix_micros("event_ts"),
+                                   prior=prior, delay=delay_us, name="_wm")
+            us = F.unix_micros("event_ts")
+            b = b.withColumn("ws", us - F.pmod(us, F.lit(size_us))) \
+                .withColumn("we", F.col("ws") + F.lit(size_us))
             kept = b.where(F.col("_wm").isNull() | (F.col("_wm") < F.col("we")))
             tokens(kept).groupBy("ws", "we", F.col("token").alias("word")) \
                 .agg(F.count(F.lit(1)).alias("n")) \
                 .write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
         finally:
             batch.unpersist()
-        top = stats[3]
-        new_max = max(v for v in (prior, top) if v is not None) if (prior or top) else None
-        spark.createDataFrame([(new_max,)], "max_us long") \
-            .write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
+        carried.record(batch_id, top)
         emit(batch_id, None if prior is None else prior - delay_us,
-             None if new_max is None else new_max - delay_us)
+             None if top is None else top - delay_us)
 
     ckpt = scratch_path(spark, "wc-ckpt")
     _run(replay_stream(spark, src, schema).writeStream.foreachBatch(apply), ckpt)
     # end of input: the watermark moves past every window, the rest are emitted
-    final_max = spark.read.parquet(marks).agg(F.max("max_us"), F.max("batch_id")).first()
+    final_max = spark.read.parquet(carried.path).agg(F.max("max_value"), F.max("batch_id")).first()
     if final_max[1] is not None:
         emit(final_max[1] + 1, final_max[0] - delay_us, None)
     result = spark.read.parquet(out)
