@@ -1,6 +1,5 @@
 """Streaming jobs: resumed streams, upserts and windows equal the batch results."""
 
-import pytest
 
 from rillet.plans import members, orders, scripts, sensors, streams
 from tests.conftest import assert_same, duck
