@@ -11,11 +11,13 @@ rows, so :func:`ordered_scan` splits the order axis into ranges (chunks):
 2. a partial aggregate per (key, chunk) summarises every chunk;
 3. a window over that small chunk table gives each chunk the aggregate of
    all earlier chunks of its key (the carry);
-4. the rows are joined to their carry on (key, chunk) and a window
-   partitioned by (key, chunk) finishes the scan inside the chunk.
+4. a window partitioned by (key, chunk) computes the running values inside
+   each chunk, and the carry is joined to the rows on the same (key,
+   chunk) columns, so the rows are not shuffled again for the join.
 
-Each scan costs one shuffle of the rows plus a shuffle of the chunk table;
-no task holds more than one chunk of one key.
+The rows are shuffled once for the in-chunk window; the chunk totals and
+their carry move only the small chunk table. No task holds more than one
+chunk of one key.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 # At least this many chunks per core, so that small inputs still use every core.
@@ -90,12 +92,12 @@ def _chunk_width(df: DataFrame, bounds: tuple[int, int, int],
     return lo, width, math.ceil((hi - lo + 1) / width)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def _key_default(dtype):
+    if isinstance(dtype, StringType):
+        return F.lit("")
+    if isinstance(dtype, DateType):
+        return F.lit("1970-01-01").cast("date")
+    return F.lit(0).cast(dtype)
 
 
 def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
@@ -111,31 +113,55 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
     ``bounds`` = (count, min, max) of the axis (see :func:`axis_bounds`);
     computed from ``df`` when not given. Values outside the bounds still
     work (they fall into chunks before the first or after the last).
+
+    Plan: the rows are shuffled once by (key, chunk) and sorted by order; the
+    in-chunk running values and each chunk's total come from that one
+    shuffle (the chunk totals are read from its sorted output), the small
+    chunk table gets its carry from a window per key, and the carry is
+    joined back on the same (key, chunk) columns, so the rows are not
+    shuffled again. Keys are carried as (value or default, is-NULL) pairs so
+    that the join is a plain equi-join.
     """
     keys = list(keys)
     axis = axis or order[0]
     ax = _axis_expr(df, axis)
     lo, width, nchunks = _chunk_width(df, bounds or axis_bounds(df, axis), rows_per_chunk)
     rows = df.withColumn(_CHUNK, F.floor((ax - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    kcols = []
+    for i, k in enumerate(keys):
+        rows = rows.withColumn(f"_scan_k{i}", F.coalesce(F.col(k), _key_default(df.schema[k].dataType))) \
+            .withColumn(f"_scan_n{i}", F.col(k).isNull())
+        kcols += [f"_scan_k{i}", f"_scan_n{i}"]
+    part = kcols + [_CHUNK]
+
+    inside = Window.partitionBy(*part).orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    before_row = inside.rowsBetween(Window.unboundedPreceding, -1)
+
+    def running(a: Running, frame):
+        v = a.value if a.value is not None else F.lit(1)
+        if a.kind == "count":
+            return F.count(v).over(frame)
+        if a.kind == "sum":
+            return F.sum(v).over(frame)
+        if a.kind == "max":
+            return F.max(v).over(frame)
+        if a.kind == "min":
+            return F.min(v).over(frame)
+        return F.last(v, ignorenulls=True).over(frame)
+
+    local = rows
+    for i, a in enumerate(aggs):
+        local = local.withColumn(f"_scan_i{i}", running(a, upto))
+        if not a.inclusive:
+            local = local.withColumn(f"_scan_w{i}", running(a, before_row))
 
-    # Chunk summaries (partial aggregation happens before the shuffle).
+    # chunk totals: the inclusive running value at each chunk's last row
     order_key = F.struct(*[F.col(c) for c in order])
-    summary = []
-    for i, a in enumerate(aggs):
-        tag = f"_scan_s{i}"
-        if a.kind == "count":
-            summary.append((F.count(a.value) if a.value is not None else F.count(F.lit(1))).alias(tag))
-        elif a.kind == "sum":
-            summary.append(F.sum(a.value).alias(tag))
-        elif a.kind == "max":
-            summary.append(F.max(a.value).alias(tag))
-        elif a.kind == "min":
-            summary.append(F.min(a.value).alias(tag))
-        else:
-            summary.append(F.max_by(a.value, F.when(a.value.isNotNull(), order_key)).alias(tag))
-    chunk_table = rows.groupBy(*keys, _CHUNK).agg(*summary)
+    chunk_table = local.groupBy(*part).agg(
+        *[F.max_by(F.col(f"_scan_i{i}"), order_key).alias(f"_scan_s{i}") for i in range(len(aggs))])
 
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*kcols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for i, a in enumerate(aggs):
         s = F.col(f"_scan_s{i}")
@@ -150,31 +176,25 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
         else:
             c = F.last(s, ignorenulls=True).over(before)
         carry_cols.append(c.alias(f"_scan_c{i}"))
-    carry = chunk_table.select(*keys, _CHUNK, *carry_cols)
+    carry = chunk_table.select(*part, *carry_cols)
     if not keys and nchunks <= BROADCAST_CHUNKS:
         carry = F.broadcast(carry)
 
-    joined = rows.alias("_r").join(
-        carry.alias("_c"), _null_safe_on(rows, carry, keys + [_CHUNK]), "inner")
-    joined = joined.select("_r.*", *[F.col(f"_c._scan_c{i}") for i in range(len(aggs))])
-
-    inside = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    out = joined
+    out = local.join(carry, part, "inner")
     for i, a in enumerate(aggs):
-        frame = inside.rowsBetween(Window.unboundedPreceding, 0 if a.inclusive else -1)
         carry_c = F.col(f"_scan_c{i}")
+        w = F.col(f"_scan_i{i}") if a.inclusive else F.col(f"_scan_w{i}")
         if a.kind == "count":
-            w = F.count(a.value if a.value is not None else F.lit(1)).over(frame)
-            res = carry_c + w
+            res = carry_c + F.coalesce(w, F.lit(0))
         elif a.kind == "sum":
-            w = F.sum(a.value).over(frame)
             res = F.when(carry_c.isNull() & w.isNull(), F.lit(None)).otherwise(
                 F.coalesce(carry_c, F.lit(0)) + F.coalesce(w, F.lit(0)))
         elif a.kind == "max":
-            res = F.greatest(carry_c, F.max(a.value).over(frame))
+            res = F.greatest(carry_c, w)
         elif a.kind == "min":
-            res = F.least(carry_c, F.min(a.value).over(frame))
+            res = F.least(carry_c, w)
         else:
-            res = F.coalesce(F.last(a.value, ignorenulls=True).over(frame), carry_c)
+            res = F.coalesce(w, carry_c)
         out = out.withColumn(a.name, res)
-    return out.drop(_CHUNK, *[f"_scan_c{i}" for i in range(len(aggs))])
+    internal = part + [f"_scan_{p}{i}" for i in range(len(aggs)) for p in ("i", "w", "c")]
+    return out.drop(*internal)
