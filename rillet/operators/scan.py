@@ -7,13 +7,15 @@ every row into a single task. At scale one hot key may hold a third of all
 rows, so :func:`ordered_scan` splits the order axis into ranges (chunks):
 
 1. each row gets ``chunk = (axis - lo) div width``, with the width chosen
-   from the row count so that a chunk holds about ``rows_per_chunk`` rows;
-2. a partial aggregate per (key, chunk) summarises every chunk;
-3. a window over that small chunk table gives each chunk the aggregate of
-   all earlier chunks of its key (the carry);
-4. a window partitioned by (key, chunk) computes the running values inside
-   each chunk, and the carry is joined to the rows on the same (key,
-   chunk) columns, so the rows are not shuffled again for the join.
+   from the row count so that a chunk holds about ``rows_per_chunk`` rows
+   (and there are at least a few chunks per core);
+2. a window partitioned by (key, chunk) computes the running values inside
+   each chunk;
+3. each chunk's total is its last inclusive running value, and a window
+   over that small chunk table gives each chunk the aggregate of all
+   earlier chunks of its key (the carry);
+4. the carry is joined to the rows on the same (key, chunk) columns, so
+   the rows are not shuffled again for the join.
 
 The rows are shuffled once for the in-chunk window; the chunk totals and
 their carry move only the small chunk table. No task holds more than one
