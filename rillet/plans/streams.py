@@ -409,9 +409,13 @@ FROM toks JOIN k USING (line_id) WHERE wm IS NULL OR wm < ws + 2000000 GROUP BY
 """
 
 
-def order_coupon_join_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_coupon_join_changelog_stream(spark: SparkSession, data_dir: str,
+                                       state_ttl_hours: int | None = None) -> DataFrame:
     """The order-coupon left-join changelog produced by a stream: both topics
-    replayed in arrival time, joined in keyed state per order id."""
+    replayed in arrival time, joined in keyed state per order id. With
+    ``state_ttl_hours`` an order's state is dropped that long after its last
+    record in event time (bounded state; coupons later than that no longer
+    join)."""
     from rillet.streaming.left_join import left_join_changelog_stream
     ship_package(spark)
     o = read_table(spark, data_dir, "shop_orders").select(
@@ -428,7 +432,8 @@ def order_coupon_join_changelog_stream(spark: SparkSession, data_dir: str) -> Da
     log = left_join_changelog_stream(
         stream.where("kind = 'order'"), stream.where("kind = 'coupon'"), key="order_id",
         left_time="ts", right_time="ts", left_cols=["order_id", "day_time", "amount"],
-        right_cols=["coupon_id", "coupon_amount"])
+        right_cols=["coupon_id", "coupon_amount"],
+        state_ttl_ms=None if state_ttl_hours is None else state_ttl_hours * 3600 * 1000)
     out = scratch_path(spark, "join-changelog")
     _run(log.writeStream.format("parquet").option("path", out), scratch_path(spark, "join-ckpt"))
     return spark.read.schema(log.schema).parquet(out)

@@ -24,7 +24,11 @@ OUTPUT_SCHEMA = "join_key long, event_ts timestamp, event_order int, is_add bool
 STATE_SCHEMA = "lefts string, rights string"
 
 
-def _join_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _join_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+                ttl_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
     lefts, rights = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "side"], kind="stable")
     out = []
@@ -41,13 +45,18 @@ def _join_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             out.extend((ts, 1, True, left, payload) for left in lefts)
             rights.append(payload)
     state.update((json.dumps(lefts), json.dumps(rights)))
+    if ttl_ms is not None:
+        last_ms = int(rows["ts"].max().value // 1_000_000)
+        state.setTimeoutTimestamp(max(last_ms + ttl_ms, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame({"join_key": [key[0]] * len(out), "event_ts": [o[0] for o in out],
                         "event_order": [o[1] for o in out], "is_add": [o[2] for o in out],
                         "left": [o[3] for o in out], "right": [o[4] for o in out]})
 
 
 def left_join_changelog_stream(left: DataFrame, right: DataFrame, *, key: str, left_time: str,
-                               right_time: str, left_cols: list[str], right_cols: list[str]) -> DataFrame:
+                               right_time: str, left_cols: list[str], right_cols: list[str],
+                               state_ttl_ms: int | None = None,
+                               watermark: str = "0 seconds") -> DataFrame:
     """Changelog of ``left LEFT JOIN right ON key`` over two streams (or batches).
 
     A right row at the same time as a left row counts as earlier (rights are
@@ -61,8 +70,14 @@ def left_join_changelog_stream(left: DataFrame, right: DataFrame, *, key: str, l
         .unionByName(right.select(F.col(key).cast("long").alias("k"), F.col(right_time).alias("ts"),
                                   F.lit("0").alias("side"),
                                   F.to_json(F.struct(*right_cols)).alias("payload")))
-    log = tagged.where(F.col("k").isNotNull()).groupBy("k").applyInPandasWithState(
-        _join_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    tagged = tagged.where(F.col("k").isNotNull())
+    if state_ttl_ms is None:
+        fn, timeout = _join_group, GroupStateTimeout.NoTimeout
+    else:
+        def fn(key, batches, state):
+            return _join_group(key, batches, state, state_ttl_ms)
+        tagged, timeout = tagged.withWatermark("ts", watermark), GroupStateTimeout.EventTimeTimeout
+    log = tagged.groupBy("k").applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
     parsed = log.select("event_ts", "event_order", "is_add",
                         F.from_json("left", l_schema).alias("_l"), F.from_json("right", r_schema).alias("_r"))
     return parsed.select("event_ts", "event_order", "is_add", "_l.*", "_r.*")

@@ -75,3 +75,12 @@ def test_idle_expiry_stream_equals_batch(spark, small_dir):
 def test_late_side_output_stream_equals_batch(spark, small_dir):
     assert_same(streams.sensor_late_side_output_stream(spark, small_dir),
                 duck(small_dir, sensors.SENSOR_LATE_SIDE_OUTPUT_SQL))
+
+
+def test_join_state_ttl_keeps_result_when_bound_holds(spark, small_dir):
+    # coupons arrive at most a few hours after their order, so a 12 h TTL changes nothing
+    cols = ["event_ts", "event_order", "is_add", "order_id", "day_time", "amount", "coupon_id", "coupon_amount"]
+    stream = streams.order_coupon_join_changelog_stream(spark, small_dir, state_ttl_hours=12).select(*cols)
+    batch = streams.order_coupon_join_changelog(spark, small_dir).select(*cols)
+    assert stream.exceptAll(batch).count() == 0
+    assert batch.exceptAll(stream).count() == 0
