@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from rillet.session import scratch_path
 
@@ -32,7 +32,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def ascii_words(text: Column) -> Column:
     """The maximal runs of characters other than ASCII white space; none for NULL."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, " " * len(WHITE_SPACE))
+    spaced = F.coalesce(text, F.lit(""))
+    for char in WHITE_SPACE.strip(" "):
+        spaced = F.replace(spaced, F.lit(char), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
 
 
@@ -46,6 +48,7 @@ def is_empty(df: DataFrame) -> bool:
     return len(df.take(1)) == 0
 
 
-def table_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Size of a written table as the optimizer sees it."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def small_side(table: DataFrame, most_bytes: int = 16 << 20) -> DataFrame:
+    """A written table as a join side: broadcast if its files are small enough, else shuffled."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= most_bytes else table
