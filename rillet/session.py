@@ -2,12 +2,16 @@
 
 Jobs that cut lineage or keep streaming checkpoints write below the folder
 named by ``spark.checkpoint.dir``. On a cluster this is a shared, durable
-path; the library never falls back to a machine-local temporary folder.
+path; only a local session falls back to a temporary folder.
 """
 
 from __future__ import annotations
 
+import os
+import re
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -44,12 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from the session (``spark.checkpoint.dir``) or the context's
-    checkpoint directory. Raises when neither is set: callers on a cluster
-    must name a shared folder; tests set their own.
+    checkpoint directory. Where neither is set, a local session gets a
+    temporary folder; on a cluster this raises, as executors share none.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="rillet-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
@@ -75,10 +81,6 @@ def ship_package(spark: SparkSession) -> None:
     the checkpoint folder when that is a local path, otherwise into a
     driver-side temporary folder (it is only the upload's source).
     """
-    import os
-    import tempfile
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
