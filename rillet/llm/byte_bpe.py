@@ -12,6 +12,7 @@ import hashlib
 import heapq
 import os
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
-from rillet.llm.common import driver_file
+from rillet.llm.common import driver_file, small_batches
 from rillet.session import ship_package
 from rillet.sources.tables import read_table
 
@@ -100,13 +101,17 @@ class ByteBPE:
                  remember: int = 250_000) -> None:
         self.tokens, self.index = tokens, index
         self.split = regex.compile(pattern).findall
-        rank = {token: i for i, token in enumerate(tokens)}
-        self.byte_ids = [rank[bytes([b])] for b in range(256)]
-        self.merges = {(rank[t[:k]], rank[t[k:]]): i for i, t in enumerate(tokens)
-                       for k in range(1, len(t)) if t[:k] in rank and t[k:] in rank}
+        self.byte_ids = [tokens.index(bytes([b])) for b in range(256)]
         self.pretokens = Memo(self.pretoken, remember)
         self.spaced_parts = Memo(lambda part: self.by_pattern(f" {part}"), remember)
 
+    @cached_property
+    def merges(self) -> dict[tuple[int, int], int]:
+        """The token that each pair of adjacent tokens makes; decoding alone doesn't need it."""
+        rank = {token: i for i, token in enumerate(self.tokens)}
+        return {(rank[t[:k]], rank[t[k:]]): i for i, t in enumerate(self.tokens)
+                for k in range(1, len(t)) if t[:k] in rank and t[k:] in rank}
+
     def merged(self, piece: bytes) -> list[int]:
         """Ids of a pre-token by merging adjacent parts, lowest rank first, then leftmost."""
         ids = [self.byte_ids[b] for b in piece]
@@ -184,7 +189,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = pa.array((coder.encode(t.as_py() or "") for t in batch.column("text")), pa.large_binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.cast(pa.binary())], ["doc_id", "ids"])
 
@@ -199,7 +204,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = pa.array((coder.decode(i.as_py() or b"") for i in batch.column("ids")), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "decoded"])
 

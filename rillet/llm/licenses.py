@@ -70,13 +70,6 @@ def license_words(docs: DataFrame) -> DataFrame:
                           F.when(possible, places).alias("places"))
 
 
-def _stands(places: Column, start: Column, phrase: list[str]) -> Column:
-    """Whether the words of ``phrase`` follow each other from word ``start`` on."""
-    return F.arrays_overlap(F.array(start), places) if len(phrase) == 1 else F.size(F.array_intersect(
-        places, F.array(*[F.struct((start + i).alias("at"), F.lit(word).alias("word"))
-                          for i, word in enumerate(phrase)]))) == len(phrase)
-
-
 def phrase_starts(places: Column, phrase: str) -> Column:
     """Where the words of ``phrase`` stand one after the other, in order."""
     first, *rest = phrase.split()
