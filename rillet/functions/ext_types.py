@@ -23,7 +23,7 @@ MAX_DECIMAL_PRECISION = 38
 
 def spark_type_of(ext_type: Column) -> Column:
     """The engine type name for an external type name, NULL if unsupported."""
-    t = F.trim(ext_type)
+    t = ext_type
     expr = F.lit(None).cast("string")
     for name, target in SIMPLE_TYPES.items():
         expr = F.when(t == name, F.lit(target)).otherwise(expr)

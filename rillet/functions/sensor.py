@@ -2,7 +2,7 @@
 
 A line is a valid reading when it has exactly three comma-separated
 fields which, with surrounding blanks removed, give a non-empty id (case
-kept), an integer number of epoch seconds and a finite decimal
+kept), epoch seconds as an integer that a timestamp can hold, and a finite decimal
 temperature. Everything else (``;`` separators, missing or extra fields,
 ``n/a``, ``17xx`` seconds, empty lines) is invalid and is kept aside by
 callers that quarantine it.
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 READING_COLUMNS = ["id", "ts_seconds", "temperature"]
 
 _INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# The last second that a timestamp, counted in microseconds, can hold.
+LAST_SECOND = 9_223_372_036_854
 
 
 def parse_sensor_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
@@ -31,16 +34,17 @@ def parse_sensor_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
         "_n": F.size("_f"),
         "_id": F.trim(F.get(F.col("_f"), 0)),
         "_sec": F.trim(F.get(F.col("_f"), 1)),
-        "_tmp": F.trim(F.get(F.col("_f"), 2)).try_cast("double"),
-    }).withColumn("_secv", F.when(F.col("_sec").rlike(_INTEGER), F.col("_sec").try_cast("bigint")))
+        "_deg": F.trim(F.get(F.col("_f"), 2)),
+    }).withColumn("_tmp", F.when(F.col("_deg").rlike(_DECIMAL), F.col("_deg").try_cast("double")))
+    fields = fields.withColumn("_secv", F.when(F.col("_sec").rlike(_INTEGER), F.col("_sec").try_cast("bigint")))
     valid = F.coalesce(
         F.col(line_col).isNotNull() & (F.col("_n") == 3) & (F.length("_id") > 0)
-        & F.col("_secv").isNotNull() & F.col("_tmp").isNotNull() & ~F.isnan("_tmp")
+        & (F.abs("_secv") <= LAST_SECOND) & F.col("_tmp").isNotNull() & ~F.isnan("_tmp")
         & (F.abs("_tmp") != F.lit(float("inf"))),
         F.lit(False))
     return (fields.withColumn("is_valid", valid)
             .withColumnsRenamed({"_id": "id", "_secv": "ts_seconds", "_tmp": "temperature"})
-            .drop("_f", "_n", "_sec"))
+            .drop("_f", "_n", "_sec", "_deg"))
 
 
 def sensor_readings(lines: DataFrame) -> DataFrame:

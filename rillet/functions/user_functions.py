@@ -35,11 +35,9 @@ def weighted_avg(value: Column, weight: Column) -> Column:
 
 def _weighted_avg_pandas(value: pd.Series, weight: pd.Series) -> float:
     both = value.notna() & weight.notna()
-    den = weight[both].astype("int64").sum() if both.any() else 0
-    if not both.any() or den == 0:
-        return None
-    num = (value[both].astype("int64") * weight[both].astype("int64")).sum()
-    return float(num) / float(den)
+    value, weight = value[both].astype(float), weight[both].astype(float)
+    total = weight.sum()
+    return float((value * weight).sum() / total) if total else None
 
 
 def register_weighted_avg(spark: SparkSession, name: str = "weighted_avg") -> None:

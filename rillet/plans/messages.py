@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from rillet.functions.messages import decode_messages, undecodable_messages, with_decoded
-from rillet.operators.dimension import broadcast_if_small
 from rillet.operators.lateness import with_watermark
 from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, axis_bounds
 from rillet.session import scratch_path
@@ -167,18 +166,14 @@ def processing_time_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     every micro-batch stamps its rows with its own processing time, and the
     10 s window sums are kept in update mode; returns the final windows."""
     from rillet.plans.streams import _versioned_upsert_writer, latest_by_key
-    from rillet.streaming.replay import offset_ranges, replay_stream, run_until_drained, write_ranges
-    raw = _messages(spark, data_dir)
-    src = scratch_path(spark, "proc-time-replay")
-    write_ranges(raw, src, "msg_id", offset_ranges(raw, "msg_id", 4))
-    stamped = decode_messages(replay_stream(spark, src, raw.schema)) \
+    from rillet.streaming.replay import Replay, run_replays
+    replay = Replay(_messages(spark, data_dir), "msg_id", "proc-time-replay")
+    stamped = decode_messages(replay.stream()) \
         .withColumn("proc_time", F.current_timestamp())
     out = scratch_path(spark, "proc-time-windows")
-    q = (window_sums(stamped, "proc_time").writeStream.outputMode("update")
-         .foreachBatch(_versioned_upsert_writer(out, ["d_id", "start_time"]))
-         .trigger(availableNow=True)
-         .option("checkpointLocation", scratch_path(spark, "proc-time-ckpt")).start())
-    run_until_drained(q)
+    run_replays(window_sums(stamped, "proc_time").writeStream.outputMode("update")
+                .foreachBatch(_versioned_upsert_writer(out, ["d_id", "start_time"])),
+                scratch_path(spark, "proc-time-ckpt"), replay)
     return latest_by_key(out, spark, ["d_id", "start_time"]).select(
         "d_id", "start_time", "end_time", "sum_d_id")
 
@@ -190,11 +185,9 @@ def multi_sink_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     the first output's final rows (latest version per window); the second
     holds the same rows."""
     from rillet.plans.streams import latest_by_key
-    from rillet.streaming.replay import offset_ranges, replay_stream, run_until_drained, write_ranges
-    raw = _messages(spark, data_dir)
-    src = scratch_path(spark, "multi-sink-replay")
-    write_ranges(raw, src, "msg_id", offset_ranges(raw, "msg_id", 4))
-    windows = window_sums(decode_messages(replay_stream(spark, src, raw.schema)), "kafka_ts")
+    from rillet.streaming.replay import Replay, run_replays
+    replay = Replay(_messages(spark, data_dir), "msg_id", "multi-sink-replay")
+    windows = window_sums(decode_messages(replay.stream()), "kafka_ts")
     first, second = scratch_path(spark, "sink-a"), scratch_path(spark, "sink-b")
 
     def both(batch: DataFrame, batch_id: int) -> None:
@@ -202,9 +195,8 @@ def multi_sink_windows(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda df: df.write.mode("overwrite").parquet(f"{first}/batch_id={batch_id}"),
             lambda df: df.write.mode("overwrite").parquet(f"{second}/batch_id={batch_id}")])
 
-    q = (windows.writeStream.outputMode("update").foreachBatch(both).trigger(availableNow=True)
-         .option("checkpointLocation", scratch_path(spark, "multi-sink-ckpt")).start())
-    run_until_drained(q)
+    run_replays(windows.writeStream.outputMode("update").foreachBatch(both),
+                scratch_path(spark, "multi-sink-ckpt"), replay)
     return latest_by_key(first, spark, ["d_id", "start_time"]).select(
         "d_id", "start_time", "end_time", "sum_d_id")
 
@@ -247,7 +239,7 @@ FROM w WHERE wm IS NULL OR wm < ws + 10 GROUP BY ALL
 def _departments(spark: SparkSession, data_dir: str) -> DataFrame:
     deps = read_table(spark, data_dir, "departments").select(
         F.col("dept_id"), F.rtrim("deptname").alias("dept_name"), "emp_id")
-    return broadcast_if_small(deps)
+    return deps
 
 
 def message_department_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

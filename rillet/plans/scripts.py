@@ -11,7 +11,7 @@ from rillet.functions.messages import decode_messages
 from rillet.functions.user_functions import register_epoch_millis
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
-from rillet.streaming.replay import offset_ranges, replay_stream, write_ranges
+from rillet.streaming.replay import replay_stream
 from rillet.streaming.runner import SinkTable, SourceTable, run_script
 
 # Token split as a SQL function, for scripts: single-space separators,
@@ -35,9 +35,9 @@ FROM (SELECT *, split_tokens(str) AS toks FROM lines) LATERAL VIEW OUTER posexpl
 """
 
 
-def _replayed(spark: SparkSession, df: DataFrame, order_col: str, label: str):
+def _replayed(spark: SparkSession, df: DataFrame, label: str):
     path = scratch_path(spark, label)
-    write_ranges(df, path, order_col, offset_ranges(df, order_col, 4))
+    df.write.parquet(path)
     return lambda s: replay_stream(s, path, df.schema)
 
 
@@ -48,8 +48,8 @@ def sql_script_runner(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(SPLIT_TOKENS_FUNCTION)
     messages = read_table(spark, data_dir, "dept_messages")
     lines = read_table(spark, data_dir, "text_lines").select("line_id", "event_ts", "str")
-    msg_stream = _replayed(spark, messages, "msg_id", "script-messages")
-    line_stream = _replayed(spark, lines, "line_id", "script-lines")
+    msg_stream = _replayed(spark, messages, "script-messages")
+    line_stream = _replayed(spark, lines, "script-lines")
     window_out, token_out = scratch_path(spark, "script-windows"), scratch_path(spark, "script-tokens")
     tables = [
         SourceTable("messages", lambda s: decode_messages(msg_stream(s))),

@@ -7,7 +7,6 @@ stated in SQL, a DuckDB query of the same result beside it (``*_SQL``).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +34,8 @@ readings AS (
   FROM (SELECT *, string_split(line, ',') AS f FROM sensor_lines)
   WHERE line IS NOT NULL AND len(f) = 3 AND length(trim(f[1])) > 0
     AND regexp_full_match(trim(f[2]), '[+-]?[0-9]+')
-    AND TRY_CAST(trim(f[3]) AS DOUBLE) IS NOT NULL
+    AND abs(TRY_CAST(trim(f[2]) AS BIGINT)) <= 9223372036854
+    AND regexp_full_match(trim(f[3]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
     AND isfinite(TRY_CAST(trim(f[3]) AS DOUBLE)))
 """
 
@@ -409,27 +409,20 @@ FROM readings GROUP BY ALL
 """
 
 
-def count_window(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Window function: key, window end (ms) and reading count of every
-    window in ``pdf``, which holds one or more complete windows."""
-    return (pdf.groupby(["id", "window_end_ms"], sort=False).size()
-            .rename("readings").reset_index())
+def count_window(window: dict) -> tuple:
+    """Window function: key, window end (ms) and number of readings of one window."""
+    return window["id"][0], int(window["window_end_ms"][0]), len(window["rec_id"])
 
 
-def window_apply(readings: DataFrame, time_col: str, size_seconds: int, fn,
-                 schema: str, whole_groups: bool = True) -> DataFrame:
-    """Hand the readings of every (id, window) to ``fn`` (pandas in, pandas out).
+def window_apply(readings: DataFrame, time_col: str, size_seconds: int, fn, schema: str) -> DataFrame:
+    """Hand all readings of each (id, window) to one call of ``fn``, which returns one row.
 
-    With ``whole_groups`` ``fn`` receives frames of complete windows (never a
-    split one); otherwise it is called once per window.
-
-    Rows are hash-partitioned on (id, window end) and streamed through one
-    pandas call per window; a worker holds one batch plus one window's rows.
+    ``fn`` gets the columns id, window_end_ms, rec_id and temperature as arrays.
     """
     w = F.window(time_col, f"{size_seconds} seconds")
     grouped = readings.withColumn("window_end_ms", F.unix_millis(w.end))
     return apply_per_group(grouped.select("id", "window_end_ms", "rec_id", "temperature"),
-                           ["id", "window_end_ms"], fn, schema, whole_groups=whole_groups)
+                           ["id", "window_end_ms"], fn, schema)
 
 
 def sensor_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillet.functions.sensor import sensor_readings
 from rillet.operators.join_changelog import left_join_changelog
 from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, ordered_scan
-from rillet.plans.members import MEMBER_COLUMNS, REQUIRED_MEMBER_COLUMNS, enforce_not_null
+from rillet.plans.members import MEMBER_COLUMNS
 from rillet.plans.sensors import JUMP_THRESHOLD
 from rillet.plans.text import tokens
 from rillet.session import scratch_path, ship_package
@@ -22,39 +22,23 @@ from rillet.sinks.fanout import write_many
 from rillet.sinks.jdbc import append_jdbc, execute_sql, upsert_jdbc
 from rillet.sources.tables import read_table
 from rillet.streaming.alerts import jump_alert_stream
-from rillet.streaming.replay import offset_ranges, replay_stream, run_until_drained, write_ranges
+from rillet.streaming.replay import Replay, run_replays
 
-REPLAY_FILES = 8
 # Text type of the stand-in database's target tables (staged text is a CLOB).
 DERBY_TEXT = "VARCHAR(32672)"
 
 
-def _replay_source(spark: SparkSession, df: DataFrame, order_col: str, label: str,
-                   parts: int = REPLAY_FILES):
-    """Folder, schema and offset ranges of a table to replay in ``order_col`` order."""
-    path = scratch_path(spark, label)
-    return path, df.schema, offset_ranges(df, order_col, parts)
-
-
-def _run(stream_writer, checkpoint: str):
-    q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_until_drained(q)
-
-
 # ---------------------------------------------------------------- sensors
 
-def sensor_alert_stream_resume(spark: SparkSession, data_dir: str, stops: int = 2) -> DataFrame:
-    """Jump alerts as a stateful stream that is stopped and resumed ``stops``
-    times while the topic grows; the output equals one uninterrupted run."""
+def sensor_alert_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump alerts as a stateful stream that is stopped and resumed while the
+    topic grows; the output equals one uninterrupted run."""
     ship_package(spark)
-    lines = read_table(spark, data_dir, "sensor_lines")
-    src, schema, ranges = _replay_source(spark, lines, "rec_id", "sensor-replay")
-    out, ckpt = scratch_path(spark, "alerts-out"), scratch_path(spark, "alerts-ckpt")
-    step = max(1, -(-len(ranges) // (stops + 1)))
-    for start in range(0, len(ranges), step):
-        write_ranges(lines, src, "rec_id", ranges[start:start + step])
-        alerts = jump_alert_stream(sensor_readings(replay_stream(spark, src, schema)), JUMP_THRESHOLD)
-        _run(alerts.writeStream.format("parquet").option("path", out), ckpt)
+    replay = Replay(read_table(spark, data_dir, "sensor_lines"), "rec_id", "sensor-replay")
+    out = scratch_path(spark, "alerts-out")
+    alerts = jump_alert_stream(sensor_readings(replay.stream()), JUMP_THRESHOLD)
+    run_replays(alerts.writeStream.format("parquet").option("path", out),
+                scratch_path(spark, "alerts-ckpt"), replay)
     return spark.read.schema("rec_id long, id string, previous_temperature double, "
                              "current_temperature double").parquet(out)
 
@@ -65,13 +49,11 @@ def sensor_keyed_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame
     sensor is returned (equal to the batch ``sensor_keyed_profile``)."""
     from rillet.streaming.profile import keyed_profile_stream
     ship_package(spark)
-    lines = read_table(spark, data_dir, "sensor_lines")
-    src, schema, ranges = _replay_source(spark, lines, "rec_id", "profile-replay", parts=4)
-    write_ranges(lines, src, "rec_id", ranges)
-    profiles = keyed_profile_stream(sensor_readings(replay_stream(spark, src, schema)))
+    replay = Replay(read_table(spark, data_dir, "sensor_lines"), "rec_id", "profile-replay")
+    profiles = keyed_profile_stream(sensor_readings(replay.stream()))
     out = scratch_path(spark, "profile-out")
-    _run(profiles.writeStream.outputMode("update").foreachBatch(_versioned_upsert_writer(out, ["id"])),
-         scratch_path(spark, "profile-ckpt"))
+    run_replays(profiles.writeStream.outputMode("update").foreachBatch(_versioned_upsert_writer(out, ["id"])),
+                scratch_path(spark, "profile-ckpt"), replay)
     latest = latest_by_key(out, spark, ["id"])
     return latest.select("id", "readings", "last_temperature", "max_temperature",
                          F.from_json("last_five", "array<double>").alias("last_five"), "first_rec_id")
@@ -85,9 +67,7 @@ def sensor_late_side_output_stream(spark: SparkSession, data_dir: str) -> DataFr
     from rillet.operators.lateness import LATE, lateness_class
     from rillet.plans.sensors import ALLOWED_LATENESS_SECONDS, WATERMARK_DELAY_SECONDS, WINDOW_SECONDS
     from rillet.streaming.watermark import CarriedMaximum, tag_watermark
-    lines = read_table(spark, data_dir, "sensor_lines")
-    src, schema, ranges = _replay_source(spark, lines, "rec_id", "late-replay", parts=4)
-    write_ranges(lines, src, "rec_id", ranges)
+    replay = Replay(read_table(spark, data_dir, "sensor_lines"), "rec_id", "late-replay")
     carried = CarriedMaximum(spark, scratch_path(spark, "late-marks"))
     kept_out, late_out = scratch_path(spark, "kept-out"), scratch_path(spark, "late-out")
 
@@ -112,8 +92,8 @@ def sensor_late_side_output_stream(spark: SparkSession, data_dir: str) -> DataFr
         finally:
             batch.unpersist()
 
-    _run(sensor_readings(replay_stream(spark, src, schema)).writeStream.foreachBatch(split),
-         scratch_path(spark, "late-ckpt"))
+    run_replays(sensor_readings(replay.stream()).writeStream.foreachBatch(split),
+                scratch_path(spark, "late-ckpt"), replay)
     return spark.read.parquet(late_out).drop("batch_id")
 
 
@@ -127,24 +107,20 @@ def member_upsert(spark: SparkSession, data_dir: str, url: str | None = None) ->
     """Member changes streamed into a table keyed by id: each micro-batch keeps
     the highest change per id and MERGEs it, replacing whole rows only when
     the stored change is older (so replays change nothing). The stream is
-    stopped once and resumed from its checkpoint."""
+    stopped and resumed from its checkpoint while changes arrive."""
     from rillet.plans.connectors import standin_database
     url = url or standin_database(spark, "member-upsert")
     execute_sql(spark, url, f"CREATE TABLE APP.MEMBERS {MEMBER_TARGET_DDL}")
     changes = read_table(spark, data_dir, "member_updates").select(
         "change_id", "id", *MEMBER_COLUMNS)
-    src, schema, ranges = _replay_source(spark, changes, "change_id", "member-replay")
-    ckpt = scratch_path(spark, "member-upsert-ckpt")
+    replay = Replay(changes, "change_id", "member-replay")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_jdbc(spark, batch.select("id", *MEMBER_COLUMNS, "change_id"), url,
                     "APP.MEMBERS", "APP.MEMBERS_STAGE", keys=["id"], seq="change_id",
                     string_type=DERBY_TEXT)
 
-    half = max(1, len(ranges) // 2)
-    for part in (ranges[:half], ranges[half:]):
-        write_ranges(changes, src, "change_id", part)
-        _run(replay_stream(spark, src, schema).writeStream.foreachBatch(upsert), ckpt)
+    run_replays(replay.stream().writeStream.foreachBatch(upsert), scratch_path(spark, "member-upsert-ckpt"), replay)
     t = spark.read.jdbc(url, "APP.MEMBERS")
     return t.select(F.col("ID").alias("id"), F.col("NAME").alias("name"), F.col("AGE").alias("age"),
                     F.col("RATE").cast("float").alias("rate"), F.col("CHANGE_ID").alias("change_id"))
@@ -157,14 +133,12 @@ def member_jdbc_append(spark: SparkSession, data_dir: str, url: str | None = Non
     url = url or standin_database(spark, "member-append")
     cols = ["change_id", "id", "name", "age", "rate", "op_ts"]
     changes = read_table(spark, data_dir, "member_updates").select(*cols)
-    src, schema, ranges = _replay_source(spark, changes, "change_id", "append-replay")
-    write_ranges(changes, src, "change_id", ranges)
+    replay = Replay(changes, "change_id", "append-replay")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         append_jdbc(batch, url, "APP.MEMBER_CHANGES")
 
-    _run(replay_stream(spark, src, schema).writeStream.foreachBatch(append),
-         scratch_path(spark, "member-append-ckpt"))
+    run_replays(replay.stream().writeStream.foreachBatch(append), scratch_path(spark, "member-append-ckpt"), replay)
     t = spark.read.jdbc(url, "APP.MEMBER_CHANGES")
     return t.select(*[F.col(c.upper()).alias(c) for c in cols]).withColumn(
         "rate", F.col("rate").cast("float"))
@@ -173,10 +147,56 @@ def member_jdbc_append(spark: SparkSession, data_dir: str, url: str | None = Non
 MEMBER_JDBC_APPEND_SQL = "SELECT change_id, id, name, age, rate, op_ts FROM member_updates"
 
 
-def required_member_changes(spark: SparkSession, data_dir: str, mode: str = "drop") -> DataFrame:
-    """Member changes checked for required columns before writing (stream form)."""
-    changes = read_table(spark, data_dir, "member_updates")
-    return enforce_not_null(changes, REQUIRED_MEMBER_COLUMNS, mode)
+def _newest(rows: DataFrame, keys: list[str], seq: str, value: str) -> DataFrame:
+    """Per key the value of the row with the highest ``seq``, NULL values included."""
+    best = F.max_by(F.struct(value, seq), seq)
+    return rows.groupBy(*keys).agg(best.alias("_b")).select(*keys, f"_b.{value}", f"_b.{seq}")
+
+
+def member_age_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members have each age, kept current from a stream of changes.
+
+    Each micro-batch compares its newest change per member with the age stored
+    for that member. A new age gives a changelog: the old age loses the member
+    (-1), the new one gains it (+1). Both the changelog and the members'
+    current ages are kept by batch, so a repeated batch replaces its own rows.
+    Late and repeated changes don't count, as only a higher change_id does.
+    """
+    changes = read_table(spark, data_dir, "member_updates").select("change_id", "id", "age")
+    replay = Replay(changes, "change_id", "age-replay")
+    members, log = scratch_path(spark, "member-ages"), scratch_path(spark, "age-changelog")
+    members_schema, log_schema = "id long, age long, change_id long, batch_id long", "age long, n int, batch_id long"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        newest = _newest(batch, ["id"], "change_id", "age").persist()
+        known = newest.select("id").limit(0) if batch_id == 0 else None
+        if known is None:
+            stored = spark.read.schema(members_schema).parquet(members).where(F.col("batch_id") < batch_id)
+            known = _newest(stored.join(newest.select("id"), "id", "left_semi"), ["id"], "change_id", "age")
+            known = known.select("id", F.col("age").alias("old_age"), F.col("change_id").alias("old_change"))
+        else:
+            known = known.select("id", F.lit(None).cast("long").alias("old_age"), F.lit(None).cast("long").alias("old_change"))
+        try:
+            moved = newest.join(known, "id", "left").where(
+                F.col("old_change").isNull() | (F.col("change_id") > F.col("old_change")))
+            moved.select("id", F.col("age").cast("long"), F.col("change_id").cast("long")) \
+                .write.mode("overwrite").parquet(f"{members}/batch_id={batch_id}")
+            changed = moved.where(F.col("old_change").isNull() | ~F.col("age").eqNullSafe(F.col("old_age")))
+            lost = changed.where("old_change is not null").select(F.col("old_age").alias("age"), F.lit(-1).alias("n"))
+            gained = changed.select(F.col("age").cast("long").alias("age"), F.lit(1).alias("n"))
+            lost.unionByName(gained).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        finally:
+            newest.unpersist()
+
+    run_replays(replay.stream().writeStream.foreachBatch(apply), scratch_path(spark, "age-ckpt"), replay)
+    return (spark.read.schema(log_schema).parquet(log).groupBy("age").agg(F.sum("n").alias("members"))
+            .where("members > 0"))
+
+
+MEMBER_AGE_COUNTS_SQL = """
+SELECT age, count(*) AS members
+FROM (SELECT id, arg_max_null(age, change_id) AS age FROM member_updates GROUP BY id) GROUP BY age
+"""
 
 
 # ---------------------------------------------------------------- orders
@@ -205,11 +225,10 @@ def user_totals_idle_expiry_stream(spark: SparkSession, data_dir: str) -> DataFr
     ship_package(spark)
     orders = read_table(spark, data_dir, "shop_orders").select(
         "order_id", "user_id", "order_ts", "amount").withColumn("arrival", F.unix_micros("order_ts"))
-    src, schema, ranges = _replay_source(spark, orders, "arrival", "idle-replay", parts=4)
-    write_ranges(orders, src, "arrival", ranges)
-    runs = idle_expiry_stream(replay_stream(spark, src, schema), IDLE_HOURS, "1 hour")
+    replay = Replay(orders, "arrival", "idle-replay")
+    runs = idle_expiry_stream(replay.stream(), IDLE_HOURS, "1 hour")
     out = scratch_path(spark, "idle-out")
-    _run(runs.writeStream.format("parquet").option("path", out), scratch_path(spark, "idle-ckpt"))
+    run_replays(runs.writeStream.format("parquet").option("path", out), scratch_path(spark, "idle-ckpt"), replay)
     return spark.read.schema(runs.schema).parquet(out)
 
 
@@ -217,14 +236,12 @@ def daily_amount_running_totals(spark: SparkSession, data_dir: str) -> DataFrame
     """Unwindowed per-day order count and amount as a streaming aggregate in
     update mode; every micro-batch's updated totals are upserted by day, and
     the final table is returned."""
-    orders = read_table(spark, data_dir, "shop_orders")
-    src, schema, ranges = _replay_source(spark, orders, "order_id", "orders-replay")
-    write_ranges(orders, src, "order_id", ranges)
-    totals = replay_stream(spark, src, schema).groupBy("day_time").agg(
+    replay = Replay(read_table(spark, data_dir, "shop_orders"), "order_id", "orders-replay")
+    totals = replay.stream().groupBy("day_time").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount"))
     out = scratch_path(spark, "daily-totals")
-    _run(totals.writeStream.outputMode("update").foreachBatch(
-        _versioned_upsert_writer(out, ["day_time"])), scratch_path(spark, "daily-totals-ckpt"))
+    run_replays(totals.writeStream.outputMode("update").foreachBatch(
+        _versioned_upsert_writer(out, ["day_time"])), scratch_path(spark, "daily-totals-ckpt"), replay)
     return latest_by_key(out, spark, ["day_time"]).select("day_time", "orders", "total_amount")
 
 
@@ -252,12 +269,8 @@ def net_amount_by_day_upsert(spark: SparkSession, data_dir: str, url: str | None
         "order_id", "day_time", "amount", F.unix_micros("order_ts").alias("arrival"))
     coupons = read_table(spark, data_dir, "order_coupons").select(
         "order_id", "coupon_amount", F.unix_micros("issued_ts").alias("arrival"))
-    o_src, o_schema, o_ranges = _replay_source(spark, orders, "arrival", "net-orders", parts=4)
-    c_src, c_schema, c_ranges = _replay_source(spark, coupons, "arrival", "net-coupons", parts=4)
-    write_ranges(orders, o_src, "arrival", o_ranges)
-    write_ranges(coupons, c_src, "arrival", c_ranges)
-    o_stream = replay_stream(spark, o_src, o_schema).drop("arrival")
-    c_stream = replay_stream(spark, c_src, c_schema).drop("arrival")
+    replays = Replay(orders, "arrival", "net-orders"), Replay(coupons, "arrival", "net-coupons")
+    o_stream, c_stream = (replay.stream().drop("arrival") for replay in replays)
     contrib = F.col("amount") - F.col("coupon_amount")
     pairs = o_stream.join(c_stream, "order_id", "inner").select(
         "day_time", contrib.alias("delta"), F.when(contrib.isNotNull(), 1).otherwise(0).alias("n"))
@@ -277,8 +290,8 @@ def net_amount_by_day_upsert(spark: SparkSession, data_dir: str, url: str | None
         upsert_jdbc(spark, totals, url, "APP.NET_BY_DAY", "APP.NET_BY_DAY_STAGE",
                     keys=["day_time"], seq="batch_id", string_type=DERBY_TEXT)
 
-    _run(pairs.unionByName(days).writeStream.foreachBatch(apply),
-         scratch_path(spark, "net-upsert-ckpt"))
+    run_replays(pairs.unionByName(days).writeStream.foreachBatch(apply),
+                scratch_path(spark, "net-upsert-ckpt"), *replays)
     t = spark.read.jdbc(url, "APP.NET_BY_DAY")
     return t.select(F.col("DAY_TIME").alias("day_time"), F.col("TOTAL_GMV").alias("total_gmv"))
 
@@ -319,19 +332,79 @@ def daily_net_amount_changelog_sum(spark: SparkSession, data_dir: str,
 
 
 def message_department_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changelog of the unbounded left join of decoded messages with the
-    department stream. The department catalog has no arrival time, so its
-    rows are taken to arrive with the first message; messages of departments
-    that never arrive stay padded."""
+    """Changelog of the unbounded left join of messages with the departments
+    that arrive beside them.
+
+    Both topics are replayed as streams in their common arrival time. Each
+    micro-batch stores its messages and records, and writes the changes that
+    they cause together with what has arrived before. A
+    message without a department is padded; the pad is retracted when the
+    first record of its department arrives. The changelog also goes to an
+    output topic as JSON.
+    """
     from rillet.functions.messages import decode_messages
-    m = decode_messages(read_table(spark, data_dir, "dept_messages"))
-    d = read_table(spark, data_dir, "departments").select(
-        F.col("dept_id").cast("int").alias("d_id"), F.rtrim("deptname").alias("dept_name"), "emp_id")
-    start = read_table(spark, data_dir, "dept_messages").agg(F.min("kafka_ts")).first()[0]
-    d = d.withColumn("arrival_ts", F.lit(start).cast("timestamp"))
-    return left_join_changelog(m, d, key="d_id", left_time="kafka_ts", right_time="arrival_ts",
-                               left_cols=["d_id", "msg_id", "event_ms", "name"],
-                               right_cols=["dept_name", "emp_id"])
+    from rillet.sources.topic import to_json_messages
+    messages = read_table(spark, data_dir, "dept_messages").select(
+        F.lit("message").alias("kind"), F.unix_micros("kafka_ts").alias("arrival"), "msg_id", "payload",
+        *[F.lit(None).cast(t).alias(c) for c, t in DEPARTMENT_RECORD_COLUMNS.items()])
+    records = read_table(spark, data_dir, "department_records").select(
+        F.lit("record").alias("kind"), F.unix_micros("arrival_ts").alias("arrival"),
+        F.lit(None).cast("long").alias("msg_id"), F.lit(None).cast("string").alias("payload"),
+        *[F.col(c).cast(t) for c, t in DEPARTMENT_RECORD_COLUMNS.items()])
+    replay = Replay(messages.unionByName(records), "arrival", "department-join-replay")
+    seen, out, topic = (scratch_path(spark, f"department-join-{x}") for x in ("seen", "out", "topic"))
+    decoded = decode_messages(replay.stream().where("kind = 'message'")).select("kind", "arrival", "msg_id", "d_id")
+    stream = decoded.unionByName(replay.stream().where("kind = 'record'").drop("payload", "msg_id"),
+                                 allowMissingColumns=True)
+    seen_schema = stream.schema.simpleString()[7:-1].replace(":", " ") + ", batch_id long"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        arrived = spark.read.schema(seen_schema).parquet(seen).where(F.col("batch_id") <= batch_id)
+        left = arrived.where("kind = 'message'").select("msg_id", "d_id", "arrival", "batch_id")
+        right = arrived.where("kind = 'record'").select(
+            F.col("dept_id").cast("int").alias("dept"), "record_id", "deptname", "emp_id",
+            F.col("arrival").alias("came"), F.col("batch_id").alias("came_in"))
+        first = right.groupBy("dept").agg(F.min("came").alias("first"), F.min("came_in").alias("first_in"))
+        matched = left.join(first, F.col("d_id") == F.col("dept"), "left")
+        early = F.col("first").isNull() | (F.col("first") > F.col("arrival"))
+        absent = [F.lit(None).cast(t).alias(c) for c, t in DEPARTMENT_RECORD_COLUMNS.items() if c != "dept_id"]
+        padded = matched.where(early & (F.col("batch_id") == batch_id)).select(
+            "msg_id", F.lit(True).alias("is_add"), "d_id", *absent, F.col("arrival").alias("change"))
+        taken_back = matched.where(early & (F.greatest("batch_id", "first_in") == batch_id) & F.col("first").isNotNull()) \
+            .select("msg_id", F.lit(False).alias("is_add"), "d_id", *absent, F.col("first").alias("change"))
+        pairs = left.join(right, F.col("d_id") == F.col("dept")).where(F.greatest("batch_id", "came_in") == batch_id) \
+            .select("msg_id", F.lit(True).alias("is_add"), "d_id", "record_id", "deptname", "emp_id",
+                    F.greatest("arrival", "came").alias("change"))
+        changes = padded.unionByName(taken_back).unionByName(pairs)
+        changes.withColumn("change_ts", F.timestamp_micros("change")).drop("change") \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        written = spark.read.parquet(f"{out}/batch_id={batch_id}")
+        to_json_messages(written).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+
+    run_replays(stream.writeStream.foreachBatch(apply), scratch_path(spark, "department-join-ckpt"), replay)
+    return spark.read.schema("msg_id long, is_add boolean, d_id int, record_id long, deptname string, emp_id long, "
+                             "change_ts timestamp").parquet(out).drop("batch_id")
+
+
+DEPARTMENT_RECORD_COLUMNS = {"record_id": "long", "dept_id": "long", "deptname": "string", "emp_id": "long"}
+
+MESSAGE_DEPARTMENT_JOIN_SQL = """
+WITH m AS (
+  SELECT msg_id, kafka_ts,
+         CASE WHEN json_type(payload, '$.d_id') IN ('BIGINT', 'UBIGINT') OR regexp_full_match(payload->>'$.d_id', '[+-]?[0-9]+')
+              THEN TRY_CAST(payload->>'$.d_id' AS INTEGER) END AS d_id
+  FROM dept_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+f AS (SELECT dept_id, min(arrival_ts) AS first FROM department_records GROUP BY dept_id),
+p AS (SELECT * FROM m LEFT JOIN f ON m.d_id = f.dept_id WHERE first IS NULL OR first > kafka_ts)
+SELECT msg_id, true AS is_add, d_id, NULL::BIGINT AS record_id, NULL::VARCHAR AS deptname, NULL::BIGINT AS emp_id,
+       kafka_ts AS change_ts FROM p
+UNION ALL
+SELECT msg_id, false, d_id, NULL, NULL, NULL, first FROM p WHERE first IS NOT NULL
+UNION ALL
+SELECT msg_id, true, d_id, record_id, deptname, emp_id, greatest(kafka_ts, arrival_ts)
+FROM m JOIN department_records r ON m.d_id = r.dept_id
+"""
 
 
 # ---------------------------------------------------------------- text
@@ -347,8 +420,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     whose window has closed, adds its counts and emits the windows that the
     batch closed; the rest are emitted when the input ends."""
     lines = read_table(spark, data_dir, "text_lines").select("line_id", "event_ts", "str")
-    src, schema, ranges = _replay_source(spark, lines, "line_id", "text-replay", parts=4)
-    write_ranges(lines, src, "line_id", ranges)
+    replay = Replay(lines, "line_id", "text-replay")
     from rillet.streaming.watermark import CarriedMaximum, tag_watermark
     partials, out = scratch_path(spark, "wc-partials"), scratch_path(spark, "wc-out")
     carried = CarriedMaximum(spark, scratch_path(spark, "wc-marks"))
@@ -381,8 +453,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         emit(batch_id, None if prior is None else prior - delay_us,
              None if top is None else top - delay_us)
 
-    ckpt = scratch_path(spark, "wc-ckpt")
-    _run(replay_stream(spark, src, schema).writeStream.foreachBatch(apply), ckpt)
+    run_replays(replay.stream().writeStream.foreachBatch(apply), scratch_path(spark, "wc-ckpt"), replay)
     # end of input: the watermark moves past every window, the rest are emitted
     final_max = spark.read.parquet(carried.path).agg(F.max("max_value"), F.max("batch_id")).first()
     if final_max[1] is not None:
@@ -426,14 +497,13 @@ def order_coupon_join_changelog_stream(spark: SparkSession, data_dir: str,
         F.lit(None).cast("string").alias("day_time"), F.lit(None).cast("bigint").alias("amount"),
         "coupon_id", "coupon_amount")
     records = o.unionByName(c).withColumn("arrival", F.unix_micros("ts"))
-    src, schema, ranges = _replay_source(spark, records, "arrival", "join-replay", parts=4)
-    write_ranges(records, src, "arrival", ranges)
-    stream = replay_stream(spark, src, schema)
+    replay = Replay(records, "arrival", "join-replay")
+    stream = replay.stream()
     log = left_join_changelog_stream(
         stream.where("kind = 'order'"), stream.where("kind = 'coupon'"), key="order_id",
         left_time="ts", right_time="ts", left_cols=["order_id", "day_time", "amount"],
         right_cols=["coupon_id", "coupon_amount"],
         state_ttl_ms=None if state_ttl_hours is None else state_ttl_hours * 3600 * 1000)
     out = scratch_path(spark, "join-changelog")
-    _run(log.writeStream.format("parquet").option("path", out), scratch_path(spark, "join-ckpt"))
+    run_replays(log.writeStream.format("parquet").option("path", out), scratch_path(spark, "join-ckpt"), replay)
     return spark.read.schema(log.schema).parquet(out)

@@ -3,8 +3,7 @@
 Each micro-batch is joined to a dimension DataFrame that is loaded,
 persisted and reused until it is older than ``ttl_seconds`` (the lookup
 cache); then it is loaded again, so changes in the dimension reach the
-stream within one TTL. The dimension is broadcast when its size check
-passes (see :func:`rillet.operators.dimension.broadcast_if_small`).
+stream within one TTL. Spark broadcasts the dimension if it is small enough.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 
-from rillet.operators.dimension import broadcast_if_small
 
 DEFAULT_TTL_SECONDS = 600
 
@@ -31,7 +29,6 @@ class RefreshingDimension:
         self.loaded_at = None
         self.loads = 0
         self._df = None
-        self._joined = None
 
     def get(self) -> DataFrame:
         now = self.clock()
@@ -39,10 +36,9 @@ class RefreshingDimension:
             if self._df is not None:
                 self._df.unpersist()
             self._df = self.load().persist(StorageLevel.MEMORY_AND_DISK)
-            self._joined = broadcast_if_small(self._df)  # size checked once per load
             self.loaded_at = now
             self.loads += 1
-        return self._joined
+        return self._df
 
 
 def lookup_enricher(dimension: RefreshingDimension, on: str | list[str], how: str,

@@ -1,55 +1,69 @@
-"""Replaying a table as a stream, and running streams until drained.
-
-A topic's contents stored as a table can be replayed in arrival order by
-writing it as a sequence of files, one range of the offset column per
-write; a file-stream source with ``maxFilesPerTrigger=1`` then delivers one
-range per micro-batch, oldest first. Writing the ranges in several calls
-lets a test stop a stream, append more ranges and resume it from its
-checkpoint.
+"""Replaying tables as streams in arrival order.
+
+A topic's contents stored as a table are delivered to a stream range by range
+of the arrival column. Each range is written as many files, the stream runs
+until it has taken them all, and only then does the next range follow; the
+stream resumes from its checkpoint. Arrival order between micro-batches so
+depends on nothing but the ranges, and one micro-batch is read by many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from rillet.session import scratch_path
 
-DEFAULT_TIMEOUT_SECONDS = 1800
+ROWS_PER_RANGE = 50_000_000
+LEAST_RANGES = 3
 
 
-def offset_ranges(df: DataFrame, order_col: str, parts: int) -> list[tuple[int, int]]:
-    """``parts`` contiguous [lo, hi] ranges covering the offsets (one scalar query)."""
-    row = df.agg(F.min(order_col), F.max(order_col)).first()
-    lo, hi = row[0], row[1]
-    if lo is None:
+def offset_ranges(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_RANGE,
+                  least: int = LEAST_RANGES) -> list[tuple[int, int]]:
+    """Contiguous [low, high] ranges over the offsets, as many as the number of rows asks for."""
+    count, low, high = df.agg(F.count("*"), F.min(order_col), F.max(order_col)).first()
+    if low is None:
         return []
-    width = max(1, -(-(hi - lo + 1) // parts))
-    return [(start, min(hi, start + width - 1)) for start in range(lo, hi + 1, width)]
+    width = max(1, -(-(high - low + 1) // max(least, -(-count // rows_per_range))))
+    return [(start, min(high, start + width - 1)) for start in range(low, high + 1, width)]
+
+
+class Replay:
+    """A table that a stream receives in ranges of ``order_col``."""
+
+    def __init__(self, table: DataFrame, order_col: str, label: str) -> None:
+        self.table, self.order_col = table, order_col
+        self.path = scratch_path(table.sparkSession, label)
+        self.ranges = offset_ranges(table, order_col)
+        table.where("false").write.parquet(self.path)
+
+    def stream(self) -> DataFrame:
+        """The ranges delivered so far and later, as a stream."""
+        return replay_stream(self.table.sparkSession, self.path, self.table.schema)
 
+    def deliver(self, number: int) -> None:
+        """Append one range to what the stream reads."""
+        if number < len(self.ranges):
+            self.table.where(F.col(self.order_col).between(*self.ranges[number])) \
+                .write.mode("append").parquet(self.path)
 
-def write_ranges(df: DataFrame, path: str, order_col: str, ranges: list[tuple[int, int]]) -> None:
-    """Append each offset range as one file under ``path``, in order.
 
-    One file per range keeps the micro-batches in offset order: the file
-    source takes files oldest first, and a range split over several files
-    could otherwise be delivered out of order. Size ranges (more ranges for
-    more data) so that one range fits one task.
-    """
-    for lo, hi in ranges:
-        df.where(F.col(order_col).between(lo, hi)).coalesce(1).write.mode("append").parquet(path)
+def replay_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Stream the files under ``path``; a micro-batch takes all that are new."""
+    return spark.readStream.schema(schema).parquet(path)
 
 
-def replay_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files under ``path`` oldest first, ``files_per_batch`` per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+def run_replays(writer: DataStreamWriter, checkpoint: str, *replays: Replay) -> None:
+    """Run a stream over its replayed sources: range by range, stopped and resumed in between."""
+    for number in range(max([1, *(len(replay.ranges) for replay in replays)])):
+        for replay in replays:
+            replay.deliver(number)
+        run_until_drained(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def run_until_drained(query: StreamingQuery, timeout: int = DEFAULT_TIMEOUT_SECONDS) -> None:
-    """Wait for an ``availableNow`` query to finish; raise its error if it failed."""
-    finished = query.awaitTermination(timeout)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not drain in {timeout}s")
+def run_until_drained(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes; raise its error if it failed."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -52,7 +52,7 @@ def _positional(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def run_script(spark: SparkSession, tables: list, inserts: list[tuple[str, str]],
-               checkpoint_root: str, timeout: int = 1800) -> dict[str, str]:
+               checkpoint_root: str) -> dict[str, str]:
     """Declare every table, then start every insert; wait until all drain.
     Returns sink name to output path."""
     sinks = {t.name: t for t in tables if isinstance(t, SinkTable)}
@@ -75,5 +75,5 @@ def run_script(spark: SparkSession, tables: list, inserts: list[tuple[str, str]]
             writer = writer.outputMode("update").foreachBatch(keep_batch)
         queries.append(writer.trigger(availableNow=True).start())
     for q in queries:
-        run_until_drained(q, timeout)
+        run_until_drained(q)
     return {name: s.path for name, s in sinks.items()}
