@@ -6,7 +6,7 @@ from tests.conftest import assert_same, duck
 
 
 def test_alert_stream_resumed_equals_batch(spark, small_dir):
-    assert_same(streams.sensor_alert_stream_resume(spark, small_dir, stops=3),
+    assert_same(streams.sensor_alert_stream_resume(spark, small_dir),
                 duck(small_dir, sensors.TEMPERATURE_JUMP_ALERT_SQL))
 
 
