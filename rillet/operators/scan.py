@@ -6,20 +6,21 @@ of a key into one task, and a scan over the whole stream (no key) puts
 every row into a single task. At scale one hot key may hold a third of all
 rows, so :func:`ordered_scan` splits the order axis into ranges (chunks):
 
-1. each row gets ``chunk = (axis - lo) div width``, with the width chosen
-   from the row count so that a chunk holds about ``rows_per_chunk`` rows
-   (and there are at least a few chunks per core);
+1. each row gets the number of its range, with the width chosen from the row
+   count so that a chunk holds about ``rows_per_chunk`` rows (and there are at
+   least a few chunks per core). Stray values far from the rest, such as one
+   wrong timestamp, don't widen the ranges;
 2. a window partitioned by (key, chunk) computes the running values inside
    each chunk;
-3. each chunk's total is its last inclusive running value, and a window
-   over that small chunk table gives each chunk the aggregate of all
-   earlier chunks of its key (the carry);
+3. each chunk's total is a plain aggregate of its rows, combined before the
+   shuffle, and a window over that small chunk table gives each chunk the
+   aggregate of all earlier chunks of its key (the carry);
 4. the carry is joined to the rows on the same (key, chunk) columns, so
    the rows are not shuffled again for the join.
 
-The rows are shuffled once for the in-chunk window; the chunk totals and
-their carry move only the small chunk table. No task holds more than one
-chunk of one key.
+The input is read twice, but its rows are shuffled once, for the in-chunk
+window; totals and carry move only the small chunk table. No task holds more
+than one chunk of one key.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampT
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 # At least this many chunks per core, so that small inputs still use every core.
 MIN_CHUNKS_PER_CORE = 4
-# A chunk table for a scan without keys has one row per chunk; it is
-# broadcast when it has at most this many rows.
-BROADCAST_CHUNKS = 200_000
+# Ranges of equal width cover the axis within this many standard deviations of
+# its mean; outside, their width doubles from one to the next.
+EVEN_DEVIATIONS = 4
 
 _CHUNK = "_scan_chunk"
 
@@ -74,17 +75,40 @@ def _axis_expr(df: DataFrame, col: str) -> Column:
 
 
 def axis_bounds(df: DataFrame, col: str) -> tuple[int, int, int]:
-    """(count, min, max) of an axis column: one scalar aggregate that reads only
-    that column. Callers may compute it on a cheaper, wider table (e.g. the raw
-    topic before parsing) and pass it to :func:`ordered_scan`."""
-    ax = _axis_expr(df, col)
-    row = df.select(ax.alias("a")).agg(F.count("a"), F.min("a"), F.max("a")).first()
-    return row[0], row[1], row[2]
+    """(count, low, high) of an axis column, by scalar aggregates that read only that column.
+
+    Low and high are the extremes, unless these lie more than
+    ``EVEN_DEVIATIONS`` standard deviations from the mean. Where leaving such
+    strays out halves the range, it is measured again without them. Callers
+    may compute the bounds on a cheaper, wider table (e.g. the raw topic
+    before parsing) and pass them to :func:`ordered_scan`.
+    """
+    values = df.select(_axis_expr(df, col).alias("a"))
+    measured = [f("a") for f in (F.count, F.min, F.max, F.avg, F.stddev_pop)]
+    count, low, high, mean, deviation = values.agg(*measured).first()
+    if not count:
+        return 0, None, None
+    while True:
+        reach, before = EVEN_DEVIATIONS * deviation, high - low
+        low, high = max(low, math.floor(mean - reach)), min(high, math.ceil(mean + reach))
+        if 2 * (high - low) > before or high == low:
+            return count, low, high
+        _, low, high, mean, deviation = values.where(F.col("a").between(low, high)).agg(*measured).first()
+
+
+def _chunk_of(ax: Column, lo: int, width: int, chunks: int) -> Column:
+    """Number of the range that holds ``ax``: 0 to ``chunks`` - 1 within the bounds, beyond them
+    one more for each doubling of the distance."""
+    end = lo + width * chunks
+    beyond = lambda distance: F.floor(F.log2(distance / F.lit(width) + F.lit(1.0))).cast("bigint")
+    return (F.when(ax < lo, -1 - beyond(F.lit(lo) - ax))
+            .when(ax >= end, chunks + beyond(ax - F.lit(end)))
+            .otherwise(F.floor((ax - F.lit(lo)) / F.lit(width)).cast("bigint")))
 
 
 def _chunk_width(df: DataFrame, bounds: tuple[int, int, int],
                  rows_per_chunk: int) -> tuple[int, int, int]:
-    """(lo, width, chunks) for ``bounds`` = (count, min, max) of the axis."""
+    """(lo, width, chunks) for ``bounds`` = (count, low, high) of the axis."""
     n, lo, hi = bounds
     if not n or lo is None:
         return 0, 1, 1
@@ -112,23 +136,18 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
     output. ``axis`` (default ``order[0]``) is a numeric, date or timestamp
     column that is non-decreasing along ``order``; chunks are ranges of it.
     NULL keys form their own group. Rows whose axis is NULL are not allowed.
-    ``bounds`` = (count, min, max) of the axis (see :func:`axis_bounds`);
+    ``bounds`` = (count, low, high) of the axis (see :func:`axis_bounds`);
     computed from ``df`` when not given. Values outside the bounds still
     work (they fall into chunks before the first or after the last).
 
-    Plan: the rows are shuffled once by (key, chunk) and sorted by order; the
-    in-chunk running values and each chunk's total come from that one
-    shuffle (the chunk totals are read from its sorted output), the small
-    chunk table gets its carry from a window per key, and the carry is
-    joined back on the same (key, chunk) columns, so the rows are not
-    shuffled again. Keys are carried as (value or default, is-NULL) pairs so
-    that the join is a plain equi-join.
+    Keys are carried as (value or default, is-NULL) pairs so that the join of
+    the carry is a plain equi-join.
     """
     keys = list(keys)
     axis = axis or order[0]
     ax = _axis_expr(df, axis)
     lo, width, nchunks = _chunk_width(df, bounds or axis_bounds(df, axis), rows_per_chunk)
-    rows = df.withColumn(_CHUNK, F.floor((ax - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    rows = df.withColumn(_CHUNK, _chunk_of(ax, lo, width, nchunks))
     kcols = []
     for i, k in enumerate(keys):
         rows = rows.withColumn(f"_scan_k{i}", F.coalesce(F.col(k), _key_default(df.schema[k].dataType))) \
@@ -158,10 +177,15 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
         if not a.inclusive:
             local = local.withColumn(f"_scan_w{i}", running(a, before_row))
 
-    # chunk totals: the inclusive running value at each chunk's last row
-    order_key = F.struct(*[F.col(c) for c in order])
-    chunk_table = local.groupBy(*part).agg(
-        *[F.max_by(F.col(f"_scan_i{i}"), order_key).alias(f"_scan_s{i}") for i in range(len(aggs))])
+    place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+    def total(a: Running):
+        v = a.value if a.value is not None else F.lit(1)
+        if a.kind == "last":
+            return F.max_by(v, F.when(v.isNotNull(), place))
+        return {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}[a.kind](v)
+
+    chunk_table = rows.groupBy(*part).agg(*[total(a).alias(f"_scan_s{i}") for i, a in enumerate(aggs)])
 
     before = Window.partitionBy(*kcols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -179,8 +203,6 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
             c = F.last(s, ignorenulls=True).over(before)
         carry_cols.append(c.alias(f"_scan_c{i}"))
     carry = chunk_table.select(*part, *carry_cols)
-    if not keys and nchunks <= BROADCAST_CHUNKS:
-        carry = F.broadcast(carry)
 
     out = local.join(carry, part, "inner")
     for i, a in enumerate(aggs):

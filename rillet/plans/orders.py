@@ -120,29 +120,31 @@ def idle_expiry_runs(orders: DataFrame, idle_hours: int = IDLE_HOURS,
                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per-user running totals that restart after ``idle_hours`` without orders.
 
-    Three ordered scans, each chunked on order time so that a hot buyer is
-    spread over many tasks: the previous order time, the run number (count
-    of run starts) and the running sum within (user, run).
+    Two ordered scans, each chunked on order time so that a hot buyer is
+    spread over many tasks. The first finds the previous order time and the
+    buyer's total so far; the second numbers the runs and carries the total
+    from before each run's start, which is then taken off.
     """
     order = ["order_ts", "order_id"]
-    # one bounds query for all three scans (each would otherwise re-run the previous one)
+    # one bounds query for both scans (the second would otherwise re-run the first)
     bounds = axis_bounds(orders, "order_ts")
     s = ordered_scan(orders, keys=["user_id"], order=order,
-                     aggs=[Running("_prev_ts", "last", F.col("order_ts"), inclusive=False)],
+                     aggs=[Running("_prev_ts", "last", F.col("order_ts"), inclusive=False),
+                           Running("_sum", "sum", F.col("amount")), Running("_n", "count", F.col("amount"))],
                      rows_per_chunk=rows_per_chunk, bounds=bounds)
     gap = F.unix_micros("order_ts") - F.unix_micros("_prev_ts")
-    s = s.withColumn("_start", F.when(F.col("_prev_ts").isNull() |
-                                      (gap > F.lit(idle_hours * 3600 * 1_000_000)), 1).otherwise(0))
+    starts = F.col("_prev_ts").isNull() | (gap > F.lit(idle_hours * 3600 * 1_000_000))
     # Re-delivered copies tie on the order; only the first of them can start
     # a run, so among ties the starting row goes first and copies share a run.
-    s = s.withColumn("_tie", -F.col("_start"))
+    s = s.withColumn("_start", starts.cast("bigint")).withColumn("_tie", -F.col("_start"))
+    before = F.struct((F.coalesce("_sum", F.lit(0)) - F.coalesce("amount", F.lit(0))).alias("sum"),
+                      (F.col("_n") - F.col("amount").isNotNull().cast("bigint")).alias("n"))
     s = ordered_scan(s, keys=["user_id"], order=order + ["_tie"],
-                     aggs=[Running("run_no", "sum", F.col("_start").cast("bigint"))],
+                     aggs=[Running("run_no", "sum", F.col("_start")),
+                           Running("_before", "last", F.when(F.col("_start") == 1, before))],
                      rows_per_chunk=rows_per_chunk, bounds=bounds)
-    s = ordered_scan(s, keys=["user_id", "run_no"], order=order,
-                     aggs=[Running("running_amount", "sum", F.col("amount"))],
-                     rows_per_chunk=rows_per_chunk, bounds=bounds)
-    return s.drop("_prev_ts", "_start", "_tie")
+    return s.withColumn("running_amount", F.when(F.col("_n") > F.col("_before.n"), F.col("_sum") - F.col("_before.sum"))) \
+        .drop("_prev_ts", "_sum", "_n", "_start", "_tie", "_before")
 
 
 def user_totals_idle_expiry(spark: SparkSession, data_dir: str,

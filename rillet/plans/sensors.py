@@ -15,7 +15,7 @@ from rillet.functions.timefns import window_start_seconds
 from rillet.operators.group_apply import apply_per_group
 from rillet.operators.lateness import LATE, REFIRE, lateness_class, with_watermark
 from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, ordered_scan
-from rillet.session import ship_package
+from rillet.session import scratch_path, ship_package
 from rillet.sources.tables import read_table
 
 WINDOW_SECONDS = 15
@@ -374,6 +374,49 @@ FROM wm WHERE watermark >= ws + 15 + 60
 """
 
 
+def sensor_late_merge(spark: SparkSession, data_dir: str,
+                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Window minima corrected by the readings that came too late for them.
+
+    Readings are stored once, late ones in a folder of their own. The window
+    result is written from the kept ones alone; late readings are then merged
+    into it. ``kept_temperature`` is the minimum before that correction.
+    """
+    r = classified_readings(spark, data_dir, delay=WATERMARK_DELAY_SECONDS,
+                            lateness=ALLOWED_LATENESS_SECONDS, rows_per_chunk=rows_per_chunk)
+    readings, windows = scratch_path(spark, "late-merge-readings"), scratch_path(spark, "late-merge-windows")
+    r.select("id", "_ws", "_we", "rec_id", "temperature", (F.col("lateness") == LATE).alias("late")) \
+        .write.partitionBy("late").parquet(readings)
+    stored = spark.read.schema("id string, _ws long, _we long, rec_id long, temperature double, late boolean") \
+        .parquet(readings)
+
+    def minima(df: DataFrame) -> DataFrame:
+        return df.groupBy("id", "_ws", "_we").agg(
+            F.count("*").alias("readings"), F.min(F.struct("temperature", "rec_id")).alias("best"))
+
+    minima(stored.where("not late")).write.parquet(windows)
+    kept = spark.read.parquet(windows).select(
+        "*", F.lit(0).cast("long").alias("late_readings"), F.col("best.temperature").alias("kept_temperature"))
+    late = minima(stored.where("late")).select(
+        "*", F.col("readings").alias("late_readings"), F.lit(None).cast("double").alias("kept_temperature"))
+    merged = kept.unionByName(late).groupBy("id", "_ws", "_we").agg(
+        F.sum("readings").alias("readings"), F.sum("late_readings").alias("late_readings"),
+        F.max("kept_temperature").alias("kept_temperature"), F.min("best").alias("best"))
+    return merged.select("id", F.timestamp_seconds("_ws").alias("window_start"),
+                         F.timestamp_seconds("_we").alias("window_end"), "readings", "late_readings",
+                         "kept_temperature", F.col("best.rec_id").alias("min_rec_id"),
+                         F.col("best.temperature").alias("temperature"))
+
+
+SENSOR_LATE_MERGE_SQL = _watermarked_sql(2) + """
+SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 15) AS window_end, count(*) AS readings,
+       count(*) FILTER (WHERE watermark >= ws + 15 + 60) AS late_readings,
+       min(temperature) FILTER (WHERE watermark IS NULL OR watermark < ws + 15 + 60) AS kept_temperature,
+       arg_min(rec_id, (temperature, rec_id)) AS min_rec_id, min(temperature) AS temperature
+FROM wm GROUP BY ALL
+"""
+
+
 def sensor_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and event hour: readings, min, max and mean temperature."""
     r = _readings(spark, data_dir).withColumn("_h", window_start_seconds(F.col("ts_seconds"), 3600))

@@ -24,11 +24,10 @@ class CarriedMaximum:
         self.path = path
 
     def before(self, batch_id: int):
-        try:
-            return self.spark.read.parquet(self.path).where(F.col("batch_id") < batch_id) \
-                .agg(F.max("max_value")).first()[0]
-        except Exception:
+        if batch_id == 0:
             return None
+        return self.spark.read.parquet(self.path).where(F.col("batch_id") < batch_id) \
+            .agg(F.max("max_value")).first()[0]
 
     def record(self, batch_id: int, value) -> None:
         self.spark.createDataFrame([(value,)], "max_value long") \

@@ -100,6 +100,18 @@ def test_failed_bulks_are_skipped_and_counted(spark):
     assert failed.value == 2
 
 
+def test_bulk_documents_keep_integers_beside_nulls(spark):
+    docs = spark.createDataFrame([(1, 7, "é"), (2, None, None)], "doc_id long, d_id int, c1 string").coalesce(1)
+
+    class Checked:
+        def send(self, body):
+            return body == ('{"index": {"_index": "idx", "_id": "1"}}\n{"doc_id":1,"d_id":7,"c1":"é"}\n'
+                            '{"index": {"_index": "idx", "_id": "2"}}\n{"doc_id":2,"d_id":null,"c1":null}\n')
+
+    sent = send_bulks(docs, "idx", "doc_id", Checked).collect()
+    assert [tuple(row) for row in sent] == [(1, 7, "é", True), (2, None, None, True)]
+
+
 def test_topic_spec_passes_client_properties():
     from rillet.sources.topic import TopicSpec
     spec = TopicSpec("t", "broker:9092", "latest", {"max.poll.records": 5000, "group.id": "g"})

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import Running, ordered_scan
+from rillet.operators.scan import Running, _chunk_of, _chunk_width, axis_bounds, ordered_scan
 
 
 def _brute(rows, key_of, kind, inclusive):
@@ -71,3 +71,22 @@ def test_scan_on_timestamps_and_single_chunk(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "seq long, v long")
     assert ordered_scan(df, order=["seq"], aggs=[Running("c", "count")]).count() == 0
+
+
+def test_one_stray_time_leaves_the_rest_spread(spark):
+    """Made-up offsets, one of them far before all others."""
+    df = spark.range(1_000_000, 1_020_000).selectExpr("id as seq", "id % 7 as v").union(
+        spark.createDataFrame([(-10**9, 3)], "seq long, v long"))
+    n, low, high = axis_bounds(df, "seq")
+    low, width, chunks = _chunk_width(df, (n, low, high), 500)
+    sizes = df.groupBy(_chunk_of(F.col("seq"), low, width, chunks)).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1_000
+    got = ordered_scan(df, order=["seq"], aggs=[Running("c", "count")], rows_per_chunk=500)
+    assert got.where("seq > 0 and c != seq - 999998 or seq < 0 and c != 1").count() == 0
+
+
+def test_chunk_numbers_rise_along_the_axis(spark):
+    places = [-10**15, -10**6, -101, -100, -1, 0, 5, 9, 10, 39, 40, 41, 50, 10**6, 10**15]
+    df = spark.createDataFrame([(p,) for p in places], "p long").select("p", _chunk_of(F.col("p"), 0, 10, 4).alias("c"))
+    chunks = [row.c for row in df.orderBy("p").collect()]
+    assert chunks == sorted(chunks) and chunks[5:10] == [0, 0, 0, 1, 3]

@@ -84,7 +84,7 @@ ORACLE_JOBS = [
     "sensor_line_parse", "sensor_line_quarantine", "sensor_line_quality", "sensor_reading_dedup",
     "sensor_running_count_global", "sensor_running_count_keyed", "temperature_jump_alert",
     "sensor_keyed_profile", "sensor_window_min", "sensor_window_min_ascending",
-    "sensor_window_refire", "sensor_late_side_output", "sensor_hourly_stats",
+    "sensor_window_refire", "sensor_late_side_output", "sensor_late_merge", "sensor_hourly_stats",
     "sensor_tumble_count", "sensor_window_apply",
 ]
 
