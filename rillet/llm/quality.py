@@ -154,8 +154,8 @@ def passing_documents(docs: DataFrame) -> DataFrame:
     a group like any other. An empty table gives an empty result.
     """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
-    most = adaptive_limits(measures(docs.select("text", "lang", "source")))
-    return judged(measures(docs.select("text", "lang", "source", whole)), most).where("kept").select("document.*")
+    measured = written(measures(docs.select("text", "lang", "source", whole)).drop("text"), "quality-measures")
+    return judged(measured, adaptive_limits(measured)).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
