@@ -35,12 +35,27 @@ def test_changelog_sum_ends_at_batch_total(spark, small_dir):
     from pyspark.sql import functions as F
     s = streams.daily_net_amount_changelog_sum(spark, small_dir, rows_per_chunk=100)
     last = s.groupBy("day_time").agg(
-        F.max_by("total_gmv", F.struct("event_ts", F.lit(0))).alias("total_gmv"))
+        F.max_by("total_gmv", F.struct("event_ts", "is_add", "order_id", "coupon_id",
+                                       F.signum("delta") * F.col("total_gmv"))).alias("total_gmv"))
     final = {r["day_time"]: r["total_gmv"] for r in last.collect()}
     want = {r["day_time"]: r["total_gmv"] for r in orders.net_amount_by_day(spark, small_dir).collect()}
     assert final == want
 
 
+def test_changelog_sum_equals_a_plain_window(spark, small_dir):
+    from pyspark.sql import Window, functions as F
+    log = streams.order_coupon_join_changelog(spark, small_dir)
+    sign = F.when(F.col("is_add"), 1).otherwise(-1)
+    delta = sign * (F.col("amount") - F.col("coupon_amount"))
+    so_far = Window.partitionBy("day_time").orderBy("event_ts", "event_order", "order_id", "coupon_id", "is_add") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    held = F.sum(F.when(delta.isNotNull(), sign).otherwise(0)).over(so_far)
+    want = log.select("event_ts", "day_time", "is_add", "order_id", "coupon_id", delta.alias("delta"),
+                      F.when(held > 0, F.sum(delta).over(so_far)).alias("total_gmv"))
+    got = streams.daily_net_amount_changelog_sum(spark, small_dir, rows_per_chunk=100)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_join_changelog_retracts_padded_rows(spark, small_dir):
     log = streams.order_coupon_join_changelog(spark, small_dir)
     retracts = log.where("NOT is_add").count()
