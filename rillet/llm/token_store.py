@@ -40,7 +40,7 @@ END_ID = 2
 BLOCK_TOKENS = 1 << 20
 PAIR_ROUNDS = 6
 LEAST_COUNT = 64
-_REMEMBERED, _LONGEST_REMEMBERED = 400_000, 100
+_REMEMBERED, _LONGEST_REMEMBERED, _PARTS_AT_ONCE = 400_000, 100, 200
 
 STORE_SCHEMA = ("part int, block int, n_docs int, n_tokens long, terminals int, doc_ids binary, has_id binary, "
                 "doc_tokens binary, doc_symbols binary, rules binary, lengths binary, symbols binary")
@@ -137,7 +137,9 @@ class WordCoder:
     """Ids by a tokenizer of the tokenizers library that drops white space.
 
     No token spans a space or a line feed, so a text is cut there and each
-    distinct part is encoded by the library once.
+    distinct part is encoded by the library once. Parts are remembered in two
+    generations; those still in use pass from the older to the newer, so common
+    words outlast the many that come once.
     """
 
     def __init__(self, data: bytes) -> None:
@@ -147,23 +149,33 @@ class WordCoder:
         self.tokenizer = Tokenizer.from_buffer(data)
         self.terminals = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Packed little-endian 32-bit ids of the whole text."""
         parts = text.replace("\n", " ").split(" ")
-        new = list(set(parts).difference(self.known))
-        coded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        fresh = {part: np.array(code.ids, "<u4").tobytes() for part, code in zip(new, coded)}
-        if len(self.known) + len(fresh) > _REMEMBERED:
-            fresh |= {part: self.known[part] for part in set(parts).intersection(self.known)}
-            self.known = {}
-        self.known |= fresh
+        if len(self.known) > _REMEMBERED:
+            self.older, self.known = self.known, {}
+        missing = set(parts).difference(self.known)
+        self.known |= {part: self.older[part] for part in missing if part in self.older}
+        new = [part for part in missing if part not in self.older]
+        for at in range(0, len(new), _PARTS_AT_ONCE):
+            self.known |= self._coded(new[at:at + _PARTS_AT_ONCE])
         ids = b"".join(map(self.known.__getitem__, parts))
         for part in new:
             if len(part) > _LONGEST_REMEMBERED:
                 del self.known[part]
         return ids
 
+    def _coded(self, parts: list[str]) -> dict[str, bytes]:
+        """Packed ids of each part, from one text that holds them all."""
+        code = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
+        ends = np.cumsum([len(part) + 1 for part in parts])
+        places = np.fromiter((start for start, _ in code.offsets), np.int64, len(code))
+        cuts = (4 * np.searchsorted(places, ends)).tolist()
+        ids = np.array(code.ids, "<u4").tobytes()
+        return {part: ids[a:b] for part, a, b in zip(parts, [0, *cuts], cuts)}
+
 
 _LOADED: dict[int, WordCoder] = {}
 
