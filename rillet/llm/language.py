@@ -29,6 +29,7 @@ UNKNOWN = "und"
 ORDER = 3
 DISCOUNT = 0.75
 DOCS_PER_LANGUAGE = 400
+SAMPLE_PARTS = 256
 CALIBRATION_SHARE = 4
 REJECT_QUANTILE, REJECT_MARGIN = 0.99, 2.5
 _CHARS_AT_ONCE = 1 << 19
@@ -168,11 +169,17 @@ def fit(counts: pd.DataFrame, order: int = ORDER, discount: float = DISCOUNT) ->
 
 
 def _sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
-    """(doc_id, lang, nth) of up to so many documents of each language, by the hash of their id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (docs.where("lang is not null and text is not null and doc_id is not null")
-            .select("doc_id", "lang", F.row_number().over(order).alias("nth"))
-            .where(F.col("nth") <= docs_per_language))
+    """(doc_id, lang, nth) of up to so many documents of each language, by the hash of their id.
+
+    Each language is ranked in ``SAMPLE_PARTS`` parts first, so that no task gets all of its ids.
+    """
+    ids = docs.where("lang is not null and text is not null and doc_id is not null").select(
+        "doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(SAMPLE_PARTS))
+    for keys in (["lang", part], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("hash", "doc_id")
+        ids = ids.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= docs_per_language)
+    return ids.drop("hash")
 
 
 def learn(labelled: DataFrame, order: int = ORDER, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel | None:
