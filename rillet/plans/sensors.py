@@ -300,15 +300,16 @@ FROM wm WHERE watermark IS NULL OR watermark < ws + 15 GROUP BY ALL
 def sensor_window_refire(spark: SparkSession, data_dir: str,
                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Final per-window minimum with a 2 s watermark delay and 60 s allowed
-    lateness. ``fired`` counts emissions: one when the window first completes
-    plus one per kept straggler (a reading arriving after the watermark
-    passed the window end)."""
+    lateness. ``fired`` counts emissions: one per kept straggler (a reading
+    arriving after the watermark passed the window end), and one when the
+    window completes, if it then holds a reading."""
     r = classified_readings(spark, data_dir, delay=WATERMARK_DELAY_SECONDS,
                             lateness=ALLOWED_LATENESS_SECONDS, rows_per_chunk=rows_per_chunk)
     kept = r.where(F.col("lateness") != LATE)
     g = kept.groupBy("id", "_ws", "_we").agg(
         *_min_reading_agg(), F.count(F.when(F.col("lateness") == REFIRE, 1)).alias("_stragglers"))
-    return _window_min_result(g, [(F.lit(1) + F.col("_stragglers")).alias("fired")])
+    completed = (F.col("readings") > F.col("_stragglers")).cast("long")
+    return _window_min_result(g, [(F.col("_stragglers") + completed).alias("fired")])
 
 
 SENSOR_WINDOW_REFIRE_SQL = _watermarked_sql(2) + """
@@ -316,7 +317,8 @@ SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 15) AS window_end
        arg_min(rec_id, (temperature, rec_id)) AS min_rec_id,
        arg_min(ts_seconds, (temperature, rec_id)) AS min_ts_seconds,
        min(temperature) AS temperature,
-       1 + count(*) FILTER (WHERE watermark >= ws + 15) AS fired
+       count(*) FILTER (WHERE watermark >= ws + 15)
+         + CAST(bool_or(watermark IS NULL OR watermark < ws + 15) AS BIGINT) AS fired
 FROM wm WHERE watermark IS NULL OR watermark < ws + 15 + 60 GROUP BY ALL
 """
 
@@ -324,9 +326,9 @@ FROM wm WHERE watermark IS NULL OR watermark < ws + 15 + 60 GROUP BY ALL
 def sensor_window_refire_emissions(spark: SparkSession, data_dir: str,
                                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Every emission of the re-firing window minimum (2 s delay, 60 s
-    lateness): one when the window completes, holding the minimum of its
-    on-time readings (none if it had none), then one per straggler with the
-    minimum of all kept readings so far. ``emission`` numbers them from 1;
+    lateness): one when the window completes with a reading, holding the minimum
+    of its on-time readings, then one per straggler with the minimum of all
+    kept readings so far. ``emission`` numbers them from 1;
     ``trigger_rec_id`` is the straggler that caused a re-fire (NULL for the
     completion). The last emission of a window equals its final result."""
     r = classified_readings(spark, data_dir, delay=WATERMARK_DELAY_SECONDS,
@@ -335,20 +337,22 @@ def sensor_window_refire_emissions(spark: SparkSession, data_dir: str,
         "_rd", F.struct("temperature", "rec_id", "ts_seconds"))
     on_time = kept.where(F.col("lateness") == "on_time").groupBy("id", "_ws", "_we").agg(
         F.count(F.lit(1)).alias("readings"), F.min("_rd").alias("_best"),
-        F.lit(None).cast("bigint").alias("trigger_rec_id"), F.lit(0).cast("bigint").alias("_k"))
+        F.lit(None).cast("bigint").alias("trigger_rec_id"), F.lit(1).cast("bigint").alias("_k"))
     running = ordered_scan(
         kept.withColumn("_on", (F.col("lateness") == "on_time").cast("int")),
         keys=["id", "_ws"], order=["rec_id"],
         aggs=[Running("_best", "min", F.col("_rd")), Running("readings", "count"),
-              Running("_k", "sum", (1 - F.col("_on")).cast("bigint"))],
+              Running("_late", "sum", (1 - F.col("_on")).cast("bigint"))],
         rows_per_chunk=rows_per_chunk, bounds=_offset_bounds(spark, data_dir))
+    completed = (F.col("readings") > F.col("_late")).cast("bigint")
     refires = running.where(F.col("lateness") == REFIRE).select(
-        "id", "_ws", "_we", "readings", "_best", F.col("rec_id").alias("trigger_rec_id"), "_k")
+        "id", "_ws", "_we", "readings", "_best", F.col("rec_id").alias("trigger_rec_id"),
+        (F.col("_late") + completed).alias("_k"))
     both = on_time.unionByName(refires)
     return both.select(
         "id", F.timestamp_seconds("_ws").alias("window_start"),
         F.timestamp_seconds("_we").alias("window_end"),
-        (F.col("_k") + 1).alias("emission"), "trigger_rec_id", "readings",
+        F.col("_k").alias("emission"), "trigger_rec_id", "readings",
         F.col("_best.rec_id").alias("min_rec_id"), F.col("_best.ts_seconds").alias("min_ts_seconds"),
         F.col("_best.temperature").alias("temperature"))
 

@@ -8,21 +8,29 @@ returns what its sink holds afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.sensor import sensor_readings
+from rillet.functions.timefns import window_start_seconds
+from rillet.operators.asof import asof_join
 from rillet.operators.join_changelog import left_join_changelog
+from rillet.operators.lateness import LATE, REFIRE, lateness_class
 from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, ordered_scan
 from rillet.plans.members import MEMBER_COLUMNS
-from rillet.plans.sensors import JUMP_THRESHOLD
+from rillet.plans.sensors import (ALLOWED_LATENESS_SECONDS, JUMP_THRESHOLD, SENSOR_WINDOW_REFIRE_SQL,
+                                  WATERMARK_DELAY_SECONDS, WINDOW_SECONDS, sensor_window_refire)
 from rillet.plans.text import tokens
 from rillet.session import scratch_path, ship_package
 from rillet.sinks.fanout import write_many
 from rillet.sinks.jdbc import append_jdbc, execute_sql, upsert_jdbc
 from rillet.sources.tables import read_table
+from rillet.sources.topic import read_json_topic, to_json_messages
 from rillet.streaming.alerts import jump_alert_stream
 from rillet.streaming.replay import Replay, run_replays
+from rillet.streaming.watermark import CarriedMaximum, tag_watermark
 
 # Text type of the stand-in database's target tables (staged text is a CLOB).
 DERBY_TEXT = "VARCHAR(32672)"
@@ -59,17 +67,65 @@ def sensor_keyed_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame
                          F.from_json("last_five", "array<double>").alias("last_five"), "first_rec_id")
 
 
-def sensor_late_side_output_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late readings routed to a second output by a stream: every micro-batch
-    tags its readings with their exact watermark (2 s delay, carried across
-    batches), writes the kept ones to the window input and the ones beyond
-    60 s lateness to the late output; returns the late output."""
-    from rillet.operators.lateness import LATE, lateness_class
-    from rillet.plans.sensors import ALLOWED_LATENESS_SECONDS, WATERMARK_DELAY_SECONDS, WINDOW_SECONDS
-    from rillet.streaming.watermark import CarriedMaximum, tag_watermark
+def sensor_running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of every reading in arrival order (from 1), numbered by a stream.
+
+    The count so far is stored with each micro-batch, so a stream that stops
+    and resumes goes on without gaps, and a repeated batch gives the same numbers.
+    """
+    replay = Replay(read_table(spark, data_dir, "sensor_lines"), "rec_id", "count-replay")
+    counted = CarriedMaximum(spark, scratch_path(spark, "count-totals"))
+    out = scratch_path(spark, "count-out")
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        before = counted.before(batch_id) or 0
+        path = f"{out}/batch_id={batch_id}"
+        ordered_scan(batch.select("rec_id"), order=["rec_id"], aggs=[Running("running_count", "count")]) \
+            .select("rec_id", (F.col("running_count") + before).alias("running_count")) \
+            .write.mode("overwrite").parquet(path)
+        counted.record(batch_id, before + spark.read.parquet(path).count())
+
+    run_replays(sensor_readings(replay.stream()).writeStream.foreachBatch(number),
+                scratch_path(spark, "count-ckpt"), replay)
+    return spark.read.schema("rec_id long, running_count long").parquet(out).drop("batch_id")
+
+
+WINDOW_SCHEMA = "id string, _ws long, _we long, readings long, best struct<temperature: double, rec_id: long>"
+
+
+def late_data_stream(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Sensor readings through one stream with three outputs, by micro-batch.
+
+    Each reading gets its exact watermark (2 s delay, carried across batches).
+    Readings beyond 60 s lateness go to ``late``. Kept ones go on to their
+    15 s window: ``windows`` holds each batch's share of the minimum, and
+    ``fired`` the updated minimum for every straggler, from its batch and the
+    windows still open before. A repeated batch replaces its own rows.
+    Returns the folder of each output.
+    """
     replay = Replay(read_table(spark, data_dir, "sensor_lines"), "rec_id", "late-replay")
     carried = CarriedMaximum(spark, scratch_path(spark, "late-marks"))
-    kept_out, late_out = scratch_path(spark, "kept-out"), scratch_path(spark, "late-out")
+    kept_out = scratch_path(spark, "kept-readings")
+    out = {name: scratch_path(spark, f"sensor-{name}") for name in ("late", "windows", "fired")}
+    window = ["id", "_ws", "_we"]
+
+    def window_minima(batch_id: int, prior: int | None) -> None:
+        kept = spark.read.parquet(f"{kept_out}/batch_id={batch_id}").withColumn("best", F.struct("temperature", "rec_id"))
+        kept.groupBy(*window).agg(F.count("*").alias("readings"), F.min("best").alias("best")) \
+            .write.mode("overwrite").parquet(f"{out['windows']}/batch_id={batch_id}")
+        running = ordered_scan(kept, keys=["id", "_ws"], order=["rec_id"],
+                               aggs=[Running("lowest", "min", F.col("best")), Running("so_far", "count")])
+        fired = running.where(F.col("lateness") == REFIRE).select(
+            *window, F.col("rec_id").alias("trigger_rec_id"), F.col("so_far").alias("readings"), F.col("lowest").alias("best"))
+        if prior is not None:
+            still_open = F.col("_we") > prior - WATERMARK_DELAY_SECONDS - ALLOWED_LATENESS_SECONDS
+            before = (spark.read.schema(WINDOW_SCHEMA + ", batch_id int").parquet(out["windows"])
+                      .where((F.col("batch_id") < batch_id) & still_open)
+                      .groupBy(*window).agg(F.sum("readings").alias("more"), F.min("best").alias("earlier")))
+            fired = fired.join(before, window, "left").select(
+                *window, "trigger_rec_id", (F.col("readings") + F.coalesce("more", F.lit(0))).alias("readings"),
+                F.least("best", "earlier").alias("best"))
+        fired.write.mode("overwrite").parquet(f"{out['fired']}/batch_id={batch_id}")
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -77,24 +133,97 @@ def sensor_late_side_output_stream(spark: SparkSession, data_dir: str) -> DataFr
             prior = carried.before(batch_id)
             tagged, top = tag_watermark(batch, order="rec_id", event=F.col("ts_seconds"), prior=prior,
                                         delay=WATERMARK_DELAY_SECONDS)
-            ws = F.col("ts_seconds") - F.pmod("ts_seconds", F.lit(WINDOW_SECONDS))
-            tagged = tagged.withColumn("_ws", ws).withColumn(
-                "lateness", lateness_class(F.col("watermark"), ws + WINDOW_SECONDS,
-                                           F.lit(ALLOWED_LATENESS_SECONDS)))
+            start = window_start_seconds(F.col("ts_seconds"), WINDOW_SECONDS)
+            tagged = tagged.withColumn("_ws", start).withColumn("_we", start + WINDOW_SECONDS).withColumn(
+                "lateness", lateness_class(F.col("watermark"), F.col("_we"), F.lit(ALLOWED_LATENESS_SECONDS)))
             write_many(tagged, [
-                lambda df: df.where(F.col("lateness") != LATE).drop("_ws")
+                lambda df: df.where(F.col("lateness") != LATE).select(*window, "rec_id", "temperature", "lateness")
                 .write.mode("overwrite").parquet(f"{kept_out}/batch_id={batch_id}"),
                 lambda df: df.where(F.col("lateness") == LATE).select(
                     "rec_id", "id", "ts_seconds", "temperature",
                     F.timestamp_seconds("_ws").alias("window_start"), F.col("watermark").cast("bigint"))
-                .write.mode("overwrite").parquet(f"{late_out}/batch_id={batch_id}")])
-            carried.record(batch_id, top)
+                .write.mode("overwrite").parquet(f"{out['late']}/batch_id={batch_id}")])
         finally:
             batch.unpersist()
+        window_minima(batch_id, prior)
+        carried.record(batch_id, top)
 
     run_replays(sensor_readings(replay.stream()).writeStream.foreachBatch(split),
                 scratch_path(spark, "late-ckpt"), replay)
-    return spark.read.parquet(late_out).drop("batch_id")
+    return out
+
+
+def sensor_late_side_output_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late readings that a stream routes to a second output, while kept ones
+    go on to their windows (see :func:`late_data_stream`)."""
+    return spark.read.parquet(late_data_stream(spark, data_dir)["late"]).drop("batch_id")
+
+
+def sensor_stream_batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window minima by the stream beside those of the batch job, and whether they agree.
+
+    One row per sensor and window that either of them has.
+    """
+    shares = spark.read.schema(WINDOW_SCHEMA).parquet(late_data_stream(spark, data_dir)["windows"])
+    streamed = shares.groupBy("id", "_ws", "_we").agg(F.sum("readings").alias("readings"), F.min("best").alias("best")) \
+        .select("id", F.timestamp_seconds("_ws").alias("window_start"), F.timestamp_seconds("_we").alias("window_end"),
+                "readings", F.col("best.rec_id").alias("min_rec_id"), F.col("best.temperature").alias("temperature"))
+    compared = ["readings", "min_rec_id", "temperature"]
+    batch = sensor_window_refire(spark, data_dir).select(
+        "id", "window_start", "window_end", *[F.col(c).alias(f"batch_{c}") for c in compared])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"batch_{c}")) for c in compared])
+    return streamed.join(batch, ["id", "window_start", "window_end"], "full").withColumn("equal", same)
+
+
+SENSOR_STREAM_BATCH_PARITY_SQL = f"""
+SELECT id, window_start, window_end, readings, min_rec_id, temperature, readings AS batch_readings,
+       min_rec_id AS batch_min_rec_id, temperature AS batch_temperature, true AS equal
+FROM ({SENSOR_WINDOW_REFIRE_SQL})
+"""
+
+
+# ---------------------------------------------------------------- actions
+
+REREAD_SECONDS = 600
+ENRICHED_ACTION_SCHEMA = ("action_id long, gender string, stringtime string, user_id long, age int, version_id long, "
+                          "read_ts timestamp")
+
+
+def action_enrich_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions enriched by a stream from a member dimension that is re-read
+    every 10 minutes, and written to an output topic as JSON.
+
+    An action's time stands for the clock. Each micro-batch reads the member
+    history anew and gives every action the version that its member had at the
+    last full 10 minutes. Members with id and age above 1 stay. Returns what
+    the topic holds.
+    """
+    actions = read_table(spark, data_dir, "user_actions").select(
+        "action_id", "gender", "stringtime", "user_id", "action_ts")
+    replay = Replay(actions, "action_id", "enrich-replay")
+    topic = scratch_path(spark, "enriched-topic")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        reread = F.timestamp_seconds(window_start_seconds(F.unix_seconds("action_ts"), REREAD_SECONDS))
+        asked = batch.where("user_id > 1").withColumn("read_ts", reread).drop("action_ts")
+        found = asof_join(asked, read_table(spark, data_dir, "member_versions"), key="user_id", probe_time="read_ts",
+                          probe_id="action_id", version_time="valid_from", version_tiebreak="version_id",
+                          version_cols=["age", "version_id"], how="inner")
+        rows = found.where("age > 1").select("action_id", "gender", "stringtime", "user_id", "age", "version_id", "read_ts")
+        to_json_messages(rows).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+
+    run_replays(replay.stream().writeStream.foreachBatch(enrich), scratch_path(spark, "enrich-ckpt"), replay)
+    return read_json_topic(spark, topic, ENRICHED_ACTION_SCHEMA)
+
+
+ACTION_ENRICH_TOPIC_STREAM_SQL = """
+WITH a AS (SELECT *, to_timestamp(floor(epoch_us(action_ts) / 600000000) * 600) AS read_ts FROM user_actions),
+m AS (SELECT action_id, arg_max_null(v.age, (v.valid_from, v.version_id)) AS age,
+             arg_max_null(v.version_id, (v.valid_from, v.version_id)) AS version_id
+      FROM a JOIN member_versions v ON a.user_id = v.user_id AND v.valid_from <= a.read_ts GROUP BY action_id)
+SELECT action_id, gender, stringtime, user_id, age, version_id, read_ts
+FROM a JOIN m USING (action_id) WHERE user_id > 1 AND age > 1
+"""
 
 
 # ---------------------------------------------------------------- members
@@ -343,7 +472,6 @@ def message_department_join_stream(spark: SparkSession, data_dir: str) -> DataFr
     output topic as JSON.
     """
     from rillet.functions.messages import decode_messages
-    from rillet.sources.topic import to_json_messages
     messages = read_table(spark, data_dir, "dept_messages").select(
         F.lit("message").alias("kind"), F.unix_micros("kafka_ts").alias("arrival"), "msg_id", "payload",
         *[F.lit(None).cast(t).alias(c) for c, t in DEPARTMENT_RECORD_COLUMNS.items()])
@@ -421,7 +549,6 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     batch closed; the rest are emitted when the input ends."""
     lines = read_table(spark, data_dir, "text_lines").select("line_id", "event_ts", "str")
     replay = Replay(lines, "line_id", "text-replay")
-    from rillet.streaming.watermark import CarriedMaximum, tag_watermark
     partials, out = scratch_path(spark, "wc-partials"), scratch_path(spark, "wc-out")
     carried = CarriedMaximum(spark, scratch_path(spark, "wc-marks"))
     delay_us, size_us = WORD_WATERMARK_SECONDS * 1_000_000, WORD_WINDOW_SECONDS * 1_000_000

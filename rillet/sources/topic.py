@@ -101,3 +101,9 @@ def to_json_messages(df: DataFrame, key_col: str | None = None) -> DataFrame:
     if key_col:
         out.insert(0, F.col(key_col).cast("string").alias("key"))
     return df.select(*out)
+
+
+def read_json_topic(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from the JSON messages in a topic-shaped folder."""
+    messages = spark.read.schema("value string").parquet(path)
+    return messages.select(F.from_json("value", schema).alias("message")).select("message.*")

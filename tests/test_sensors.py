@@ -111,7 +111,7 @@ def test_refire_emissions_end_at_final_result(spark, mid_dir):
     j = final.join(last, ["id", "window_start"], "full")
     bad = j.where(F.col("l").isNull() | (F.col("l.readings") != F.col("readings"))
                   | (F.col("l.min_rec_id") != F.col("min_rec_id"))
-                  | (F.col("emissions") > F.col("fired")))
+                  | (F.col("emissions") != F.col("fired")))
     assert bad.count() == 0
 
 
@@ -123,3 +123,12 @@ def test_refire_emissions_sample(spark):
                   sensors.sensor_window_refire_emissions(spark, d).collect()
                   if r["id"] == "sensor_1" and int(r["window_start"].timestamp()) == 1547718195)
     assert rows == [(1, 2, 35.8), (2, 3, 30.0)]
+
+
+def test_window_of_stragglers_alone_fires_once_for_each(spark):
+    # the watermark (98) has passed the window 60-75 before its first reading comes
+    d = sensor_lines(spark, ["s,100,1.0", "s,70,5.0", "s,71,4.0"])
+    row = sensors.sensor_window_refire(spark, d).where("readings = 2").first()
+    assert (row["fired"], row["temperature"]) == (2, 4.0)
+    emissions = sensors.sensor_window_refire_emissions(spark, d).where("trigger_rec_id is not null").collect()
+    assert sorted((r["emission"], r["temperature"]) for r in emissions) == [(1, 5.0), (2, 4.0)]

@@ -99,3 +99,27 @@ def test_join_state_ttl_keeps_result_when_bound_holds(spark, small_dir):
     batch = streams.order_coupon_join_changelog(spark, small_dir).select(*cols)
     assert stream.exceptAll(batch).count() == 0
     assert batch.exceptAll(stream).count() == 0
+
+
+def test_running_count_goes_on_after_a_restart(spark, small_dir):
+    assert_same(streams.sensor_running_count_stream(spark, small_dir),
+                duck(small_dir, sensors.SENSOR_RUNNING_COUNT_GLOBAL_SQL))
+
+
+def test_streamed_windows_equal_the_batch_result(spark, small_dir):
+    assert_same(streams.sensor_stream_batch_parity(spark, small_dir),
+                duck(small_dir, streams.SENSOR_STREAM_BATCH_PARITY_SQL))
+
+
+def test_stragglers_fire_their_window_again(spark, small_dir):
+    fired = spark.read.parquet(streams.late_data_stream(spark, small_dir)["fired"])
+    got = fired.select("trigger_rec_id", "readings", "best.rec_id", "best.temperature")
+    want = sensors.sensor_window_refire_emissions(spark, small_dir).where("trigger_rec_id is not null") \
+        .select("trigger_rec_id", "readings", "min_rec_id", "temperature")
+    assert not want.isEmpty()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_actions_meet_the_dimension_as_last_read(spark, small_dir):
+    assert_same(streams.action_enrich_topic_stream(spark, small_dir),
+                duck(small_dir, streams.ACTION_ENRICH_TOPIC_STREAM_SQL))
