@@ -2,7 +2,10 @@
 
 Fixed rules catch texts that are too short or mostly repetition. Beyond them,
 each text's measures are compared with those of its own language and source:
-a text that lies far above the upper quartile there is rejected.
+a text that lies far above the upper quartile there is rejected. How far is
+set by the spread of the group and its language, and by how much the text's
+own counts could be chance, so that single symbols or one repeated line don't
+stand out where most texts have none.
 
 Quartiles come from quantile sketches: counts of values per bucket, where
 bucket bounds grow by a constant factor. Such sketches merge by adding
@@ -28,10 +31,10 @@ BUCKET_FACTOR = 1.02
 LEAST_VALUE = 1e-4
 MIN_GROUP = 50
 SPREADS_ABOVE = 3.0
-# Measure and the least spread between its quartiles to count with, so that
-# single symbols or headings don't stand out where most texts have none.
-MEASURES = {"symbol_share": 0.03, "capital_share": 0.10, "repeat_share": 0.10, "dup_line_share": 0.15,
-            "chars_per_word": 2.0}
+TAIL_QUANTILE = 0.85
+# Measure and what it counts. Words are repeated by whole lines, so those are counted in lines.
+MEASURES = {"symbol_share": "n_symbols", "capital_share": "n_capitals", "repeat_share": "n_repeat_lines",
+            "dup_line_share": "n_dup_lines", "chars_per_word": "n_words"}
 
 
 def repeated_window_words(words: Column, size: int = 3) -> Column:
@@ -78,7 +81,8 @@ def measures(docs: DataFrame) -> DataFrame:
                               .withField("capital_share", share("n_capitals", "word_chars"))
                               .withField("repeat_share", share("n_repeat_words", "n_words"))
                               .withField("dup_line_share", share("n_dup_lines", "n_lines"))
-                              .withField("chars_per_word", share("word_chars", "n_words")))
+                              .withField("chars_per_word", share("word_chars", "n_words"))
+                              .withField("n_repeat_lines", share("n_repeat_words", "n_words") * m["n_lines"]))
 
 
 def base_failed() -> Column:
@@ -103,17 +107,21 @@ def merge(sketches: DataFrame, keys: list[str]) -> DataFrame:
 
 def limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, <measure>, ...): the highest accepted value of each measure per group of at least
-    ``MIN_GROUP`` texts."""
-    group = Window.partitionBy(*keys, "measure")
-    below = F.sum("n").over(group.orderBy("bucket"))
-    total = F.sum("n").over(group)
+    ``MIN_GROUP`` texts.
+
+    The spread is that between the group's quartiles, or the upper tail of all
+    groups with the same first key if that is wider.
+    """
     value = F.when(F.col("bucket") > 0, LEAST_VALUE * F.pow(F.lit(BUCKET_FACTOR), F.col("bucket"))).otherwise(0.0)
-    ranked = sketches.select(*keys, "measure", value.alias("value"), below.alias("below"), total.alias("total"))
-    quartile = lambda q: F.min(F.when(F.col("below") >= q * F.col("total"), F.col("value")))
-    spread = F.greatest(quartile(0.75) - quartile(0.25),
-                        reduce(lambda rest, m: rest.when(F.col("measure") == m, MEASURES[m]), MEASURES, F))
-    return (ranked.where(F.col("total") >= MIN_GROUP).groupBy(*keys, "measure")
-            .agg((quartile(0.75) + SPREADS_ABOVE * spread).alias("most"))
+    ranked = sketches.withColumn("value", value)
+    for name, group in (("own", Window.partitionBy(*keys, "measure")), ("wide", Window.partitionBy(keys[0], "measure"))):
+        ranked = (ranked.withColumn(f"{name}_total", F.sum("n").over(group))
+                  .withColumn(f"{name}_rank", F.sum("n").over(group.orderBy("bucket")) / F.col(f"{name}_total")))
+    quantile = lambda name, q: F.min(F.when(F.col(f"{name}_rank") >= q, F.col("value")))
+    tail = quantile("wide", TAIL_QUANTILE).over(group) - quantile("wide", 0.75).over(group)
+    spread = F.greatest(quantile("own", 0.75) - quantile("own", 0.25), F.first("tail"))
+    return (ranked.withColumn("tail", tail).where(F.col("own_total") >= MIN_GROUP).groupBy(*keys, "measure")
+            .agg((quantile("own", 0.75) + SPREADS_ABOVE * spread).alias("most"))
             .groupBy(*keys).pivot("measure", list(MEASURES)).agg(F.first("most")))
 
 
@@ -137,11 +145,17 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
                    "quality-limits")
 
 
+def certain(measure: str) -> Column:
+    """A measure less the part that chance could add to what it counts."""
+    m = F.col("measured")
+    return m[measure] * (1 - SPREADS_ABOVE / F.sqrt(F.greatest(m[MEASURES[measure]], F.lit(1))))
+
+
 def judged(measured: DataFrame, most: DataFrame) -> DataFrame:
     """``measured`` with ``kept``: neither failed by the fixed rules nor above a limit of its group."""
     own = most.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), "most")
     above = reduce(Column.__or__, [
-        F.coalesce(F.col("measured")[m] > F.col("most")[m], F.lit(False)) for m in MEASURES])
+        F.coalesce(certain(m) > F.col("most")[m], F.lit(False)) for m in MEASURES])
     return (measured.join(own, F.col("lang").eqNullSafe(F.col("limit_lang"))
                           & F.col("source").eqNullSafe(F.col("limit_source")), "left")
             .withColumn("kept", ~base_failed() & ~above).drop("limit_lang", "limit_source", "most"))

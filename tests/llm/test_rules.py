@@ -68,6 +68,19 @@ def test_groups_have_limits_of_their_own(spark):
     assert kept == {r[0] for r in rows} - {999}
 
 
+def test_limits_follow_the_texts_and_not_chance(spark):
+    rng = random.Random(11)
+    # Invented rows of words between bars, with 6 to 9 symbols in 100 characters.
+    barred = lambda: " ".join(w + "|" * (i % 5 < 2) for i, w in enumerate(prose(rng, 160).split()))
+    rows = [(i, prose(rng, rng.randrange(60, 300)), "en", "web") for i in range(90)]
+    rows += [(100 + i, barred(), "en", "web") for i in range(5)]
+    rows += [(200, prose(rng) + " R&D for $5 <", "en", "web"), (201, "\n".join([prose(rng, 30)] * 2 + [prose(rng, 90)]), "en", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    shares = quality.measures(docs).where("doc_id between 100 and 199").select("measured.symbol_share").collect()
+    assert all(0.06 < r[0] < 0.09 for r in shares)
+    assert {r.doc_id for r in quality.passing_documents(docs).collect()} == set(range(90)) | {200, 201}
+
+
 def test_licences(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
            "documentation files")
