@@ -1,9 +1,8 @@
 """Licence notices in documents, found through a positional index of rare words.
 
 Each known notice is a run of words with a key phrase that it can't do
-without. For each file, its licence words that are rarest in the corpus are
-looked up in the index of notices; a hit says where in the file the notice
-would start. Notices are accepted where the key phrase stands in the right
+without, and is indexed by the word of that phrase that is rarest in the
+corpus. Each place of such a word in a file says where the notice would start. Notices are accepted where the key phrase stands in the right
 place and enough of the other words, weighted by rarity, do too.
 """
 
@@ -46,7 +45,6 @@ VOCABULARY = sorted({word for _, notice, _ in NOTICES for word in notice.split()
 # Each key phrase holds one of these words; a file without any needs no look-up.
 TRIGGERS = ["license", "permission", "redistribution", "attribution", "cc", "unencumbered", "rights"]
 
-RARE_WORDS = 8
 LEAST_SHARE = 0.6
 _NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -94,28 +92,29 @@ def word_rarity(files: DataFrame) -> DataFrame:
 
 
 def notice_index(spark: SparkSession, rarity: DataFrame) -> DataFrame:
-    """One row per notice word: word, notice, place, and the notice's words, key phrase and label."""
+    """One row per notice whose key phrase the corpus has the words of: the phrase's rarest word, its place,
+    and the notice's label, key phrase and weights."""
     notices = spark.range(1).select(F.posexplode(F.array(*[
         F.struct(F.lit(label).alias("label"), F.split(F.lit(notice), " ").alias("notice_words"),
                  F.split(F.lit(key), " ").alias("key"), F.lit(len(notice[:notice.index(key)].split())).alias("key_at"))
         for label, notice, key in NOTICES])).alias("notice", "n")).select("notice", "n.*")
     words = notices.select("*", F.posexplode("notice_words").alias("place", "word")).join(rarity, "word")
     weights = words.groupBy("notice").agg(F.sort_array(F.collect_list(F.struct("place", "word", "idf"))).alias("weights"))
-    return words.join(weights, "notice").drop("idf", "notice_words")
+    in_key = F.col("place").between(F.col("key_at"), F.col("key_at") + F.size("key") - 1)
+    rarest = words.where(in_key).groupBy("notice", "label", "key", "key_at").agg(
+        F.max(F.struct("idf", "word", "place")).alias("rarest"), F.count("*").alias("n"))
+    return (rarest.where(F.col("n") == F.size("key")).join(weights, "notice")
+            .select("notice", "label", "key", "key_at", "weights", "rarest.word", "rarest.place"))
 
 
 def found_notices(files: DataFrame) -> DataFrame:
     """(row, label, share) of the notices that stand in ``files``, each file's best share per label."""
     rarity = word_rarity(files)
-    listed = files.where("places is not null").select("row", "places", F.explode("found").alias("word"))
-    rare = (listed.join(small_side(rarity), "word").groupBy("row")
-            .agg(F.slice(F.reverse(F.sort_array(F.collect_list(F.struct("idf", "word")))), 1, RARE_WORDS).alias("rare")))
-    hits = (files.where("places is not null").join(rare, "row")
-            .select("row", "places", F.explode(F.filter("places", lambda x: F.exists(
-                "rare", lambda r: r["word"] == x["word"]))).alias("hit")))
     index = written(notice_index(files.sparkSession, rarity), "notice-index")
-    starts = (hits.select("row", "places", F.col("hit.at").alias("at"), F.col("hit.word").alias("word"))
-              .join(small_side(index), "word")
+    looked_up = [r.word for r in index.select("word").distinct().collect()]
+    hits = files.where("places is not null").select("row", "places", F.explode(
+        F.filter("places", lambda x: x["word"].isin(looked_up))).alias("hit"))
+    starts = (hits.select("row", "places", "hit.at", "hit.word").join(small_side(index), "word")
               .withColumn("start", F.col("at") - F.col("place")))
     here = lambda at, word: F.array_contains("places", F.struct(at.cast("long").alias("at"), word.alias("word")))
     key = F.forall(F.transform("key", lambda w, i: F.struct(w.alias("w"), i.alias("i"))),

@@ -101,6 +101,17 @@ def test_licences(spark):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_all_notices_of_a_file_are_found(spark):
+    bsd = ("All rights reserved. Redistribution and use in source and binary forms, with or without modification, are "
+           "permitted provided that the following conditions are met")
+    rows = [(1, bsd), (2, f"{bsd}: none. Licensed under CC BY-NC 4.0"), (3, " ".join(n for _, n, _ in licenses.NOTICES))]
+    rows += [(10 + i, "all rights are reserved by nc, cc and the free license of this software") for i in range(20)]
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == "all-rights-reserved,bsd" and found[2] == "all-rights-reserved,bsd,cc-by-nc"
+    assert set(found[3].split(",")) == {label for label, _, _ in licenses.NOTICES}
+    assert {found[10 + i] for i in range(20)} == {""}
+
+
 QUESTION = "Yesterday our friend Anna bought 12 apples and gave 5 of them to Anna before lunch."
 
 
