@@ -1,7 +1,8 @@
 """Main text of web pages, without what a site repeats around it.
 
 Elements that are furniture by name or role (menus, footers, forms, adverts,
-comments and so on) are left out at once. What remains outside running text is
+comments and so on) are left out at once, unless the article itself lies in an
+element that only a class, an id or a form tag marks so. What remains outside running text is
 compared across the site: each element's subtree is hashed, and a subtree that
 recurs with many different articles of the same host is part of the site's
 template and is left out too. The text of the article itself is never judged
@@ -44,6 +45,8 @@ FURNITURE = set("ad ads advert advertisement advertising adverts banner breadcru
                 "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices "
                 "pagination popup promo related respond sidebar signup social share sharing sponsored subscribe "
                 "toolbar widget".split())
+# Articles in elements of these classes are by readers.
+COMMENTS = set("comment comments disqus respond".split())
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 _NAMES = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 _SPACE = re.compile(r"\s+")
@@ -54,6 +57,7 @@ class Element:
     tag: str
     parent: Element | None
     dropped: bool = False
+    wrapper: bool = False  # may hold the article although it is dropped
     parts: list = field(default_factory=list)
 
 
@@ -74,7 +78,8 @@ class _Tree(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in CLOSES:
             self._close(CLOSES[tag], {"ul", "ol", "dl", "table", "select"})
-        element = Element(tag, self.at, self._is_furniture(tag, attrs))
+        dropped = self._is_furniture(tag, attrs)
+        element = Element(tag, self.at, dropped, dropped and self._is_wrapper(tag, attrs))
         self.at.parts.append(element)
         self.at = element
 
@@ -110,23 +115,34 @@ class _Tree(HTMLParser):
         return ("hidden" in values or (values.get("role") or "").lower() in FURNITURE_ROLES
                 or any(name.lower() in FURNITURE for name in _NAMES.split(names)))
 
+    def _is_wrapper(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether furniture is only marked by its class, id or form tag, and holds no comments."""
+        values = dict(attrs)
+        names = f"{values.get('class') or ''} {values.get('id') or ''}".lower().split()
+        return ((tag == "form" or tag not in DROPPED) and "hidden" not in values
+                and (values.get("role") or "").lower() not in FURNITURE_ROLES and COMMENTS.isdisjoint(names))
+
 
 def page_tree(html: str) -> Element:
-    """The main element of a page: its longest article, else its main part, else the whole body."""
+    """The main element of a page: its longest article, else its main part, else the whole body.
+
+    What lies in a wrapper that is marked as furniture is a candidate of its
+    own beside what lies outside, and the longest text is taken.
+    """
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    found: dict[str, list[Element]] = {tag: [] for tag in ROOTS}
-    nodes = [tree.root]
+    found: dict[int, dict[str, list[Element]]] = {0: {}}  # by the number of wrappers around
+    nodes = [(tree.root, 0)]
     while nodes:
-        node = nodes.pop()
-        if node.tag in found:
-            found[node.tag].append(node)
-        nodes += [x for x in node.parts if isinstance(x, Element) and not x.dropped]
-    for tag in ROOTS:
-        if found[tag]:
-            return max(reversed(found[tag]), key=lambda x: sum(map(len, blocks(x))))
-    return tree.root
+        node, depth = nodes.pop()
+        if node.tag in ROOTS:
+            found.setdefault(depth, {}).setdefault(node.tag, []).append(node)
+        nodes += [(x, depth + x.dropped) for x in node.parts if isinstance(x, Element) and (not x.dropped or x.wrapper)]
+    candidates = []
+    for depth in sorted(found):
+        candidates += reversed(next((found[depth][tag] for tag in ROOTS if tag in found[depth]), [tree.root]))
+    return candidates[0] if len(candidates) == 1 else max(candidates, key=lambda x: sum(map(len, blocks(x))))
 
 
 def subtree_hashes(root: Element) -> dict[Element, int]:

@@ -85,3 +85,14 @@ def test_archives_of_no_pages(spark, tmp_path):
     path = str(tmp_path / "store")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<div class="layout with-sidebar"><div class="sidebar">Links</div><article><p>The story.</p></article></div>', "The story."),
+    ('<p>Site</p><div id="has-nav"><main><p>The story.</p></main></div>', "The story."),
+    ('<form action="/"><input><div class="navbar-page"><article><p>The story.</p></article></div></form>', "The story."),
+    ('<main><p>The story.</p><div class="related-posts"><article>More</article></div></main>', "The story."),
+    ('<article>Story</article><div class="comments"><article>A much longer comment</article></div>', "Story"),
+    ('<p>The story.</p><div class="with-sidebar">Links and more links</div>', "The story.")])
+def test_an_article_is_found_in_wrappers_named_like_furniture(page, text):
+    assert "\n\n".join(html_text.blocks(html_text.page_tree(page))) == text
