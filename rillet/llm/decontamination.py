@@ -5,6 +5,9 @@ sentences turn into typed placeholders. Windows of template words are hashed,
 and a document's windows are joined with those of all items. Where windows
 line up, the words behind the placeholders are compared: each value of the
 item must stand for one value in the document throughout.
+
+Items too short or too full of placeholders for any window are looked for word
+for word, as a whole.
 """
 
 from __future__ import annotations
@@ -61,6 +64,31 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
     return kept.join(sizes, kept.item_id.eqNullSafe(sizes.item_id)).drop(sizes.item_id)
 
 
+def whole_items(benchmark: DataFrame) -> DataFrame:
+    """(item_id, n_words, words) for the items without such a window: how many plain words, and their hash."""
+    is_plain = lambda w: ~w.isin(NUMBER, UNIT, NAME)
+    has_window = let(template(F.col("text")), lambda words: F.exists(
+        F.transform(words, lambda x, i: (i <= F.size(words) - WINDOW)
+                    & (F.size(F.filter(F.slice(words, i + 1, WINDOW), is_plain)) >= LEAST_WORDS)), lambda x: x))
+    words = benchmark.where("text is not null").where(~has_window).select("item_id", plain_words(F.col("text")).alias("words"))
+    return words.where(F.size("words") > 0).select("item_id", F.size("words").alias("n_words"), F.xxhash64("words").alias("words"))
+
+
+def _held_whole(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, text_key, item_id, covered) for each of ``items`` whose words a document holds in a row.
+
+    One or two words are no sign of an item, unless the document has no others.
+    """
+    lengths = [r.n_words for r in items.select("n_words").distinct().collect()]
+    runs = let(plain_words(F.col("text")), lambda words: F.array_distinct(F.flatten(F.transform(
+        F.filter(F.array(*map(F.lit, lengths)),
+                 lambda n: (n == F.size(words)) | ((n < F.size(words)) & (n >= LEAST_WORDS))),
+        lambda n: F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda at: F.xxhash64(F.slice(words, at, n)))))))
+    texts = docs.where("text is not null").select("doc_id", F.md5("text").alias("text_key"), F.explode(runs).alias("words"))
+    return (texts.join(small_side(items), "words").select("doc_id", "text_key", "item_id", F.lit(1.0).alias("covered"))
+            .distinct())
+
+
 def _consistent(aligned: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The alignments whose slots agree. Those of items without placeholders need no look at the texts."""
     slots = benchmark.where("text is not null").select(
@@ -87,9 +115,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, text_key, item_id, covered) for each document and item that it holds.
 
     ``covered`` is the share of the item's windows found in the document, at
-    least ``LEAST_COVERED``; ``text_key`` is the MD5 of the text. Items with
-    fewer words than a window are too short to tell and match nothing, as do
-    NULL and empty texts. Repeated rows give one result; items with equal
+    least ``LEAST_COVERED``; ``text_key`` is the MD5 of the text. Items without
+    a window are covered if the document holds all their words in a row. NULL
+    and empty texts match nothing. Repeated rows give one result; items with equal
     texts are all named.
     """
     items = written(item_windows(benchmark), "item-windows")
@@ -101,8 +129,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                .agg(F.collect_set("place").alias("places")))
     held = _consistent(written(aligned, "item-alignments"), docs, benchmark)
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("n_windows")
-    return (held.groupBy("doc_id", "text_key", "item_id").agg(covered.alias("covered"))
-            .where(F.col("covered") >= LEAST_COVERED))
+    found = (held.groupBy("doc_id", "text_key", "item_id").agg(covered.alias("covered"))
+             .where(F.col("covered") >= LEAST_COVERED))
+    whole = written(whole_items(benchmark), "whole-items")
+    return found if is_empty(whole) else found.unionByName(_held_whole(docs, whole)).groupBy(
+        "doc_id", "text_key", "item_id").agg(F.max("covered").alias("covered"))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

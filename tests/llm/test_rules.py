@@ -130,6 +130,18 @@ def test_benchmark_items_are_found_also_with_other_values(spark, text, held):
     assert clean.columns == docs.columns and clean.count() == 2 - held
 
 
+def test_items_without_a_window_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "What is 17 * 24?"), (2, "Did Ann, Bob, Cleo, Dan, Eve or Finn win 3, 4 or 5?"), (3, "Yes"),
+                                   (4, "?")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Solve: what is 17 * 24? Think."), (2, "What is 17 * 25?"), (3, "So did Ann, Bob, Cleo, Dan, Eve or Finn win 3, 4 or 5? No."),
+        (4, "yes!"), (5, "Yes, of course it is."), (6, "What is 17 * 24?"), (6, "What is 17 * 24?"), (7, ""), (8, None)],
+        "doc_id long, text string")
+    found = decontamination.contaminated(docs, items).select("doc_id", "item_id", "covered").collect()
+    assert sorted(found) == [(1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0), (6, 1, 1.0)]
+    assert {r.doc_id for r in decontamination.clean_documents(docs, items).collect()} == {2, 5, 7, 8}
+
+
 def test_benchmark_without_items_leaves_all(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     assert decontamination.clean_documents(docs, spark.createDataFrame([], "item_id long, text string")).count() == 1
