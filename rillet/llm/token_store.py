@@ -22,7 +22,9 @@ A store is a folder of Parquet files with one row per block:
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,9 +40,8 @@ from rillet.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
-PAIR_ROUNDS = 6
-LEAST_COUNT = 64
-_REMEMBERED, _LONGEST_REMEMBERED, _PARTS_AT_ONCE = 400_000, 100, 200
+LEAST_COUNT = 16
+_REMEMBERED, _LONGEST_REMEMBERED = 400_000, 100
 
 STORE_SCHEMA = ("part int, block int, n_docs int, n_tokens long, terminals int, doc_ids binary, has_id binary, "
                 "doc_tokens binary, doc_symbols binary, rules binary, lengths binary, symbols binary")
@@ -59,11 +60,11 @@ def frequent_pairs(ids: np.ndarray, least_count: int) -> tuple[np.ndarray, np.nd
 
 
 def _apart(pairs: np.ndarray, counts: np.ndarray, barred: int) -> np.ndarray:
-    """Pairs, most frequent first, of which none can overlap another or itself in a text."""
+    """Pairs, most frequent first, of which none can overlap another in a text."""
     lefts, rights, chosen = set(), set(), []
     for i in np.lexsort((pairs, -counts)).tolist():
         left, right = int(pairs[i]) >> 32, int(pairs[i]) & 0xFFFFFFFF
-        if left == right or left in rights or right in lefts or barred in (left, right):
+        if left in rights or right in lefts or barred in (left, right):
             continue
         lefts.add(left)
         rights.add(right)
@@ -71,18 +72,17 @@ def _apart(pairs: np.ndarray, counts: np.ndarray, barred: int) -> np.ndarray:
     return np.array(chosen, np.uint64)
 
 
-def compress(ids: np.ndarray, terminals: int, end_id: int, rounds: int = PAIR_ROUNDS,
+def compress(ids: np.ndarray, terminals: int, end_id: int,
              least_count: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: (symbols, rules, lengths) for ids below ``terminals``.
 
-    Each round replaces, all at once, the frequent pairs that can't overlap.
+    Each round replaces, all at once, the frequent pairs that can't overlap, until
+    no pair is found ``least_count`` times. In a run of one symbol every second pair is replaced.
     ``end_id`` takes part in no rule, so a document always ends with a symbol
     of its own.
     """
     symbols, rules, lengths = ids.astype(np.uint32), [], np.ones(terminals, np.int64)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         chosen = np.sort(_apart(*frequent_pairs(symbols, least_count), end_id))
         if not len(chosen):
             break
@@ -96,6 +96,9 @@ def compress(ids: np.ndarray, terminals: int, end_id: int, rounds: int = PAIR_RO
         rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
         same = chosen[rule] == pairs
         places, rule = places[same], rule[same]
+        run_starts = np.flatnonzero(np.diff(places, prepend=-2) > 1)
+        in_run = np.arange(len(places)) - np.repeat(run_starts, np.diff(run_starts, append=len(places)))
+        places, rule = places[in_run % 2 == 0], rule[in_run % 2 == 0]
         symbols[places] = len(lengths) + rule
         kept = np.ones(len(symbols), bool)
         kept[places + 1] = False
@@ -133,48 +136,64 @@ def read_range(block: dict, doc: int, start: int, stop: int) -> np.ndarray:
     return expand(symbols[a:b], rules, lengths, terminals)[start - before:stop - before]
 
 
-class WordCoder:
-    """Ids by a tokenizer of the tokenizers library that drops white space.
+class WordCoder(dict):
+    """Packed ids by word, from a lower-casing tokenizer of the tokenizers library that drops white space.
 
     No token spans a space or a line feed, so a text is cut there and each
-    distinct part is encoded by the library once. Parts are remembered in two
-    generations; those still in use pass from the older to the newer, so common
-    words outlast the many that come once.
+    distinct part is encoded once. Parts are remembered in two generations;
+    those still in use pass from the older to the newer, so common words outlast
+    the many that come once.
+
+    The tokenizer cuts a part between letters and other characters, and codes
+    the pieces one by one. So words of common letters go straight to its merge
+    model, without the steps that prepare and cut text, and closing marks are coded
+    apart. All other parts take the library's whole way.
     """
 
+    # letters of Latin-1, then ASCII marks but the apostrophe, which begins pieces such as 's
+    _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+
     def __init__(self, data: bytes) -> None:
-        from tokenizers import Tokenizer
+        super().__init__()
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_buffer(data)
+        self.model = self.tokenizer.model
         self.terminals = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        # the characters that stand for the bytes of non-ASCII letters
+        to_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.symbols = {letter: to_symbols(chr(letter))[0][0] for letter in range(ord("À"), ord("ÿ") + 1)}
 
     def encode(self, text: str) -> bytes:
         """Packed little-endian 32-bit ids of the whole text."""
-        parts = text.replace("\n", " ").split(" ")
-        if len(self.known) > _REMEMBERED:
-            self.older, self.known = self.known, {}
-        missing = set(parts).difference(self.known)
-        self.known |= {part: self.older[part] for part in missing if part in self.older}
-        new = [part for part in missing if part not in self.older]
-        for at in range(0, len(new), _PARTS_AT_ONCE):
-            self.known |= self._coded(new[at:at + _PARTS_AT_ONCE])
-        ids = b"".join(map(self.known.__getitem__, parts))
-        for part in new:
-            if len(part) > _LONGEST_REMEMBERED:
-                del self.known[part]
+        if len(self) > _REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            simple = self._WORD.fullmatch(part)
+            if simple is None:
+                ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                word, marks = simple.groups()
+                lower = word.lower()
+                if marks:
+                    ids = (self[lower] if word else b"") + self._merged(marks)
+                elif lower != part:
+                    ids = self[lower]
+                else:
+                    ids = self._merged(part if part.isascii() else part.translate(self.symbols)) if part else b""
+        if len(part) <= _LONGEST_REMEMBERED:
+            self[part] = ids
         return ids
 
-    def _coded(self, parts: list[str]) -> dict[str, bytes]:
-        """Packed ids of each part, from one text that holds them all."""
-        code = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
-        ends = np.cumsum([len(part) + 1 for part in parts])
-        places = np.fromiter((start for start, _ in code.offsets), np.int64, len(code))
-        cuts = (4 * np.searchsorted(places, ends)).tolist()
-        ids = np.array(code.ids, "<u4").tobytes()
-        return {part: ids[a:b] for part, a, b in zip(parts, [0, *cuts], cuts)}
+    def _merged(self, symbols: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
 
 
 _LOADED: dict[int, WordCoder] = {}

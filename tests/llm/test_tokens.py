@@ -129,3 +129,24 @@ def test_empty_tables(spark, folder, tmp_path):
     path = str(tmp_path / "store")
     token_store.write_store(docs, path, os.path.join(folder, token_store.TOKENIZER_FILE))
     assert token_store.read_store(spark, path).count() == 0
+
+
+def test_repeated_passages_and_runs_become_few_symbols():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(3, 40_000, 5000)
+    ids = np.concatenate([np.concatenate([passage, rng.integers(3, 40_000, 50), [2]]) for _ in range(60)]
+                         + [np.full(10_001, 7), [2]]).astype(np.uint32)
+    symbols, rules, lengths = token_store.compress(ids, 40_000, 2)
+    assert (token_store.expand(symbols, rules, lengths, 40_000) == ids).all()
+    assert len(symbols) < 60 * 100 + 100 and lengths.max() > 1000
+
+
+def test_words_code_as_in_the_library(folder):
+    data = driver_file(os.path.join(folder, token_store.TOKENIZER_FILE))
+    coder, plain = token_store.WordCoder(data), Tokenizer.from_buffer(data)
+    rng = random.Random(4)
+    parts = [" ", " ", "\n", "a", "B", "é", "É", "ß", "ÿ", "Ÿ", "×", "'", "'s", "'LL", ",", "!?", "$", "1", "Σ", "İ", "ſ", "the",
+             "\u0301", "\u200b", "\xa0", "漢", "<|endoftext|>", "<|", "_", "~"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        assert coder.encode(text) == packed(plain.encode(text, add_special_tokens=False).ids), repr(text)
