@@ -47,16 +47,10 @@ STORE_SCHEMA = ("part int, block int, n_docs int, n_tokens long, terminals int,
                 "doc_tokens binary, doc_symbols binary, rules binary, lengths binary, symbols binary")
 
 
-def frequent_pairs(ids: np.ndarray, least_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The adjacent pairs found ``least_count`` times or more, as left << 32 | right, and their counts.
-
-    A first count of hashed pairs leaves out most rare ones before the exact count.
-    """
-    pairs = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
+def _hashed_frequent(pairs: np.ndarray, least_count: int) -> np.ndarray:
+    """Which pairs may be found ``least_count`` times or more, by a count of their hashes: all that are, and few others."""
     hashed = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int32)
-    frequent = np.bincount(hashed, minlength=1 << 20) >= least_count
-    found, counts = np.unique(pairs[frequent[hashed]], return_counts=True)
-    return found[counts >= least_count], counts[counts >= least_count]
+    return (np.bincount(hashed, minlength=1 << 20) >= least_count)[hashed]
 
 
 def _apart(pairs: np.ndarray, counts: np.ndarray, barred: int) -> np.ndarray:
@@ -82,27 +76,30 @@ def compress(ids: np.ndarray, terminals: int, end_id: int,
     of its own.
     """
     symbols, rules, lengths = ids.astype(np.uint32), [], np.ones(terminals, np.int64)
+    # where a pair begins that may be frequent; a rare one stays rare unless a new symbol joins it
+    open_places = np.ones(len(symbols), bool)
     while len(symbols) > 1:
-        chosen = np.sort(_apart(*frequent_pairs(symbols, least_count), end_id))
+        at = np.flatnonzero(open_places[:-1])
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        frequent = _hashed_frequent(pairs, least_count)
+        at, pairs = at[frequent], pairs[frequent]
+        found, counts = np.unique(pairs, return_counts=True)
+        chosen = np.sort(_apart(found[counts >= least_count], counts[counts >= least_count], end_id))
         if not len(chosen):
             break
-        left, right = (chosen >> np.uint64(32)).astype(np.int64), (chosen & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        starts = np.zeros(len(lengths), bool)
-        starts[left] = True
-        ends = np.zeros(len(lengths), bool)
-        ends[right] = True
-        places = np.flatnonzero(starts[symbols[:-1]] & ends[symbols[1:]])
-        pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
         rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
         same = chosen[rule] == pairs
-        places, rule = places[same], rule[same]
+        places, rule = at[same], rule[same]
         run_starts = np.flatnonzero(np.diff(places, prepend=-2) > 1)
         in_run = np.arange(len(places)) - np.repeat(run_starts, np.diff(run_starts, append=len(places)))
         places, rule = places[in_run % 2 == 0], rule[in_run % 2 == 0]
         symbols[places] = len(lengths) + rule
+        open_places[:] = False
+        open_places[at] = open_places[places] = open_places[np.maximum(places - 1, 0)] = True
         kept = np.ones(len(symbols), bool)
         kept[places + 1] = False
-        symbols = symbols[kept]
+        symbols, open_places = symbols[kept], open_places[kept]
+        left, right = (chosen >> np.uint64(32)).astype(np.int64), (chosen & np.uint64(0xFFFFFFFF)).astype(np.int64)
         rules.append(np.stack([left, right], 1))
         lengths = np.concatenate([lengths, lengths[left] + lengths[right]])
     table = np.concatenate(rules) if rules else np.empty((0, 2), np.int64)
