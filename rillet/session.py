@@ -69,6 +69,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any store that Spark reads; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(folder)] if store.exists(folder) else []
+
+
 _SHIPPED: set = set()
 
 

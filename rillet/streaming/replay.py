@@ -30,10 +30,14 @@ def offset_ranges(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_
 
 
 class Replay:
-    """A table that a stream receives in ranges of ``order_col``."""
+    """A table that a stream receives in ranges of ``order_col``.
 
-    def __init__(self, table: DataFrame, order_col: str, label: str) -> None:
-        self.table, self.order_col = table, order_col
+    ``closing``, a table of the same columns, comes after all ranges of all
+    replays: a row with a far event time moves the watermark past every other.
+    """
+
+    def __init__(self, table: DataFrame, order_col: str, label: str, closing: DataFrame | None = None) -> None:
+        self.table, self.order_col, self.closing = table, order_col, closing
         self.path = scratch_path(table.sparkSession, label)
         self.ranges = offset_ranges(table, order_col)
         table.where("false").write.parquet(self.path)
@@ -54,12 +58,31 @@ def replay_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
 
-def run_replays(writer: DataStreamWriter, checkpoint: str, *replays: Replay) -> None:
-    """Run a stream over its replayed sources: range by range, stopped and resumed in between."""
+def run_replays(writer: DataStreamWriter, checkpoint: str, *replays: Replay) -> StreamingQuery:
+    """Run a stream over its replayed sources: range by range, stopped and resumed in between.
+
+    Returns the last run, whose progress tells the state that is left.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     for number in range(max([1, *(len(replay.ranges) for replay in replays)])):
         for replay in replays:
             replay.deliver(number)
-        run_until_drained(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query = writer.start()
+        run_until_drained(query)
+    closing = [replay for replay in replays if replay.closing is not None]
+    if closing:
+        for replay in closing:
+            replay.closing.write.mode("append").parquet(replay.path)
+        query = writer.start()
+        run_until_drained(query)
+    return query
+
+
+def far_row(table: DataFrame, time_col: str) -> DataFrame:
+    """One row like those of ``table``, NULL but for a time after all others (that pandas can hold)."""
+    values = [F.lit("2250-01-01").cast("timestamp") if c == time_col else F.lit(None).cast(table.schema[c].dataType)
+              for c in table.columns]
+    return table.sparkSession.range(1).select(*[value.alias(c) for value, c in zip(values, table.columns)])
 
 
 def run_until_drained(query: StreamingQuery) -> None:

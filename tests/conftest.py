@@ -15,7 +15,7 @@ import pytest
 
 from rillet.session import build_session
 
-TABLES = ["sensor_lines", "dept_messages", "departments", "shop_orders", "order_coupons",
+TABLES = ["sensor_lines", "dept_messages", "departments", "department_records", "shop_orders", "order_coupons",
           "member_versions", "user_actions", "text_lines", "member_updates", "ext_columns"]
 
 
