@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rillet.llm.common import small_batches, small_side, written
-from rillet.session import scratch_path, ship_package
+from rillet.session import list_folder, scratch_path, ship_package
 from rillet.sources.tables import read_table
 
 
@@ -97,8 +97,7 @@ def _search(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """The ledger's rows, none if it does not exist yet."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(ledger)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if not list_folder(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
