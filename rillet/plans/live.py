@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.messages import with_decoded
+from rillet.functions.sensor import sensor_readings
 from rillet.operators.scan import Running, ordered_scan
 from rillet.session import scratch_path
-from rillet.sinks.folded import FoldedTable
+from rillet.sinks.folded import FoldedTable, newest_by_key
 from rillet.sources.tables import read_table
+from rillet.streaming.activity import ACTIVITY_SCHEMA, SensorActivity
 from rillet.streaming.replay import Replay, far_row, run_replays
+from rillet.streaming.state import with_state
 from rillet.streaming.temporal_join import temporal_join_stream
 from rillet.streaming.windows import closed_windows, with_window_end
 
@@ -118,3 +121,112 @@ SELECT change_id, id, name, age, rate, valid_from,
        lead(change_id) OVER (PARTITION BY id ORDER BY change_id) IS NULL AS is_current
 FROM f
 """
+
+
+SENSOR_IDLE_HOURS = 48
+ACTIVITY_DAYS = 7
+LATEST_TEMPERATURES = 5
+
+
+def sensor_recent_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sensor has reported since its last pause of more than 48 hours, kept in expiring stream state.
+
+    Its readings, highest and five latest temperatures, and its readings on each of
+    the last seven days up to its latest reading, all by arrival.
+    """
+    readings = sensor_readings(read_table(spark, data_dir, "sensor_lines")).select("rec_id", "id", "arrival_ts", "temperature")
+    replay = Replay(readings, "rec_id", "activity-replay")
+    activity = with_state(replay.stream().withWatermark("arrival_ts", "1 minute"), ["id"],
+                          SensorActivity(SENSOR_IDLE_HOURS, ACTIVITY_DAYS, LATEST_TEMPERATURES),
+                          ACTIVITY_SCHEMA, "update", "EventTime")
+    table = FoldedTable(spark, scratch_path(spark, "activity"), ACTIVITY_SCHEMA, newest_by_key(["id"], "last_rec_id"))
+    run_replays(activity.writeStream.outputMode("update").foreachBatch(table.append), scratch_path(spark, "activity-ckpt"), replay)
+    by_day = F.array_sort(F.transform(F.map_entries("readings_by_day"), lambda e: F.concat_ws("=", e["key"], e["value"])))
+    return table.read().select("id", "last_rec_id", "readings", "max_temperature", "last_temperatures", by_day.alias("readings_by_day"))
+
+
+SENSOR_RECENT_ACTIVITY_SQL = f"""
+WITH p AS (
+  SELECT rec_id, arrival_ts, trim(f[1], ' ') AS id, TRY_CAST(trim(f[3], ' ') AS DOUBLE) AS temperature
+  FROM (SELECT *, string_split(line, ',') AS f FROM sensor_lines)
+  WHERE len(f) = 3 AND trim(f[1], ' ') <> '' AND regexp_full_match(trim(f[2], ' '), '[+-]?[0-9]+')
+    AND regexp_full_match(trim(f[3], ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')),
+g AS (SELECT *, coalesce(arrival_ts - lag(arrival_ts) OVER w > INTERVAL {SENSOR_IDLE_HOURS} HOUR, false) AS pause
+      FROM p WINDOW w AS (PARTITION BY id ORDER BY rec_id)),
+r AS (SELECT *, sum(pause::INT) OVER (PARTITION BY id ORDER BY rec_id) AS run,
+             sum(pause::INT) OVER (PARTITION BY id) AS runs, max(arrival_ts) OVER (PARTITION BY id) AS latest FROM g),
+d AS (SELECT id, list(day || '=' || n ORDER BY day) AS readings_by_day
+      FROM (SELECT id, strftime(arrival_ts, '%Y-%m-%d') AS day, count(*) AS n FROM r
+            WHERE run = runs AND arrival_ts::DATE > latest::DATE - {ACTIVITY_DAYS} GROUP BY ALL) GROUP BY id)
+SELECT id, max(rec_id) AS last_rec_id, count(*) AS readings, max(temperature) AS max_temperature,
+       list(temperature ORDER BY rec_id)[-{LATEST_TEMPERATURES}:] AS last_temperatures, any_value(readings_by_day) AS readings_by_day
+FROM r JOIN d USING (id) WHERE run = runs GROUP BY id
+"""
+
+SESSION_GAP_MINUTES = 30
+SESSION_COUNTS = ["actions", "orders", "lines", "amount"]
+SESSION_SCHEMA = ("user_id long, session_start timestamp, session_end timestamp, "
+                  + ", ".join(f"{c} long" for c in SESSION_COUNTS))
+
+
+def merged_sessions(spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Spans of activity (``SESSION_SCHEMA``) united where no more than the gap lies between them.
+
+    A single activity is a span of no length. Spans of a user are taken in order of
+    their start, in ranges of it, so a busy user is spread over many tasks.
+    """
+    reached = ordered_scan(spans, keys=["user_id"], order=["session_start"], aggs=[
+        Running("_reached", "max", F.col("session_end"), inclusive=False)])
+    pause = F.col("_reached").isNull() | (F.col("session_start") > F.col("_reached") + F.make_dt_interval(mins=F.lit(gap_minutes)))
+    # of spans with equal starts at most one follows a pause; it has to come first
+    marked = reached.withColumn("_begins", F.when(pause, F.col("session_start"))).withColumn("_goes_on", F.col("_begins").isNull())
+    begun = ordered_scan(marked, keys=["user_id"], order=["session_start", "_goes_on"],
+                         aggs=[Running("_session", "max", F.col("_begins"))])
+    return begun.groupBy("user_id", F.col("_session").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), *[F.sum(c).alias(c) for c in SESSION_COUNTS])
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of every user over actions, orders and texts: when a visit began and ended and what was done in it.
+
+    Three streams feed a table of sessions. Each micro-batch adds its activities as
+    sessions of their own; folding the table extends and unites stored sessions, so
+    late activity corrects them and a repeated batch changes nothing. Re-delivered
+    orders are dropped by their id.
+    """
+    none = F.lit(0).cast("long")
+    topics = {"user_actions": ("action_ts", ["action_id"]), "shop_orders": ("order_ts", ["order_id", "amount"]),
+              "text_lines": ("event_ts", ["line_id"])}
+    replays = {name: Replay(read_table(spark, data_dir, name).select("user_id", F.col(time).alias("session_start"), *more),
+                            more[0], f"sessions-{name}") for name, (time, more) in topics.items()}
+    counted = {name: [F.lit(1).cast("long") if c == kind else none for c in SESSION_COUNTS[:3]]
+               for name, kind in zip(topics, SESSION_COUNTS)}
+    streams = {name: replay.stream() for name, replay in replays.items()}
+    streams["shop_orders"] = streams["shop_orders"].dropDuplicates(["order_id"])
+    activities = [streams[name].where("user_id is not null").select(
+        "user_id", "session_start", F.col("session_start").alias("session_end"),
+        *[value.alias(c) for value, c in zip(
+            [*counted[name], F.coalesce("amount", none) if name == "shop_orders" else none], SESSION_COUNTS)]) for name in topics]
+    table = FoldedTable(spark, scratch_path(spark, "sessions"), SESSION_SCHEMA, merged_sessions)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.append(merged_sessions(batch), batch_id)
+
+    run_replays(activities[0].union(activities[1]).union(activities[2]).writeStream.foreachBatch(add),
+                scratch_path(spark, "sessions-ckpt"), *replays.values())
+    return table.read()
+
+
+USER_SESSIONS_SQL = f"""
+WITH a AS (
+  SELECT user_id, action_ts AS ts, 1 AS actions, 0 AS orders, 0 AS lines, 0 AS amount FROM user_actions WHERE user_id IS NOT NULL
+  UNION ALL
+  SELECT user_id, order_ts, 0, 1, 0, coalesce(amount, 0) FROM (SELECT DISTINCT order_id, user_id, order_ts, amount FROM shop_orders)
+  WHERE user_id IS NOT NULL
+  UNION ALL SELECT user_id, event_ts, 0, 0, 1, 0 FROM text_lines WHERE user_id IS NOT NULL),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL {SESSION_GAP_MINUTES} MINUTE, true) AS begins FROM a),
+s AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, sum(actions) AS actions, sum(orders) AS orders,
+       sum(lines) AS lines, sum(amount) AS amount
+FROM s GROUP BY user_id, session
+"""
