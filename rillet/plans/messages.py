@@ -18,6 +18,8 @@ from rillet.sinks.fanout import write_many
 from rillet.sources.files import read_json_files
 from rillet.sources.tables import read_table
 from rillet.sources.topic import EARLIEST, TopicSpec, read_topic_folder, to_json_messages
+from rillet.sources.topic_table import read_topic_table
+from rillet.streaming.replay import run_until_drained
 
 WINDOW = "10 seconds"
 EVENT_WATERMARK_SECONDS = 5
@@ -276,3 +278,40 @@ SELECT d_id, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, any_value(rtr
 FROM decoded LEFT JOIN departments ON d_id = dept_id
 WHERE d_id IS NOT NULL AND event_ms IS NOT NULL GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- archive
+
+ARCHIVE_PARTITIONS = ["topic_partition", "day"]
+
+
+def message_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message topic archived by arrival day, and what the archive then holds.
+
+    The topic is read by offsets. The job is stopped halfway and goes on at the
+    stored offset; Spark's file sink lists each finished micro-batch in the archive's
+    log, so that readers see no rows of failed or repeated writes.
+    """
+    topic = f"{data_dir.rstrip('/')}/dept_messages.parquet"
+    records = _messages(spark, data_dir)
+    schema = records.select("msg_id", "topic_partition", "kafka_ts", "payload").schema
+    archive, checkpoint = scratch_path(spark, "message-archive"), scratch_path(spark, "archive-ckpt")
+    halfway = records.agg(F.avg("msg_id").cast("long")).first()[0]
+    for until in ({} if halfway is None else {"endingOffset": halfway}), {}:
+        stream = read_topic_table(spark, topic, "msg_id", schema, **CLIENT_PROPERTIES, **until)
+        run_until_drained(stream.withColumn("day", F.to_date("kafka_ts")).writeStream.format("parquet")
+                          .partitionBy(*ARCHIVE_PARTITIONS).option("checkpointLocation", checkpoint)
+                          .trigger(availableNow=True).start(archive))
+    stored = spark.read.schema(stream.schema.add("day", "date")).parquet(archive)
+    return stored.groupBy(*ARCHIVE_PARTITIONS).agg(
+        F.count("*").alias("records"), F.min("msg_id").alias("first_msg_id"), F.max("msg_id").alias("last_msg_id"),
+        F.count_if(F.col("payload").isNull()).alias("null_payloads"),
+        F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("payload_bytes"))
+
+
+MESSAGE_TOPIC_ARCHIVE_SQL = """
+SELECT topic_partition, timezone('UTC', kafka_ts)::DATE AS day, count(*) AS records, min(msg_id) AS first_msg_id,
+       max(msg_id) AS last_msg_id, count(*) FILTER (WHERE payload IS NULL) AS null_payloads,
+       coalesce(sum(strlen(payload)), 0) AS payload_bytes
+FROM dept_messages GROUP BY ALL
+"""
