@@ -29,7 +29,8 @@ def parse_sensor_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     per-column conditions: repeating the validity test in every column makes
     the generated code too large to be compiled well.
     """
-    parts = df.withColumn("_f", F.split(F.col(line_col), ",", -1))
+    # made by a generator of one row, or Spark would split the line again for each field and filter
+    parts = df.select("*", F.explode_outer(F.array(F.split(F.col(line_col), ",", -1))).alias("_f"))
     fields = parts.withColumns({
         "_n": F.size("_f"),
         "_id": F.trim(F.get(F.col("_f"), 0)),
@@ -52,9 +53,3 @@ def sensor_readings(lines: DataFrame) -> DataFrame:
     return (parse_sensor_lines(lines)
             .where("is_valid")
             .select("rec_id", "topic_partition", "arrival_ts", *READING_COLUMNS))
-
-
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not readings, with their offset and raw text (quarantine)."""
-    return parse_sensor_lines(lines).where(~F.col("is_valid")).select(
-        "rec_id", "topic_partition", "arrival_ts", "line")

@@ -17,7 +17,7 @@ from rillet.session import scratch_path
 from rillet.sinks.fanout import write_many
 from rillet.sources.files import read_json_files
 from rillet.sources.tables import read_table
-from rillet.sources.topic import EARLIEST, TopicSpec, read_topic_folder, to_json_messages
+from rillet.sources.topic import EARLIEST, TopicSpec, read_json_topic, read_topic_folder, to_json_messages
 from rillet.sources.topic_table import read_topic_table
 from rillet.streaming.replay import run_until_drained
 
@@ -49,10 +49,6 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(_messages(spark, data_dir))
 
 
-def _flat(df: DataFrame) -> DataFrame:
-    return df.select("msg_id", "id", "d_id", "d_name", "event_ms", "name")
-
-
 # ---------------------------------------------------------------- sources
 
 def topic_json_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +106,9 @@ def json_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct("d_name", F.col("event_ms").alias("d_id")).alias("department"),
         F.struct("message").alias("messageObject"), "name", "personalMessage")
     to_json_messages(nested, key_col="msg_id").write.parquet(out)
-    return _flat(decoded)
+    relayed = read_json_topic(spark, out, "msg_id long, id int, d_id int, department struct<d_name: string, d_id: long>, name string")
+    return relayed.select("msg_id", "id", "d_id", F.col("department.d_name").alias("d_name"),
+                          F.col("department.d_id").alias("event_ms"), "name")
 
 
 JSON_TOPIC_RELAY_SQL = FILE_JSON_SCAN_SQL
@@ -150,8 +148,8 @@ def nested_tumble_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     go to an output topic folder as JSON."""
     result = window_sums(decoded_messages(spark, data_dir), "kafka_ts")
     out = scratch_path(spark, "window-topic")
-    write_many(result, [lambda df: to_json_messages(df).write.parquet(out)])
-    return result
+    to_json_messages(result).write.parquet(out)
+    return read_json_topic(spark, out, "d_id int, start_time timestamp, end_time timestamp, sum_d_id long")
 
 
 NESTED_TUMBLE_SUM_SQL = "WITH " + DECODED_SQL + """

@@ -10,7 +10,9 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rillet.functions.json_fields import PARSED, parsed_records, typed_field
 from rillet.functions.json_inventory import json_fields
 from rillet.functions.sensor import sensor_readings
 from rillet.operators.flatten import flatten
@@ -87,11 +89,9 @@ MESSAGE_SCHEMA = ("id int, d_id int, department struct<d_name: string, d_id: lon
 
 def message_flat_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested messages as flat columns named by path, such as ``department.d_name`` and ``messageObject.message[1]``."""
-    from rillet.functions.json_fields import parse_record, typed_field
-    from pyspark.sql.types import StructType
-    records = read_table(spark, data_dir, "dept_messages").select("msg_id", parse_record(F.col("payload")).alias("_record"))
-    fields = [typed_field(F.col("_record"), f"$.{f.name}", f.dataType).alias(f.name) for f in StructType.fromDDL(MESSAGE_SCHEMA)]
-    return flatten(records.where("_record is not null").select("msg_id", *fields),
+    records = parsed_records(read_table(spark, data_dir, "dept_messages").select("msg_id", "payload"), "payload")
+    fields = [typed_field(F.col(PARSED), f"$.{f.name}", f.dataType).alias(f.name) for f in StructType.fromDDL(MESSAGE_SCHEMA)]
+    return flatten(records.where(F.col(PARSED).isNotNull()).select("msg_id", *fields),
                    {"messageObject.message": 3, "personalMessage": 1})
 
 
@@ -121,3 +121,17 @@ def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.groupBy("path", "json_type").agg(
         F.sum("messages").alias("messages"), F.sum("occurrences").alias("occurrences"),
         F.min("first_msg_id").alias("first_msg_id"), F.max("last_msg_id").alias("last_msg_id"))
+
+
+MESSAGE_FLAT_FIELDS_SQL = """
+WITH m AS (SELECT *, payload->'$.messageObject.message' AS list, payload->'$.personalMessage' AS own FROM dept_messages
+           WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')
+SELECT msg_id, TRY_CAST(payload->>'$.id' AS INTEGER) AS id, TRY_CAST(payload->>'$.d_id' AS INTEGER) AS d_id,
+       CASE WHEN json_type(payload, '$.department.d_name') = 'VARCHAR' THEN payload->>'$.department.d_name' END AS "department.d_name",
+       TRY_CAST(payload->>'$.department.d_id' AS BIGINT) AS "department.d_id",
+       TRY_CAST(list->>0 AS BIGINT) AS "messageObject.message[1]", TRY_CAST(list->>1 AS BIGINT) AS "messageObject.message[2]",
+       TRY_CAST(list->>2 AS BIGINT) AS "messageObject.message[3]",
+       CASE WHEN json_type(payload, '$.name') = 'VARCHAR' THEN payload->>'$.name' END AS name,
+       TRY_CAST(own->>0 AS BIGINT) AS "personalMessage[1]"
+FROM m
+"""

@@ -7,10 +7,12 @@ stated in SQL, a DuckDB query of the same result beside it (``*_SQL``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.sensor import invalid_lines, parse_sensor_lines, sensor_readings
+from rillet.functions.sensor import parse_sensor_lines, sensor_readings
 from rillet.functions.timefns import window_start_seconds
 from rillet.operators.group_apply import apply_per_group
 from rillet.operators.lateness import LATE, REFIRE, lateness_class, with_watermark
@@ -18,6 +20,8 @@ from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds,
 from rillet.session import scratch_path, ship_package
 from rillet.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 WINDOW_SECONDS = 15
 WATERMARK_DELAY_SECONDS = 2
 ALLOWED_LATENESS_SECONDS = 60
@@ -56,17 +60,38 @@ def _window_cols(df: DataFrame, sec_col: str = "ts_seconds", size: int = WINDOW_
 
 # ---------------------------------------------------------------- parsing
 
+PARSED_LINE_SCHEMA = ("rec_id long, topic_partition int, arrival_ts timestamp, line string, id string, ts_seconds long, "
+                      "temperature double")
+
+
+def split_sensor_lines(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, int]]:
+    """Parse the topic once into a folder with the readings (``is_valid=true``) and, apart from them,
+    the invalid lines (``is_valid=false``). Returns the folder and the number of lines of each kind."""
+    counts = Observation("sensor-lines")
+    parsed = parse_sensor_lines(read_table(spark, data_dir, "sensor_lines")).observe(
+        counts, F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid"))
+    path = scratch_path(spark, "parsed-lines")
+    parsed.withColumn("line", F.when(~F.col("is_valid"), F.col("line"))).write.partitionBy("is_valid").parquet(path)
+    log.info("sensor lines: %s", counts.get)
+    return path, counts.get
+
+
+def _parsed_lines(spark: SparkSession, path: str, valid: bool) -> DataFrame:
+    return spark.read.schema(PARSED_LINE_SCHEMA + ", is_valid boolean").parquet(path).where(F.col("is_valid") == valid)
+
+
 def sensor_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings from raw lines, copies included; invalid lines are left out
-    (see :func:`sensor_line_quarantine` for them)."""
-    return _readings(spark, data_dir).select(
+    """Typed readings from raw lines, copies included; invalid lines are counted and quarantined beside them."""
+    path, _ = split_sensor_lines(spark, data_dir)
+    return _parsed_lines(spark, path, True).select(
         "rec_id", "id", "ts_seconds",
         F.timestamp_seconds("ts_seconds").alias("event_time"), "temperature")
 
 
 def sensor_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid lines with their offset and raw text."""
-    return invalid_lines(read_table(spark, data_dir, "sensor_lines"))
+    """Invalid lines with their offset and raw text, as parsing sets them aside."""
+    path, _ = split_sensor_lines(spark, data_dir)
+    return _parsed_lines(spark, path, False).select("rec_id", "topic_partition", "arrival_ts", "line")
 
 
 SENSOR_LINE_QUARANTINE_SQL = "WITH " + SENSOR_READINGS_SQL + """
@@ -486,9 +511,22 @@ FROM readings GROUP BY ALL
 """
 
 
+def plain_decimal(value: Column) -> Column:
+    """A double as the shortest decimal that reads back as it, without an exponent; whole numbers end in ``.0``."""
+    text = value.cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$", i)
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    power = part(4).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(part(1), whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~text.contains("E"), text).when(power > 0, large).otherwise(small)
+
+
 def late_text_lines(late: DataFrame, label: str = "late") -> DataFrame:
     """``'<label>> id,ts_seconds,temperature'`` per late reading, with rec_id."""
     return late.select("rec_id", F.concat(
         F.lit(f"{label}> "),
         F.concat_ws(",", "id", F.col("ts_seconds").cast("string"),
-                    F.col("temperature").cast("string"))).alias("line"))
+                    plain_decimal(F.col("temperature")))).alias("line"))

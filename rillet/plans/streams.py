@@ -19,7 +19,7 @@ from rillet.operators.asof import asof_join
 from rillet.operators.join_changelog import left_join_changelog
 from rillet.operators.lateness import LATE, REFIRE, lateness_class
 from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, ordered_scan
-from rillet.plans.members import MEMBER_COLUMNS
+from rillet.plans.members import MEMBER_COLUMNS, member_dimension_current
 from rillet.plans.sensors import (ALLOWED_LATENESS_SECONDS, JUMP_THRESHOLD, SENSOR_WINDOW_REFIRE_SQL,
                                   WATERMARK_DELAY_SECONDS, WINDOW_SECONDS, sensor_window_refire)
 from rillet.plans.text import tokens
@@ -29,6 +29,7 @@ from rillet.sinks.jdbc import append_jdbc, execute_sql, upsert_jdbc
 from rillet.sources.tables import read_table
 from rillet.sources.topic import read_json_topic, to_json_messages
 from rillet.streaming.alerts import jump_alert_stream
+from rillet.streaming.lookup import RefreshingDimension, lookup_enricher
 from rillet.streaming.replay import Replay, run_replays
 from rillet.streaming.watermark import CarriedMaximum, tag_watermark
 
@@ -80,9 +81,11 @@ def sensor_running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame
     def number(batch: DataFrame, batch_id: int) -> None:
         before = counted.before(batch_id) or 0
         path = f"{out}/batch_id={batch_id}"
-        ordered_scan(batch.select("rec_id"), order=["rec_id"], aggs=[Running("running_count", "count")]) \
+        offsets = batch.select("rec_id").persist()  # the scan reads them three times
+        ordered_scan(offsets, order=["rec_id"], aggs=[Running("running_count", "count")]) \
             .select("rec_id", (F.col("running_count") + before).alias("running_count")) \
             .write.mode("overwrite").parquet(path)
+        offsets.unpersist()
         counted.record(batch_id, before + spark.read.parquet(path).count())
 
     run_replays(sensor_readings(replay.stream()).writeStream.foreachBatch(number),
@@ -216,6 +219,26 @@ def action_enrich_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_topic(spark, topic, ENRICHED_ACTION_SCHEMA)
 
 
+def action_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions as they come, with their member's current age, for members with id and age above 1.
+
+    The stream looks members up in a dimension that it loads anew after 10 minutes
+    at the latest.
+    """
+    actions = read_table(spark, data_dir, "user_actions").select("action_id", "gender", "stringtime", "user_id")
+    replay = Replay(actions, "action_id", "lookup-replay")
+    members = RefreshingDimension(lambda: member_dimension_current(spark, data_dir).select("user_id", "age"), REREAD_SECONDS)
+    out = scratch_path(spark, "looked-up")
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        rows.select("action_id", "gender", "stringtime", "user_id", "age").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    enrich = lookup_enricher(members, "user_id", "inner", (F.col("user_id") > 1) & (F.col("age") > 1), store)
+    run_replays(replay.stream().writeStream.foreachBatch(enrich), scratch_path(spark, "lookup-ckpt"), replay)
+    members.release()
+    return spark.read.schema("action_id long, gender string, stringtime string, user_id long, age int").parquet(out).drop("batch_id")
+
+
 ACTION_ENRICH_TOPIC_STREAM_SQL = """
 WITH a AS (SELECT *, to_timestamp(floor(epoch_us(action_ts) / 600000000) * 600) AS read_ts FROM user_actions),
 m AS (SELECT action_id, arg_max_null(v.age, (v.valid_from, v.version_id)) AS age,

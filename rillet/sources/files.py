@@ -4,49 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, DataType, DecimalType, DoubleType,
-                               FloatType, IntegerType, LongType, ShortType, StringType,
-                               StructField, StructType, ByteType)
-
-_NUMERIC = (IntegerType, LongType, ShortType, ByteType, DoubleType, FloatType, DecimalType,
-            BooleanType)
-
-
-def _relaxed(dtype: DataType) -> DataType:
-    if isinstance(dtype, StructType):
-        return StructType([StructField(f.name, _relaxed(f.dataType), True) for f in dtype.fields])
-    if isinstance(dtype, ArrayType):
-        return ArrayType(_relaxed(dtype.elementType), True)
-    if isinstance(dtype, _NUMERIC):
-        return StringType()
-    return dtype
-
-
-def _conform(col, declared: DataType, relaxed: DataType):
-    if isinstance(declared, StructType):
-        return F.struct(*[_conform(col[f.name], f.dataType, r.dataType).alias(f.name)
-                          for f, r in zip(declared.fields, relaxed.fields)])
-    if isinstance(declared, ArrayType):
-        return F.transform(col, lambda x: _conform(x, declared.elementType, relaxed.elementType))
-    if isinstance(declared, _NUMERIC):
-        return col.try_cast(declared)
-    return col
+from pyspark.sql.types import StringType, StructType
 
+from rillet.functions.json_fields import PARSED, parsed_records, typed_field
 
 def read_json_files(spark: SparkSession, path: str, schema: StructType,
                     tolerant: bool = True) -> DataFrame:
     """Read JSON lines with a declared schema.
 
-    Tolerant mode reads numeric leaves as text and converts them afterwards,
-    so a number written as digit text is accepted and a value of the wrong
-    type becomes NULL without touching the record's other fields.
+    Tolerant mode skips lines that are not one JSON object, and reads each field by
+    itself: a value of another type is NULL without touching the others, but a
+    whole number may be written as digit text.
     """
     if not tolerant:
         return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    relaxed = _relaxed(schema)
-    raw = spark.read.schema(relaxed).json(path)
-    return raw.select(*[_conform(F.col(f.name), f.dataType, r.dataType).alias(f.name)
-                        for f, r in zip(schema.fields, relaxed.fields)])
+    records = parsed_records(spark.read.text(path), "value").where(f"{PARSED} is not null")
+    return records.select(*[typed_field(F.col(PARSED), f"$.{f.name}", f.dataType).alias(f.name) for f in schema.fields])
 
 
 # CSV options that keep values exactly: blanks around values kept (Spark

@@ -40,6 +40,12 @@ class RefreshingDimension:
             self.loads += 1
         return self._df
 
+    def release(self) -> None:
+        """Free the dimension when the stream has ended; a later :meth:`get` loads it again."""
+        if self._df is not None:
+            self._df.unpersist()
+            self._df = None
+
 
 def lookup_enricher(dimension: RefreshingDimension, on: str | list[str], how: str,
                     where: Column | None, write: Callable[[DataFrame, int], None]):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.ext_types import spark_type_of
 from rillet.functions.messages import undecodable_messages, with_decoded
-from rillet.functions.sensor import invalid_lines, sensor_readings
+from rillet.functions.sensor import parse_sensor_lines, sensor_readings
 from rillet.functions.user_functions import register_weighted_avg
 from rillet.plans.members import enforce_not_null
 from rillet.plans.members import action_demographics_daily
@@ -44,7 +44,7 @@ def test_sensor_lines_need_plain_decimals_and_real_times(spark):
                                   "rec_id long, topic_partition int, arrival_ts timestamp, line string")
     readings = sensor_readings(lines).withColumn("time", F.timestamp_seconds("ts_seconds")).collect()
     assert [r.rec_id for r in readings] == [0, 1, 2, 3]
-    assert sorted(r.line for r in invalid_lines(lines).collect()) == sorted(bad)
+    assert sorted(r.line for r in parse_sensor_lines(lines).where("not is_valid").collect()) == sorted(bad)
 
 
 def test_weighted_average_keeps_fractions(spark):
