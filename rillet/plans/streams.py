@@ -25,6 +25,7 @@ from rillet.plans.sensors import (ALLOWED_LATENESS_SECONDS, JUMP_THRESHOLD, SENS
 from rillet.plans.text import tokens
 from rillet.session import scratch_path, ship_package
 from rillet.sinks.fanout import write_many
+from rillet.sinks.folded import FoldedTable, newest_by_key, totals_by_key
 from rillet.sinks.jdbc import append_jdbc, execute_sql, upsert_jdbc
 from rillet.sources.tables import read_table
 from rillet.sources.topic import read_json_topic, to_json_messages
@@ -111,20 +112,27 @@ def late_data_stream(spark: SparkSession, data_dir: str) -> dict[str, str]:
     kept_out = scratch_path(spark, "kept-readings")
     out = {name: scratch_path(spark, f"sensor-{name}") for name in ("late", "windows", "fired")}
     window = ["id", "_ws", "_we"]
+    closed_before = [None]  # windows that end here or earlier take no more readings
+
+    def open_minima(shares: DataFrame) -> DataFrame:
+        still_open = shares if closed_before[0] is None else shares.where(F.col("_we") > closed_before[0])
+        return still_open.groupBy(*window).agg(F.sum("readings").alias("readings"), F.min("best").alias("best"))
+
+    open_windows = FoldedTable(spark, scratch_path(spark, "open-windows"), WINDOW_SCHEMA, open_minima)
 
     def window_minima(batch_id: int, prior: int | None) -> None:
         kept = spark.read.parquet(f"{kept_out}/batch_id={batch_id}").withColumn("best", F.struct("temperature", "rec_id"))
-        kept.groupBy(*window).agg(F.count("*").alias("readings"), F.min("best").alias("best")) \
-            .write.mode("overwrite").parquet(f"{out['windows']}/batch_id={batch_id}")
+        shares = kept.groupBy(*window).agg(F.count("*").alias("readings"), F.min("best").alias("best"))
+        shares.write.mode("overwrite").parquet(f"{out['windows']}/batch_id={batch_id}")
+        if prior is not None:
+            closed_before[0] = prior - WATERMARK_DELAY_SECONDS - ALLOWED_LATENESS_SECONDS
+        open_windows.append(spark.read.schema(WINDOW_SCHEMA).parquet(f"{out['windows']}/batch_id={batch_id}"), batch_id)
         running = ordered_scan(kept, keys=["id", "_ws"], order=["rec_id"],
                                aggs=[Running("lowest", "min", F.col("best")), Running("so_far", "count")])
         fired = running.where(F.col("lateness") == REFIRE).select(
             *window, F.col("rec_id").alias("trigger_rec_id"), F.col("so_far").alias("readings"), F.col("lowest").alias("best"))
         if prior is not None:
-            still_open = F.col("_we") > prior - WATERMARK_DELAY_SECONDS - ALLOWED_LATENESS_SECONDS
-            before = (spark.read.schema(WINDOW_SCHEMA + ", batch_id int").parquet(out["windows"])
-                      .where((F.col("batch_id") < batch_id) & still_open)
-                      .groupBy(*window).agg(F.sum("readings").alias("more"), F.min("best").alias("earlier")))
+            before = open_windows.read(batch_id).select(*window, F.col("readings").alias("more"), F.col("best").alias("earlier"))
             fired = fired.join(before, window, "left").select(
                 *window, "trigger_rec_id", (F.col("readings") + F.coalesce("more", F.lit(0))).alias("readings"),
                 F.least("best", "earlier").alias("best"))
@@ -310,39 +318,35 @@ def member_age_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each micro-batch compares its newest change per member with the age stored
     for that member. A new age gives a changelog: the old age loses the member
-    (-1), the new one gains it (+1). Both the changelog and the members'
-    current ages are kept by batch, so a repeated batch replaces its own rows.
+    (-1), the new one gains it (+1). The changelog's sums and the members' current
+    ages are tables that are folded now and then, so no batch reads all history,
+    and a repeated batch replaces its own rows.
     Late and repeated changes don't count, as only a higher change_id does.
     """
     changes = read_table(spark, data_dir, "member_updates").select("change_id", "id", "age")
     replay = Replay(changes, "change_id", "age-replay")
-    members, log = scratch_path(spark, "member-ages"), scratch_path(spark, "age-changelog")
-    members_schema, log_schema = "id long, age long, change_id long, batch_id long", "age long, n int, batch_id long"
+    members = FoldedTable(spark, scratch_path(spark, "member-ages"), "id long, age long, change_id long",
+                          newest_by_key(["id"], "change_id"))
+    log = FoldedTable(spark, scratch_path(spark, "age-changelog"), "age long, n long", totals_by_key(["age"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         newest = _newest(batch, ["id"], "change_id", "age").persist()
-        known = newest.select("id").limit(0) if batch_id == 0 else None
-        if known is None:
-            stored = spark.read.schema(members_schema).parquet(members).where(F.col("batch_id") < batch_id)
-            known = _newest(stored.join(newest.select("id"), "id", "left_semi"), ["id"], "change_id", "age")
-            known = known.select("id", F.col("age").alias("old_age"), F.col("change_id").alias("old_change"))
-        else:
-            known = known.select("id", F.lit(None).cast("long").alias("old_age"), F.lit(None).cast("long").alias("old_change"))
         try:
+            known = members.read(batch_id).join(newest.select("id"), "id", "left_semi").select(
+                "id", F.col("age").alias("old_age"), F.col("change_id").alias("old_change"))
             moved = newest.join(known, "id", "left").where(
-                F.col("old_change").isNull() | (F.col("change_id") > F.col("old_change")))
-            moved.select("id", F.col("age").cast("long"), F.col("change_id").cast("long")) \
-                .write.mode("overwrite").parquet(f"{members}/batch_id={batch_id}")
+                F.col("old_change").isNull() | (F.col("change_id") > F.col("old_change"))).persist()
+            members.append(moved.select("id", F.col("age").cast("long"), F.col("change_id").cast("long")), batch_id)
             changed = moved.where(F.col("old_change").isNull() | ~F.col("age").eqNullSafe(F.col("old_age")))
-            lost = changed.where("old_change is not null").select(F.col("old_age").alias("age"), F.lit(-1).alias("n"))
-            gained = changed.select(F.col("age").cast("long").alias("age"), F.lit(1).alias("n"))
-            lost.unionByName(gained).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+            lost = changed.where("old_change is not null").select(F.col("old_age").alias("age"), F.lit(-1).cast("long").alias("n"))
+            gained = changed.select(F.col("age").cast("long").alias("age"), F.lit(1).cast("long").alias("n"))
+            log.append(lost.unionByName(gained), batch_id)
+            moved.unpersist()
         finally:
             newest.unpersist()
 
     run_replays(replay.stream().writeStream.foreachBatch(apply), scratch_path(spark, "age-ckpt"), replay)
-    return (spark.read.schema(log_schema).parquet(log).groupBy("age").agg(F.sum("n").alias("members"))
-            .where("members > 0"))
+    return log.read().select("age", F.col("n").alias("members")).where("members > 0")
 
 
 MEMBER_AGE_COUNTS_SQL = """
@@ -409,9 +413,9 @@ def net_amount_by_day_upsert(spark: SparkSession, data_dir: str, url: str | None
     Spark's stream-stream inner join (state kept per order id) emits every
     order-coupon pair once, when its second side arrives. Each micro-batch
     turns its new pairs into per-day deltas (sum and count of non-NULL
-    contributions; new orders add their day with a zero delta), stores them
-    under its batch id (a replayed batch overwrites its own deltas), re-totals
-    the touched days from the small delta table and upserts them by day.
+    contributions; new orders add their day with a zero delta), adds them to a
+    folded table (a replayed batch overwrites its own deltas), and upserts the
+    totals of the touched days.
     """
     from rillet.plans.connectors import standin_database
     url = url or standin_database(spark, "net-upsert")
@@ -427,20 +431,18 @@ def net_amount_by_day_upsert(spark: SparkSession, data_dir: str, url: str | None
     pairs = o_stream.join(c_stream, "order_id", "inner").select(
         "day_time", contrib.alias("delta"), F.when(contrib.isNotNull(), 1).otherwise(0).alias("n"))
     days = o_stream.select("day_time", F.lit(None).cast("bigint").alias("delta"), F.lit(0).alias("n"))
-    deltas = scratch_path(spark, "net-deltas")
+    deltas = FoldedTable(spark, scratch_path(spark, "net-deltas"), "day_time string, delta long, n long",
+                         totals_by_key(["day_time"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("day_time").agg(F.sum("delta").alias("delta"), F.sum("n").alias("n"))
-        part.write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{deltas}/batch_id={batch_id}").select("day_time")
-        all_deltas = spark.read.parquet(deltas).where(F.col("batch_id") <= batch_id)
-        totals = all_deltas.join(touched, all_deltas["day_time"].eqNullSafe(touched["day_time"]),
-                                 "left_semi") \
-            .groupBy("day_time").agg(F.sum("delta").alias("_s"), F.sum("n").alias("_n")) \
-            .select("day_time", F.when(F.col("_n") > 0, F.col("_s")).alias("total_gmv"),
-                    F.lit(batch_id).cast("bigint").alias("batch_id"))
+        part = batch.groupBy("day_time").agg(F.sum("delta").alias("delta"), F.sum("n").alias("n")).persist()
+        deltas.append(part, batch_id)
+        days = deltas.read(batch_id + 1).withColumnRenamed("day_time", "day")
+        totals = part.select("day_time").join(days, F.col("day_time").eqNullSafe(F.col("day"))).select(
+            "day_time", F.when(F.col("n") > 0, F.col("delta")).alias("total_gmv"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         upsert_jdbc(spark, totals, url, "APP.NET_BY_DAY", "APP.NET_BY_DAY_STAGE",
                     keys=["day_time"], seq="batch_id", string_type=DERBY_TEXT)
+        part.unpersist()
 
     run_replays(pairs.unionByName(days).writeStream.foreachBatch(apply),
                 scratch_path(spark, "net-upsert-ckpt"), *replays)
@@ -512,10 +514,16 @@ def message_department_join_stream(spark: SparkSession, data_dir: str) -> DataFr
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
         arrived = spark.read.schema(seen_schema).parquet(seen).where(F.col("batch_id") <= batch_id)
-        left = arrived.where("kind = 'message'").select("msg_id", "d_id", "arrival", "batch_id")
         right = arrived.where("kind = 'record'").select(
             F.col("dept_id").cast("int").alias("dept"), "record_id", "deptname", "emp_id",
-            F.col("arrival").alias("came"), F.col("batch_id").alias("came_in"))
+            F.col("arrival").alias("came"), F.col("batch_id").alias("came_in")).persist()
+        # earlier messages matter only to departments that have a new record
+        touched = [row.dept for row in right.where(F.col("came_in") == batch_id).select("dept").distinct().limit(MOST_LISTED + 1).collect()]
+        messages = arrived.where("kind = 'message'").select("msg_id", "d_id", "arrival", "batch_id")
+        earlier = messages.where(F.col("batch_id") < batch_id)
+        if len(touched) <= MOST_LISTED:
+            earlier = earlier.where(F.col("d_id").isin(touched)) if touched else earlier.limit(0)
+        left = messages.where(F.col("batch_id") == batch_id).union(earlier)
         first = right.groupBy("dept").agg(F.min("came").alias("first"), F.min("came_in").alias("first_in"))
         matched = left.join(first, F.col("d_id") == F.col("dept"), "left")
         early = F.col("first").isNull() | (F.col("first") > F.col("arrival"))
@@ -530,6 +538,7 @@ def message_department_join_stream(spark: SparkSession, data_dir: str) -> DataFr
         changes = padded.unionByName(taken_back).unionByName(pairs)
         changes.withColumn("change_ts", F.timestamp_micros("change")).drop("change") \
             .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        right.unpersist()
         written = spark.read.parquet(f"{out}/batch_id={batch_id}")
         to_json_messages(written).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
 
@@ -538,6 +547,8 @@ def message_department_join_stream(spark: SparkSession, data_dir: str) -> DataFr
                              "change_ts timestamp").parquet(out).drop("batch_id")
 
 
+# So many departments are looked for by name in stored messages, more by joining them all.
+MOST_LISTED = 1000
 DEPARTMENT_RECORD_COLUMNS = {"record_id": "long", "dept_id": "long", "deptname": "string", "emp_id": "long"}
 
 MESSAGE_DEPARTMENT_JOIN_SQL = """
@@ -572,16 +583,22 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     batch closed; the rest are emitted when the input ends."""
     lines = read_table(spark, data_dir, "text_lines").select("line_id", "event_ts", "str")
     replay = Replay(lines, "line_id", "text-replay")
-    partials, out = scratch_path(spark, "wc-partials"), scratch_path(spark, "wc-out")
+    out = scratch_path(spark, "wc-out")
+    emitted_to = [None]  # windows that end here or earlier have been emitted
+
+    def open_counts(counts: DataFrame) -> DataFrame:
+        still_open = counts if emitted_to[0] is None else counts.where(F.col("we") > emitted_to[0])
+        return still_open.groupBy("ws", "we", "word").agg(F.sum("n").alias("n"))
+
+    partials = FoldedTable(spark, scratch_path(spark, "wc-partials"), "ws long, we long, word string, n long", open_counts)
     carried = CarriedMaximum(spark, scratch_path(spark, "wc-marks"))
     delay_us, size_us = WORD_WATERMARK_SECONDS * 1_000_000, WORD_WINDOW_SECONDS * 1_000_000
 
     def emit(batch_id: int, lo_wm, hi_wm) -> None:
-        p = spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
-        closed = p.where(F.col("we") <= F.lit(hi_wm)) if hi_wm is not None else p
-        if lo_wm is not None:
-            closed = closed.where(F.col("we") > F.lit(lo_wm))
-        closed.groupBy("ws", "we", "word").agg(F.sum("n").alias("count")) \
+        emitted_to[0] = lo_wm
+        counts = partials.read(batch_id + 1)
+        closed = counts.where(F.col("we") <= F.lit(hi_wm)) if hi_wm is not None else counts
+        closed.withColumnRenamed("n", "count") \
             .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -594,9 +611,9 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             b = b.withColumn("ws", us - F.pmod(us, F.lit(size_us))) \
                 .withColumn("we", F.col("ws") + F.lit(size_us))
             kept = b.where(F.col("_wm").isNull() | (F.col("_wm") < F.col("we")))
-            tokens(kept).groupBy("ws", "we", F.col("token").alias("word")) \
-                .agg(F.count(F.lit(1)).alias("n")) \
-                .write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
+            emitted_to[0] = None if prior is None else prior - delay_us
+            partials.append(tokens(kept).groupBy("ws", "we", F.col("token").alias("word")).agg(
+                F.count(F.lit(1)).alias("n")), batch_id)
         finally:
             batch.unpersist()
         carried.record(batch_id, top)
