@@ -33,8 +33,9 @@ def flatten(df: DataFrame, positions: int | Mapping[str, int] = 0) -> DataFrame:
     given, default = (positions, 0) if isinstance(positions, Mapping) else ({}, positions)
     seen: dict[str, int] = {}
     columns = []
-    for field in df.schema.fields:
-        for path, value in _leaves(df[f"`{field.name}`"], field.name, field.dataType, given, default):
+    by_place = df.toDF(*[f"c{i}" for i in range(len(df.columns))])  # names may be ambiguous
+    for i, field in enumerate(df.schema.fields):
+        for path, value in _leaves(F.col(f"c{i}"), field.name, field.dataType, given, default):
             seen[path.lower()] = seen.get(path.lower(), 0) + 1
             columns.append(value.alias(path if seen[path.lower()] == 1 else f"{path}#{seen[path.lower()]}"))
-    return df.select(*columns)
+    return by_place.select(*columns)
