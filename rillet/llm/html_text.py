@@ -2,16 +2,19 @@
 
 Elements that are furniture by name or role (menus, footers, forms, adverts,
 comments and so on) are left out at once, unless the article itself lies in an
-element that only a class, an id or a form tag marks so. What remains outside running text is
-compared across the site: each element's subtree is hashed, and a subtree that
-recurs with many different articles of the same host is part of the site's
-template and is left out too. The text of the article itself is never judged
-by how often it recurs, so copied articles stay whole.
+element that only a class, an id or a form tag marks so. Other containers are
+compared across the site: each one's subtree is hashed, and a subtree that recurs
+with a good part of all different articles of the same host belongs to the site's
+template and is left out too. As a share of the site decides, more pages of a
+site don't make a page lose more. Running text, lists and tables of an article are
+never judged by how often they recur, so copied articles and common
+ingredients stay.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -25,6 +28,8 @@ from rillet.llm.common import small_side, written
 from rillet.session import ship_package
 from rillet.sources.tables import read_table
 
+# A template subtree stands beside this share of a host's different texts, and so many at least.
+LEAST_SHARE = 0.25
 LEAST_ARTICLES = 10
 
 # Elements whose content is never text of the article.
@@ -37,6 +42,11 @@ BLOCKS = set("address article blockquote body center dd details div dl dt fields
 PROSE = set("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 ROOTS = ("article", "main")
+# Parts of lists and tables: only the whole can belong to a template.
+ITEMS = set("li dt dd tr td th tbody thead tfoot caption summary".split())
+ARTICLE_TEXT = PROSE | ITEMS | set("ul ol dl table figure figcaption".split())
+# Elements whose class or id can mark them as furniture.
+CONTAINERS = set("div section ul ol dl table header details center fieldset figure".split())
 # A new element of the first kind closes an open one of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -45,9 +55,16 @@ FURNITURE = set("ad ads advert advertisement advertising adverts banner breadcru
                 "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices "
                 "pagination popup promo related respond sidebar signup social share sharing sponsored subscribe "
                 "toolbar widget".split())
+# Words beside these in the name of furniture, as in site-footer; others make it a name of content, as in share-price.
+BESIDE = set("area articles bar block bottom box button buttons container content fixed form global group has icons inner "
+             "item items left link links list main outer page posts primary right secondary section site sticky stories top "
+             "with wrap wrapper".split())
 # Articles in elements of these classes are by readers.
 COMMENTS = set("comment comments disqus respond".split())
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
+# Their end tags also end all that is still open inside.
+_ENDS_ALL = BLOCKS | DROPPED
+_NO_P = BLOCKS - {"p"}
 _NAMES = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 _SPACE = re.compile(r"\s+")
 
@@ -58,6 +75,7 @@ class Element:
     parent: Element | None
     dropped: bool = False
     wrapper: bool = False  # may hold the article although it is dropped
+    inside: bool = False  # in an article or main part
     parts: list = field(default_factory=list)
 
 
@@ -67,6 +85,7 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.open = defaultdict(int)  # open elements by tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and self.at.tag in ("html", "body"):
@@ -75,22 +94,21 @@ class _Tree(HTMLParser):
             self.at.parts.append("\x00" if tag == "hr" else " ")
             return
         if tag in CLOSES_P:
-            self._close({"p"}, BLOCKS - {"p"})
+            self._close({"p"}, _NO_P)
         if tag in CLOSES:
             self._close(CLOSES[tag], {"ul", "ol", "dl", "table", "select"})
         dropped = self._is_furniture(tag, attrs)
-        element = Element(tag, self.at, dropped, dropped and self._is_wrapper(tag, attrs))
+        element = Element(tag, self.at, dropped, dropped and self._is_wrapper(tag, attrs), self.at.inside or tag in ROOTS)
         self.at.parts.append(element)
         self.at = element
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS | DROPPED:
+        if tag in _ENDS_ALL:
             self._close({tag}, set())
-        elif self.at.tag == tag:
-            self.at = self.at.parent
         else:
             self._close({tag}, BLOCKS)
 
@@ -99,21 +117,31 @@ class _Tree(HTMLParser):
 
     def _close(self, tags: set[str], until: set[str]) -> None:
         """End the nearest open element of ``tags``, unless one of ``until`` lies before it."""
+        if not sum(map(self.open.__getitem__, tags)):
+            return
         node = self.at
         while node.parent is not None and node.tag not in tags and node.tag not in until:
             node = node.parent
         if node.parent is not None and node.tag in tags:
-            self.at = node.parent
+            while self.at is not node.parent:
+                self.open[self.at.tag] -= 1
+                self.at = self.at.parent
 
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED:
+        if tag in DROPPED or tag == "header" and not self.at.inside:
             return True
         if tag in ROOTS or tag in HEADINGS or not attrs:
             return False
         values = dict(attrs)
-        names = f"{values.get('class') or ''} {values.get('id') or ''}"
+        names = f"{values.get('class') or ''} {values.get('id') or ''}".split()
         return ("hidden" in values or (values.get("role") or "").lower() in FURNITURE_ROLES
-                or any(name.lower() in FURNITURE for name in _NAMES.split(names)))
+                or tag in CONTAINERS and any(self._names_furniture(name) for name in names))
+
+    def _names_furniture(self, name: str) -> bool:
+        words = {word.lower() for word in _NAMES.split(name) if word}
+        if not self.at.inside:
+            words = {"masthead" if word == "header" else word for word in words}
+        return not words.isdisjoint(FURNITURE) and all(word in FURNITURE or word in BESIDE for word in words)
 
     def _is_wrapper(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         """Whether furniture is only marked by its class, id or form tag, and holds no comments."""
@@ -148,7 +176,8 @@ def page_tree(html: str) -> Element:
 def subtree_hashes(root: Element) -> dict[Element, int]:
     """A hash of each element's tag, text and children, for elements that a template could repeat.
 
-    Inside an article or main part these are containers, not the running text.
+    These are whole containers. Inside an article or main part, containers that
+    hold running text, lists or tables, or lie in them, are no candidates.
     """
     order, hashes, stack = [], {}, [root]
     while stack:
@@ -159,25 +188,18 @@ def subtree_hashes(root: Element) -> dict[Element, int]:
         inner = "\x01".join(f"{hashes[x]:x}" if isinstance(x, Element) else _SPACE.sub(" ", x)
                             for x in node.parts if not isinstance(x, Element) or not x.dropped)
         hashes[node] = xxh64_intdigest(f"{node.tag}\x02{inner}".encode("utf-8", "surrogatepass"))
-    whole = root.tag not in ROOTS
-    return {node: value for node, value in hashes.items()
-            if node is not root and node.tag in BLOCKS and (whole or not _is_prose(node))}
-
-
-def _is_prose(node: Element) -> bool:
-    """Whether an element is running text, lies in it or has any below it."""
-    above = node
-    while above is not None:
-        if above.tag in PROSE:
-            return True
-        above = above.parent
-    nodes = [node]
-    while nodes:
-        below = nodes.pop()
-        if below.tag in PROSE:
-            return True
-        nodes += [x for x in below.parts if isinstance(x, Element) and not x.dropped]
-    return False
+    barred = {root}
+    if root.tag in ROOTS:
+        barred |= {node for node in order if node.tag in ARTICLE_TEXT}
+        within = set(barred - {root})
+        for node in order:  # parents come first
+            if node.parent in within:
+                within.add(node)
+        for node in reversed(order):
+            if node in barred and node is not root:
+                barred.add(node.parent)
+        barred |= within
+    return {node: hashes[node] for node in order if node not in barred and node.tag in BLOCKS and node.tag not in ITEMS}
 
 
 def blocks(root: Element, left_out: set[Element] = frozenset()) -> list[str]:
@@ -223,22 +245,21 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def site_templates(pages: DataFrame, least_articles: int = LEAST_ARTICLES) -> DataFrame:
+def site_templates(pages: DataFrame, least_articles: int = LEAST_ARTICLES, least_share: float = LEAST_SHARE) -> DataFrame:
     """(page_id, host, subtrees): hashes of the template subtrees on each page that has any.
 
     A subtree belongs to the template of a host if it is found with at least
-    ``least_articles`` different texts around it.
+    ``least_share`` of the host's different texts around it, and ``least_articles`` of them.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for page_id, url, html in zip(*(batch.column(i) for i in range(3))):
                 root = page_tree(html.as_py() or "")
-                values = set(subtree_hashes(root).values())
-                if values:
-                    text = _signed(xxh64_intdigest("\n".join(blocks(root)).encode("utf-8", "surrogatepass")))
-                    host = host_of(url.as_py())
-                    found += [(page_id.as_py(), host, _signed(value), text) for value in values]
+                text = _signed(xxh64_intdigest("\n".join(blocks(root)).encode("utf-8", "surrogatepass")))
+                # the page itself counts as a row without a subtree
+                found += [(page_id.as_py(), host_of(url.as_py()), None if value is None else _signed(value), text)
+                          for value in (None, *set(subtree_hashes(root).values()))]
             columns = list(zip(*found)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
@@ -246,8 +267,10 @@ def site_templates(pages: DataFrame, least_articles: int = LEAST_ARTICLES) -> Da
 
     rows = written(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
         hashes, "page_id long, host string, subtree long, text long"), "subtrees")
-    common = (rows.select("host", "subtree", "text").distinct().groupBy("host", "subtree").count()
-              .where(F.col("count") >= least_articles).drop("count"))
+    counts = rows.select("host", "subtree", "text").distinct().groupBy("host", "subtree").count()
+    sites = counts.where("subtree is null").select("host", F.col("count").alias("texts"))
+    common = (counts.where(F.col("subtree").isNotNull() & (F.col("count") >= least_articles)).join(sites, "host")
+              .where(F.col("count") >= F.col("texts") * least_share).select("host", "subtree"))
     return (rows.join(small_side(written(common, "templates")), ["host", "subtree"]).groupBy("page_id", "host")
             .agg(F.collect_set("subtree").alias("subtrees")))
 

@@ -32,6 +32,39 @@ def test_odd_markup(html, text):
     assert text_of(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><p class='notice'>a</p><div class='share-price'>b</div><section id='social-history'>c</section>"
+     "<p class='ad-hoc'>d</p><div class='site-footer'>no</div></article>", "a\n\nb\n\nc\n\nd"),
+    ("<header><h1>Site</h1></header><div class='header'>Site</div><p>a</p>", "a"),
+    ("<article><header><h1>Title</h1></header><p>a</p></article>", "Title\n\na"),
+    ("<div class='layout with-sidebar'><article><p>a</p></article></div>", "a")])
+def test_only_furniture_is_named_so(html, text):
+    assert text_of(html) == text
+
+
+def test_deep_pages_take_linear_time():
+    deep = "<article>" + "<div>" * 50_000 + "deep" + "</section></b>" * 50_000
+    assert text_of(deep) == "deep"
+    assert len(html_text.subtree_hashes(html_text.page_tree(deep))) == 50_000
+
+
+def test_what_recurs_in_articles_stays(spark):
+    """Recipes share ingredients and whole tables, and a line of the site in a bare container."""
+    recipe = ("<article><h1>Dish {0}</h1><ul><li>Salt</li><li>Spice {0}</li></ul><div><table><tr><td>Vegan<td>Yes</table></div>"
+              "<div>Cook with us</div></article>")
+    pages = spark.createDataFrame([(i, f"http://cook.org/{i}", recipe.format(i)) for i in range(12)],
+                                  "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.main_texts(pages).collect()} == {
+        i: f"Dish {i}\n\nSalt\n\nSpice {i}\n\nVegan\n\nYes" for i in range(12)}
+
+
+def test_a_larger_site_loses_no_more(spark):
+    """A container on 12 of 100 pages is no template, though it recurs as often as on a small site."""
+    pages = spark.createDataFrame([(i, f"http://big.org/{i}", f"<div><p>text {i}</p></div>" + "<div>Sold out</div>" * (i < 12))
+                                   for i in range(100)], "page_id long, url string, html string")
+    assert sum("Sold out" in r.text for r in html_text.main_texts(pages).collect()) == 12
+
+
 def test_site_template_goes_and_copied_articles_stay(spark):
     page = lambda i, body: (i, f"https://www.Example.org/{i}", f"<body><div>Welcome to our shop</div><div><p>{body}</p></div>"
                                                                "<div><span>All prices in euros</span></div></body>", "x")
