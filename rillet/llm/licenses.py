@@ -111,18 +111,18 @@ def found_notices(files: DataFrame) -> DataFrame:
     """(row, label, share) of the notices that stand in ``files``, each file's best share per label."""
     rarity = word_rarity(files)
     index = written(notice_index(files.sparkSession, rarity), "notice-index")
-    looked_up = [r.word for r in index.select("word").distinct().collect()]
-    hits = files.where("places is not null").select("row", "places", F.explode(
-        F.filter("places", lambda x: x["word"].isin(looked_up))).alias("hit"))
-    starts = (hits.select("row", "places", "hit.at", "hit.word").join(small_side(index), "word")
-              .withColumn("start", F.col("at") - F.col("place")))
-    here = lambda at, word: F.array_contains("places", F.struct(at.cast("long").alias("at"), word.alias("word")))
-    key = F.forall(F.transform("key", lambda w, i: F.struct(w.alias("w"), i.alias("i"))),
-                   lambda x: here(F.col("start") + F.col("key_at") + x["i"], x["w"]))
-    weight = lambda entries: F.aggregate(entries, F.lit(0.0), lambda total, x: total + x["idf"])
-    standing = F.filter("weights", lambda x: here(F.col("start") + x["place"], x["word"]))
-    return (starts.where(key).select("row", "label", (weight(standing) / weight(F.col("weights"))).alias("share"))
-            .groupBy("row", "label").agg(F.max("share").alias("share")).where(F.col("share") >= LEAST_SHARE))
+    weight = F.aggregate("weights", F.lit(0.0), lambda total, x: total + x["idf"])
+    postings = written(index.select("notice", "label", "key_at", F.size("key").alias("key_size"), F.col("word").alias("rarest"),
+                                    weight.alias("weight"), F.inline("weights")), "notice-postings")
+    in_key = F.col("place").between(F.col("key_at"), F.col("key_at") + F.col("key_size") - 1)
+    # places that agree on where a notice would start count together; repeated notices cost no more than their words
+    starts = (files.where("places is not null").select("row", "found", F.inline("places")).join(small_side(postings), "word")
+              .where(F.array_contains("found", F.col("rarest")))
+              .groupBy("row", "notice", "label", "key_size", "weight", (F.col("at") - F.col("place")).alias("start"))
+              .agg(F.sum("idf").alias("standing"), F.count_if(in_key).alias("key_found")))
+    return (starts.where(F.col("key_found") == F.col("key_size"))
+            .groupBy("row", "label").agg(F.max(F.col("standing") / F.col("weight")).alias("share"))
+            .where(F.col("share") >= LEAST_SHARE))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from rillet.sources.tables import read_table
 
 SHARD_BYTES = 32 << 20
 BITS_AT_ONCE = 12
+TASKS_PER_SHARD = 2
 HASH_BITS = 60
 
 
@@ -51,24 +52,34 @@ def split_directory(sizes: DataFrame, limit: int) -> DataFrame:
         depth = last
 
 
-def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+def _text_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+
+
+def _text_hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
+
+
+def shard_directory(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+    """The directory (see :func:`split_directory`) for ``docs`` (doc_id, text)."""
+    return split_directory(written(docs.select(_text_hash().alias("hash"), _text_bytes().alias("bytes")), "hashed-sizes"), limit)
+
+
+def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, shards: DataFrame | None = None) -> DataFrame:
     """``docs`` (doc_id, text and more) with the struct column ``shard`` (prefix, part, bytes).
 
     ``bytes`` is the size of the row's text. All shards hold at most ``limit``
     bytes of text; only a text that is larger by itself has a larger shard.
     Rows that are equal in doc_id and text have equal hashes: where they alone
     exceed the limit, the rows that one task reads fill parts of their own. A NULL text has
-    no bytes. An empty table gives an empty result.
+    no bytes. An empty table gives an empty result. ``shards`` is the directory, if the caller has it.
     """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
-    sizes = written(docs.select(hashed.alias("hash"), size.alias("bytes")), "hashed-sizes")
-    shards = split_directory(sizes, limit)
+    shards = shard_directory(docs, limit) if shards is None else shards
     depths = [r.depth for r in shards.select("depth").distinct().collect()]
     directory = shards.select("prefix", F.col("depth").alias("shard_depth"), F.col("bytes").alias("shard_bytes"))
     candidates = F.explode(F.array(*[F.lit(d) for d in sorted(depths)] or [F.lit(0)])).alias("shard_depth")
-    placed = (docs.select(whole, hashed.alias("hash"), size.alias("bytes"), candidates)
+    placed = (docs.select(whole, _text_hash().alias("hash"), _text_bytes().alias("bytes"), candidates)
               .withColumn("prefix", _prefix(F.col("shard_depth")))
               .join(small_side(directory), ["shard_depth", "prefix"]))
     if is_empty(shards.where(F.col("bytes") > limit)):
@@ -83,10 +94,16 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write ``docs`` as one folder ``shard=<prefix>`` per shard, at ``path``."""
-    placed = assign_shards(docs, limit)
+    """Write ``docs`` as one folder ``shard=<prefix>`` per shard, at ``path``.
+
+    The directory says how many shards there are, and so how many tasks write
+    them: a task holds a few shards at most, however large the corpus.
+    """
+    shards = shard_directory(docs, limit)
+    parts = shards.agg(F.sum(F.greatest(F.ceil(F.col("bytes") / limit), F.lit(1)))).first()[0] or 1
+    placed = assign_shards(docs, limit, shards)
     named = placed.withColumn("shard", F.concat_ws("-", F.concat(F.lit("s"), "shard.prefix"), "shard.part"))
-    named.repartition("shard").write.partitionBy("shard").parquet(path)
+    named.repartition(TASKS_PER_SHARD * int(parts), "shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

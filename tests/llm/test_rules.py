@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +213,11 @@ def test_everything_fits_one_shard(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     assert [r.shard.prefix for r in sharding.assign_shards(docs).collect()] == ["", ""]
     assert sharding.assign_shards(docs.limit(0)).count() == 0
+
+
+def test_ten_thousand_notices_in_one_text(spark):
+    label, notice, _ = next(n for n in licenses.NOTICES if n[0] == "unlicense")
+    docs = spark.createDataFrame([(1, f"{notice}. " * 10_000), (2, notice)], "doc_id long, text string")
+    started = time.monotonic()
+    assert {(r.doc_id, r.labels) for r in licenses.scan_licenses(docs).collect()} == {(1, label), (2, label)}
+    assert time.monotonic() - started < 60
