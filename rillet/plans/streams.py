@@ -29,7 +29,6 @@ from rillet.sinks.folded import FoldedTable, newest_by_key, totals_by_key
 from rillet.sinks.jdbc import append_jdbc, execute_sql, upsert_jdbc
 from rillet.sources.tables import read_table
 from rillet.sources.topic import read_json_topic, to_json_messages
-from rillet.streaming.alerts import jump_alert_stream
 from rillet.streaming.lookup import RefreshingDimension, lookup_enricher
 from rillet.streaming.replay import Replay, run_replays
 from rillet.streaming.watermark import CarriedMaximum, tag_watermark
@@ -41,16 +40,33 @@ DERBY_TEXT = "VARCHAR(32672)"
 # ---------------------------------------------------------------- sensors
 
 def sensor_alert_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jump alerts as a stateful stream that is stopped and resumed while the
-    topic grows; the output equals one uninterrupted run."""
-    ship_package(spark)
+    """Jump alerts by a stream that is stopped and resumed while the topic
+    grows; the output equals one uninterrupted run.
+
+    Each micro-batch compares readings with the ones before them in ranges of
+    their order, so a busy sensor is spread over many tasks. A sensor's first
+    reading meets the last one of the earlier batches, which a folded table keeps.
+    """
     replay = Replay(read_table(spark, data_dir, "sensor_lines"), "rec_id", "sensor-replay")
     out = scratch_path(spark, "alerts-out")
-    alerts = jump_alert_stream(sensor_readings(replay.stream()), JUMP_THRESHOLD)
-    run_replays(alerts.writeStream.format("parquet").option("path", out),
-                scratch_path(spark, "alerts-ckpt"), replay)
+    latest = FoldedTable(spark, scratch_path(spark, "latest-readings"), "id string, rec_id long, temperature double",
+                         newest_by_key(["id"], "rec_id"))
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        readings = batch.select("rec_id", "id", "temperature").persist()
+        earlier = latest.read(batch_id).select("id", F.col("temperature").alias("stored"))
+        scanned = ordered_scan(readings, keys=["id"], order=["rec_id"], aggs=[
+            Running("before", "last", F.col("temperature"), inclusive=False)])
+        previous = F.coalesce("before", "stored")
+        scanned.join(earlier, "id", "left").where(F.abs(F.col("temperature") - previous) >= JUMP_THRESHOLD).select(
+            "rec_id", "id", previous.alias("previous_temperature"), F.col("temperature").alias("current_temperature")) \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        latest.append(newest_by_key(["id"], "rec_id")(readings.select("id", "rec_id", "temperature")), batch_id)
+        readings.unpersist()
+
+    run_replays(sensor_readings(replay.stream()).writeStream.foreachBatch(alert), scratch_path(spark, "alerts-ckpt"), replay)
     return spark.read.schema("rec_id long, id string, previous_temperature double, "
-                             "current_temperature double").parquet(out)
+                             "current_temperature double").parquet(out).drop("batch_id")
 
 
 def sensor_keyed_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
