@@ -123,3 +123,7 @@ def test_stragglers_fire_their_window_again(spark, small_dir):
 def test_actions_meet_the_dimension_as_last_read(spark, small_dir):
     assert_same(streams.action_enrich_topic_stream(spark, small_dir),
                 duck(small_dir, streams.ACTION_ENRICH_TOPIC_STREAM_SQL))
+
+
+def test_actions_are_looked_up_by_a_stream(spark, odd_dir):
+    assert_same(streams.action_lookup_enrich(spark, odd_dir), duck(odd_dir, members.ACTION_LOOKUP_ENRICH_SQL))
