@@ -40,7 +40,7 @@ from rillet.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
-LEAST_COUNT = 16
+LEAST_COUNT = 32
 _REMEMBERED, _LONGEST_REMEMBERED = 400_000, 100
 
 STORE_SCHEMA = ("part int, block int, n_docs int, n_tokens long, terminals int, doc_ids binary, has_id binary, "
@@ -56,13 +56,13 @@ def _hashed_frequent(pairs: np.ndarray, least_count: int) -> np.ndarray:
 def _apart(pairs: np.ndarray, counts: np.ndarray, barred: int) -> np.ndarray:
     """Pairs, most frequent first, of which none can overlap another in a text."""
     lefts, rights, chosen = set(), set(), []
-    for i in np.lexsort((pairs, -counts)).tolist():
-        left, right = int(pairs[i]) >> 32, int(pairs[i]) & 0xFFFFFFFF
+    for pair in pairs[np.lexsort((pairs, -counts))].tolist():
+        left, right = pair >> 32, pair & 0xFFFFFFFF
         if left in rights or right in lefts or barred in (left, right):
             continue
         lefts.add(left)
         rights.add(right)
-        chosen.append(pairs[i])
+        chosen.append(pair)
     return np.array(chosen, np.uint64)
 
 
@@ -172,7 +172,9 @@ class WordCoder(dict):
 
     def __missing__(self, part: str) -> bytes:
         ids = self.older.get(part)
-        if ids is None:
+        if ids is None and part.islower() and part.isascii() and part.isalpha():
+            ids = self._merged(part)
+        elif ids is None:
             simple = self._WORD.fullmatch(part)
             if simple is None:
                 ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
