@@ -281,6 +281,7 @@ WHERE d_id IS NOT NULL AND event_ms IS NOT NULL GROUP BY ALL
 # ---------------------------------------------------------------- archive
 
 ARCHIVE_PARTITIONS = ["topic_partition", "day"]
+OFFSETS_PER_FILE = 1_000_000
 
 
 def message_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +289,9 @@ def message_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The topic is read by offsets. The job is stopped halfway and goes on at the
     stored offset; Spark's file sink lists each finished micro-batch in the archive's
-    log, so that readers see no rows of failed or repeated writes.
+    log, so that readers see no rows of failed or repeated writes. Records of one
+    partition and day are brought together first, so the archive has few small files;
+    those of a busy day are spread by stretches of offsets.
     """
     topic = f"{data_dir.rstrip('/')}/dept_messages.parquet"
     records = _messages(spark, data_dir)
@@ -297,7 +300,9 @@ def message_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     halfway = records.agg(F.avg("msg_id").cast("long")).first()[0]
     for until in ({} if halfway is None else {"endingOffset": halfway}), {}:
         stream = read_topic_table(spark, topic, "msg_id", schema, **CLIENT_PROPERTIES, **until)
-        run_until_drained(stream.withColumn("day", F.to_date("kafka_ts")).writeStream.format("parquet")
+        dated = stream.withColumn("day", F.to_date("kafka_ts")) \
+            .repartition(*ARCHIVE_PARTITIONS, F.floor(F.col("msg_id") / OFFSETS_PER_FILE))
+        run_until_drained(dated.writeStream.format("parquet")
                           .partitionBy(*ARCHIVE_PARTITIONS).option("checkpointLocation", checkpoint)
                           .trigger(availableNow=True).start(archive))
     stored = spark.read.schema(stream.schema.add("day", "date")).parquet(archive)

@@ -2,12 +2,13 @@
 
 ``spark.readStream.format("topic_table")`` plans ranges of offsets, as a reader of a
 broker does: a micro-batch takes all records that the stream has not seen, and
-each task reads its ranges poll by poll, so it holds no more than one poll at a time.
+each task reads its range once, in batches of one poll at most.
 The offsets reached are in the stream's checkpoint, so a stopped stream goes on
 where it was. Every machine must be able to open the table's path through PyArrow.
 
 Options: ``path``; ``offset`` (column of the offsets, unique whole numbers);
-``max.poll.records``; ``tasks`` (at most so many tasks a micro-batch);
+``max.poll.records``; ``tasks`` (at most so many tasks a micro-batch, by default two
+for each core: neighbouring ranges read the same row groups, and each task writes files of its own);
 ``startingOffset`` and ``endingOffset`` (first offset to read, first not to read).
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 
 POLL_RECORDS = 5000
 TASKS = 256
+TASKS_PER_CORE = 2
 
 
 class _Range(InputPartition):
@@ -55,11 +57,11 @@ class TopicReader(DataSourceStreamReader):
         return [_Range(at, min(at + width, stop)) for at in range(first, stop, width)]
 
     def read(self, partition: _Range) -> Iterator[pa.RecordBatch]:
-        for at in range(partition.start, partition.end, self.poll):
-            offset = ds.field(self.offset)
-            found = ds.dataset(self.path).to_table(
-                columns=self.columns, filter=(offset >= at) & (offset < min(at + self.poll, partition.end)))
-            yield from found.to_batches()
+        offset = ds.field(self.offset)
+        found = ds.dataset(self.path).to_batches(
+            columns=self.columns, filter=(offset >= partition.start) & (offset < partition.end),
+            batch_size=self.poll, batch_readahead=1, fragment_readahead=1)
+        yield from (batch for batch in found if batch.num_rows)
 
     def _bound(self, end: str, default: int) -> int:
         """The lowest or highest offset, from the statistics that Parquet files keep."""
@@ -89,4 +91,5 @@ def read_topic_table(spark: SparkSession, path: str, offset: str, schema: Struct
     """The topic as a stream of its records, with the options above."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])  # Spark plans the reads in a process without this package
     spark.dataSource.register(TopicTable)
+    options.setdefault("tasks", TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return (spark.readStream.format("topic_table").schema(schema).options(path=path, offset=offset, **options).load())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillet.plans import messages, sensors
 from rillet.sinks.writers import JsonLinesWriter, write_with
 from rillet.session import scratch_path
+from rillet.sources import topic_table
 from rillet.sources.files import read_json_files
 from rillet.sources.topic_table import TopicReader, read_topic_table
 from rillet.streaming.replay import run_until_drained
@@ -41,6 +42,21 @@ def test_offsets_are_dealt_in_whole_polls(spark):
     assert reader.partitions({"next": 5}, {"next": 5}) == []
 
 
+def test_a_range_is_read_once_in_batches_of_one_poll(spark, monkeypatch):
+    topic = scratch_path(spark, "topic-once")
+    spark.range(100).coalesce(1).write.parquet(topic)
+    reader = TopicReader({"path": topic, "offset": "id", "max.poll.records": "10"}, spark.range(0).schema)
+    opened, dataset = [], topic_table.ds.dataset
+    monkeypatch.setattr(topic_table.ds, "dataset", lambda path: opened.append(path) or dataset(path))
+    batches = [batch.column(0).to_pylist() for part in reader.partitions({"next": 5}, {"next": 15}) for batch in reader.read(part)]
+    assert sorted(sum(batches, [])) == list(range(5, 15)) and opened == [topic]
+    opened.clear()
+    (wide,) = TopicReader({"path": topic, "offset": "id", "max.poll.records": "10", "tasks": "1"}, spark.range(0).schema) \
+        .partitions({"next": 0}, {"next": 95})
+    batches = [batch.num_rows for batch in reader.read(wide)]
+    assert sum(batches) == 95 and max(batches) <= 10 and opened == [topic]
+
+
 def test_a_failed_job_leaves_no_rows_behind(spark):
     folder = scratch_path(spark, "written")
 
