@@ -666,12 +666,11 @@ FROM toks JOIN k USING (line_id) WHERE wm IS NULL OR wm < ws + 2000000 GROUP BY
 def order_coupon_join_changelog_stream(spark: SparkSession, data_dir: str,
                                        state_ttl_hours: int | None = None) -> DataFrame:
     """The order-coupon left-join changelog produced by a stream: both topics
-    replayed in arrival time, joined in keyed state per order id. With
+    replayed in arrival time, each micro-batch joined with what its orders had before. With
     ``state_ttl_hours`` an order's state is dropped that long after its last
     record in event time (bounded state; coupons later than that no longer
     join)."""
-    from rillet.streaming.left_join import left_join_changelog_stream
-    ship_package(spark)
+    from rillet.streaming.left_join import changelog_schema, left_join_changelog_stream
     o = read_table(spark, data_dir, "shop_orders").select(
         F.lit("order").alias("kind"), "order_id", F.col("order_ts").alias("ts"), "day_time", "amount",
         F.lit(None).cast("bigint").alias("coupon_id"), F.lit(None).cast("bigint").alias("coupon_amount"))
@@ -681,12 +680,11 @@ def order_coupon_join_changelog_stream(spark: SparkSession, data_dir: str,
         "coupon_id", "coupon_amount")
     records = o.unionByName(c).withColumn("arrival", F.unix_micros("ts"))
     replay = Replay(records, "arrival", "join-replay")
-    stream = replay.stream()
+    stream, out = replay.stream(), scratch_path(spark, "join-changelog")
+    left_cols, right_cols = ["order_id", "day_time", "amount"], ["coupon_id", "coupon_amount"]
     log = left_join_changelog_stream(
-        stream.where("kind = 'order'"), stream.where("kind = 'coupon'"), key="order_id",
-        left_time="ts", right_time="ts", left_cols=["order_id", "day_time", "amount"],
-        right_cols=["coupon_id", "coupon_amount"],
+        stream.where("kind = 'order'"), stream.where("kind = 'coupon'"), out, key="order_id",
+        left_time="ts", right_time="ts", left_cols=left_cols, right_cols=right_cols,
         state_ttl_ms=None if state_ttl_hours is None else state_ttl_hours * 3600 * 1000)
-    out = scratch_path(spark, "join-changelog")
-    run_replays(log.writeStream.format("parquet").option("path", out), scratch_path(spark, "join-ckpt"), replay)
-    return spark.read.schema(log.schema).parquet(out)
+    run_replays(log, scratch_path(spark, "join-ckpt"), replay)
+    return spark.read.schema(changelog_schema(stream, stream, left_cols, right_cols)).parquet(out).drop("batch_id")

@@ -127,3 +127,14 @@ def test_actions_meet_the_dimension_as_last_read(spark, small_dir):
 
 def test_actions_are_looked_up_by_a_stream(spark, odd_dir):
     assert_same(streams.action_lookup_enrich(spark, odd_dir), duck(odd_dir, members.ACTION_LOOKUP_ENRICH_SQL))
+
+
+def _state_operators(spark, monkeypatch, job, data_dir):
+    runs, run_replays = [], streams.run_replays
+    monkeypatch.setattr(streams, "run_replays", lambda *args: runs.append(run_replays(*args)))
+    job(spark, data_dir)
+    return [run.lastProgress["stateOperators"] for run in runs]
+
+
+def test_join_makes_no_call_per_order(spark, small_dir, monkeypatch):
+    assert _state_operators(spark, monkeypatch, streams.order_coupon_join_changelog_stream, small_dir) == [[]]
