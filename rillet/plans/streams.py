@@ -393,15 +393,13 @@ def user_totals_idle_expiry_stream(spark: SparkSession, data_dir: str) -> DataFr
     """Per-buyer running totals as a stream whose keyed state expires after
     12 idle hours (orders replayed in order-time order)."""
     from rillet.plans.orders import IDLE_HOURS
-    from rillet.streaming.idle import idle_expiry_stream
-    ship_package(spark)
+    from rillet.streaming.idle import OUTPUT_SCHEMA, idle_expiry_stream
     orders = read_table(spark, data_dir, "shop_orders").select(
         "order_id", "user_id", "order_ts", "amount").withColumn("arrival", F.unix_micros("order_ts"))
     replay = Replay(orders, "arrival", "idle-replay")
-    runs = idle_expiry_stream(replay.stream(), IDLE_HOURS, "1 hour")
     out = scratch_path(spark, "idle-out")
-    run_replays(runs.writeStream.format("parquet").option("path", out), scratch_path(spark, "idle-ckpt"), replay)
-    return spark.read.schema(runs.schema).parquet(out)
+    run_replays(idle_expiry_stream(replay.stream(), out, IDLE_HOURS, 1), scratch_path(spark, "idle-ckpt"), replay)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(out).drop("batch_id")
 
 
 def daily_amount_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:

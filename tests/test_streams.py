@@ -138,3 +138,7 @@ def _state_operators(spark, monkeypatch, job, data_dir):
 
 def test_join_makes_no_call_per_order(spark, small_dir, monkeypatch):
     assert _state_operators(spark, monkeypatch, streams.order_coupon_join_changelog_stream, small_dir) == [[]]
+
+
+def test_totals_make_no_call_per_buyer(spark, small_dir, monkeypatch):
+    assert _state_operators(spark, monkeypatch, streams.user_totals_idle_expiry_stream, small_dir) == [[]]
