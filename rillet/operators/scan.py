@@ -19,8 +19,8 @@ rows, so :func:`ordered_scan` splits the order axis into ranges (chunks):
    the rows are not shuffled again for the join.
 
 The input is read twice, but its rows are shuffled once, for the in-chunk
-window; totals and carry move only the small chunk table. No task holds more
-than one chunk of one key.
+window; totals and carry move only the small chunk table. The number of tasks
+grows with the rows, so that a task sorts about ``ROWS_PER_TASK`` of them.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
+# Rows that one task sorts, and the chunks without keys that it gets: many small ones, as few large ones spread unevenly.
+ROWS_PER_TASK = 1 << 19
+CHUNKS_PER_TASK = 16
 # At least this many chunks per core, so that small inputs still use every core.
 MIN_CHUNKS_PER_CORE = 4
 # Ranges of equal width cover the axis within this many standard deviations of
@@ -146,7 +149,10 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
     keys = list(keys)
     axis = axis or order[0]
     ax = _axis_expr(df, axis)
-    lo, width, nchunks = _chunk_width(df, bounds or axis_bounds(df, axis), rows_per_chunk)
+    bounds = bounds or axis_bounds(df, axis)
+    if not keys:
+        rows_per_chunk = min(rows_per_chunk, ROWS_PER_TASK // CHUNKS_PER_TASK)
+    lo, width, nchunks = _chunk_width(df, bounds, rows_per_chunk)
     rows = df.withColumn(_CHUNK, _chunk_of(ax, lo, width, nchunks))
     kcols = []
     for i, k in enumerate(keys):
@@ -171,7 +177,9 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
             return F.min(v).over(frame)
         return F.last(v, ignorenulls=True).over(frame)
 
-    local = rows
+    tasks = math.ceil(bounds[0] / ROWS_PER_TASK)
+    more = tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = rows.repartition(tasks, *part) if more else rows
     for i, a in enumerate(aggs):
         local = local.withColumn(f"_scan_i{i}", running(a, upto))
         if not a.inclusive:

@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from rillet.operators import scan
 from rillet.operators.scan import Running, _chunk_of, _chunk_width, axis_bounds, ordered_scan
 
 
@@ -90,3 +91,13 @@ def test_chunk_numbers_rise_along_the_axis(spark):
     df = spark.createDataFrame([(p,) for p in places], "p long").select("p", _chunk_of(F.col("p"), 0, 10, 4).alias("c"))
     chunks = [row.c for row in df.orderBy("p").collect()]
     assert chunks == sorted(chunks) and chunks[5:10] == [0, 0, 0, 1, 3]
+
+
+def test_tasks_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).withColumn("v", F.col("id") % 7)
+    scanned = ordered_scan(rows, order=["id"], aggs=[Running("n", "count"), Running("top", "max", F.col("v"), inclusive=False)])
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_scan_chunk" in plan and ", 20), REPARTITION_BY_NUM" in plan
+    assert [(r.n, r.top) for r in scanned.orderBy("id").collect()] == [
+        (i + 1, None if i == 0 else min(i - 1, 6)) for i in range(2000)]
