@@ -44,3 +44,9 @@ def test_sliding_window_membership(spark):
     got = sorted((int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp()), r["count"])
                  for r in text.word_count_sliding(spark, d).collect())
     assert got == [(92, 1), (96, 2), (100, 2)]
+
+
+def test_repeated_texts_are_stored_compactly(spark, small_dir):
+    for job in (text.token_split_lateral,):
+        files = job(spark, small_dir).inputFiles()
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
