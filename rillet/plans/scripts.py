@@ -37,7 +37,7 @@ FROM (SELECT *, split_tokens(str) AS toks FROM lines) LATERAL VIEW OUTER posexpl
 
 def _replayed(spark: SparkSession, df: DataFrame, label: str):
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return lambda s: replay_stream(s, path, df.schema)
 
 
@@ -57,7 +57,8 @@ def sql_script_runner(spark: SparkSession, data_dir: str) -> DataFrame:
         SinkTable("window_sink", window_out,
                   "d_id INT, start_time TIMESTAMP, end_time TIMESTAMP, sum_d_id BIGINT", mode="update"),
         SinkTable("token_sink", token_out,
-                  "line_id BIGINT, str STRING, pos INT, newWord STRING, newLength INT, proc_time BIGINT"),
+                  "line_id BIGINT, str STRING, pos INT, newWord STRING, newLength INT, proc_time BIGINT",
+                  options={"compression": "zstd"}),  # each token repeats its line's text
     ]
     inserts = [("window_sink", WINDOW_INSERT), ("token_sink", TOKEN_INSERT)]
     paths = run_script(spark, tables, inserts, scratch_path(spark, "script-ckpt"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import split_tokens
 from rillet.functions.udtf import java_split, parse_schema_literal
-from rillet.plans import text
+from rillet.plans import scripts, text
 from tests.conftest import assert_same, duck
 from tests.helpers import table_dir
 
@@ -47,6 +47,6 @@ def test_sliding_window_membership(spark):
 
 
 def test_repeated_texts_are_stored_compactly(spark, small_dir):
-    for job in (text.token_split_lateral,):
+    for job in (text.token_split_lateral, scripts.sql_script_runner):
         files = job(spark, small_dir).inputFiles()
         assert files and all(name.endswith(".zstd.parquet") for name in files)
