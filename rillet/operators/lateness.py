@@ -26,16 +26,17 @@ ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
 
 def with_watermark(df: DataFrame, *, arrival: str, event: Column, delay,
                    name: str = "watermark",
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, bounds=None) -> DataFrame:
+                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, bounds=None,
+                   range_name: str | None = None) -> DataFrame:
     """Add ``name`` = max(event over earlier rows in ``arrival`` order) - delay.
 
     ``event`` and ``delay`` share a unit (seconds as numbers, or a timestamp
-    with an interval ``delay``).
+    with an interval ``delay``). ``range_name`` is passed to :func:`ordered_scan`.
     """
     scanned = ordered_scan(
         df, order=[arrival],
         aggs=[Running("_wm_max", "max", event, inclusive=False)],
-        rows_per_chunk=rows_per_chunk, bounds=bounds)
+        rows_per_chunk=rows_per_chunk, bounds=bounds, range_name=range_name)
     return scanned.withColumn(name, F.col("_wm_max") - delay).drop("_wm_max")
 
 

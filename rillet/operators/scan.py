@@ -28,7 +28,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
@@ -121,6 +121,25 @@ def _chunk_width(df: DataFrame, bounds: tuple[int, int, int],
     return lo, width, math.ceil((hi - lo + 1) / width)
 
 
+def in_ranges(df: DataFrame, axis: str, name: str, bounds: tuple[int, int, int],
+              rows_per_chunk: int | None = None) -> DataFrame:
+    """Add ``name``, the number of the range of ``axis`` that a row lies in."""
+    lo, width, chunks = _chunk_width(df, bounds, rows_per_chunk or ROWS_PER_TASK // CHUNKS_PER_TASK)
+    return df.withColumn(name, _chunk_of(_axis_expr(df, axis), lo, width, chunks))
+
+
+def tasks_beyond(spark: SparkSession, rows: int) -> int:
+    """Tasks that sort about ``ROWS_PER_TASK`` of ``rows`` each; 0 where the session's shuffle partitions are enough."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else 0
+
+
+def spread(df: DataFrame, rows: int, *cols: str) -> DataFrame:
+    """Deal ``df`` by ``cols`` to tasks that grow in number with ``rows``, where the session has too few."""
+    tasks = tasks_beyond(df.sparkSession, rows)
+    return df.repartition(tasks, *cols) if tasks else df
+
+
 def _key_default(dtype):
     if isinstance(dtype, StringType):
         return F.lit("")
@@ -132,7 +151,8 @@ def _key_default(dtype):
 def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
                  keys: list[str] | tuple = (), axis: str | None = None,
                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                 bounds: tuple[int, int, int] | None = None) -> DataFrame:
+                 bounds: tuple[int, int, int] | None = None,
+                 range_name: str | None = None) -> DataFrame:
     """Add running aggregates over ``order`` within each key (all rows if no key).
 
     ``order`` must give a total order within a key for deterministic
@@ -142,18 +162,18 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
     ``bounds`` = (count, low, high) of the axis (see :func:`axis_bounds`);
     computed from ``df`` when not given. Values outside the bounds still
     work (they fall into chunks before the first or after the last).
+    ``range_name`` keeps the number of each row's chunk in a column. Without keys
+    all rows of a chunk are in one task, so grouping by it as well moves no rows.
 
     Keys are carried as (value or default, is-NULL) pairs so that the join of
     the carry is a plain equi-join.
     """
     keys = list(keys)
     axis = axis or order[0]
-    ax = _axis_expr(df, axis)
     bounds = bounds or axis_bounds(df, axis)
     if not keys:
         rows_per_chunk = min(rows_per_chunk, ROWS_PER_TASK // CHUNKS_PER_TASK)
-    lo, width, nchunks = _chunk_width(df, bounds, rows_per_chunk)
-    rows = df.withColumn(_CHUNK, _chunk_of(ax, lo, width, nchunks))
+    rows = in_ranges(df, axis, _CHUNK, bounds, rows_per_chunk)
     kcols = []
     for i, k in enumerate(keys):
         rows = rows.withColumn(f"_scan_k{i}", F.coalesce(F.col(k), _key_default(df.schema[k].dataType))) \
@@ -177,9 +197,7 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
             return F.min(v).over(frame)
         return F.last(v, ignorenulls=True).over(frame)
 
-    tasks = math.ceil(bounds[0] / ROWS_PER_TASK)
-    more = tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    local = rows.repartition(tasks, *part) if more else rows
+    local = spread(rows, bounds[0], *part)
     for i, a in enumerate(aggs):
         local = local.withColumn(f"_scan_i{i}", running(a, upto))
         if not a.inclusive:
@@ -228,5 +246,7 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
         else:
             res = F.coalesce(w, carry_c)
         out = out.withColumn(a.name, res)
+    if range_name:
+        out = out.withColumn(range_name, F.col(_CHUNK))
     internal = part + [f"_scan_{p}{i}" for i in range(len(aggs)) for p in ("i", "w", "c")]
     return out.drop(*internal)

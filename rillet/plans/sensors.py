@@ -16,7 +16,8 @@ from rillet.functions.sensor import parse_sensor_lines, sensor_readings
 from rillet.functions.timefns import window_start_seconds
 from rillet.operators.group_apply import apply_per_group
 from rillet.operators.lateness import LATE, REFIRE, lateness_class, with_watermark
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, ordered_scan
+from rillet.operators.scan import (DEFAULT_ROWS_PER_CHUNK, Running, axis_bounds, in_ranges, ordered_scan, spread,
+                                   tasks_beyond)
 from rillet.session import scratch_path, ship_package
 from rillet.sources.tables import read_table
 
@@ -251,10 +252,26 @@ FROM ranked GROUP BY id
 
 # ---------------------------------------------------------------- windows
 
-def _min_reading_agg():
-    best = F.min_by(F.struct("rec_id", "ts_seconds", "temperature"),
-                    F.struct("temperature", "rec_id"))
-    return [F.count(F.lit(1)).alias("readings"), best.alias("_best")]
+def _per_window(readings: DataFrame, rows: int, **values: Column) -> DataFrame:
+    """Per sensor and window: ``readings``, the smallest ``_best`` and the sums of ``values``.
+
+    ``rows`` is about how many readings there are. Where they are many, each range of
+    arrival (``_range``, whose rows lie in one task) is grouped by itself, and its windows
+    are dealt to tasks that grow in number with the rows. So no task sorts more as the
+    topic grows, and a window with very many readings is small before it is dealt.
+    """
+    window = ["id", "_ws", "_we"]
+    values = {"readings": F.lit(1).cast("long"), **values}
+    merged = [F.sum(name).alias(name) for name in values] + [F.min("_best").alias("_best")]
+    grouped = readings.withColumns(values)
+    if tasks_beyond(readings.sparkSession, rows):
+        grouped = spread(grouped.groupBy(*window, "_range").agg(*merged), rows, *window)
+    return grouped.groupBy(*window).agg(*merged)
+
+
+def _with_best(readings: DataFrame) -> DataFrame:
+    """Readings as ``_best``, in the order of their temperatures and then of arrival."""
+    return readings.withColumn("_best", F.struct("temperature", "rec_id", "ts_seconds"))
 
 
 def _window_min_result(grouped: DataFrame, extra: list | None = None) -> DataFrame:
@@ -270,8 +287,10 @@ def sensor_window_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 15 s event-time window: the whole minimum reading
     (earliest arrival on ties) and the window's reading count; every reading
     counts, late or not."""
-    w = _window_cols(_readings(spark, data_dir))
-    return _window_min_result(w.groupBy("id", "_ws", "_we").agg(*_min_reading_agg()))
+    bounds = _offset_bounds(spark, data_dir)
+    w = in_ranges(_with_best(_window_cols(_readings(spark, data_dir))), "rec_id", "_range", bounds)
+    w = w.select("id", "_ws", "_we", "_range", "_best")
+    return _window_min_result(_per_window(spread(w, bounds[0], "_range"), bounds[0]))
 
 
 SENSOR_WINDOW_MIN_SQL = "WITH " + SENSOR_READINGS_SQL + """
@@ -286,11 +305,12 @@ FROM readings GROUP BY ALL
 
 
 def classified_readings(spark: SparkSession, data_dir: str, *, delay: int, lateness: int,
-                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Readings with their window bounds, watermark (seconds) and lateness class."""
+                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, bounds=None) -> DataFrame:
+    """Readings with their window bounds, watermark (seconds), lateness class and range of arrival (``_range``)."""
     r = _window_cols(_readings(spark, data_dir))
     r = with_watermark(r, arrival="rec_id", event=F.col("ts_seconds"), delay=F.lit(delay),
-                       rows_per_chunk=rows_per_chunk, bounds=_offset_bounds(spark, data_dir))
+                       rows_per_chunk=rows_per_chunk, bounds=bounds or _offset_bounds(spark, data_dir),
+                       range_name="_range")
     return r.withColumn("lateness", lateness_class(F.col("watermark"), F.col("_we"), F.lit(lateness)))
 
 
@@ -299,9 +319,10 @@ def sensor_window_min_ascending(spark: SparkSession, data_dir: str,
     """Window minimum for input assumed in order: watermark is the largest
     earlier event second (no delay, no lateness); out-of-order readings whose
     window has closed are dropped."""
-    r = classified_readings(spark, data_dir, delay=0, lateness=0, rows_per_chunk=rows_per_chunk)
+    bounds = _offset_bounds(spark, data_dir)
+    r = classified_readings(spark, data_dir, delay=0, lateness=0, rows_per_chunk=rows_per_chunk, bounds=bounds)
     kept = r.where(F.col("lateness") == "on_time")
-    return _window_min_result(kept.groupBy("id", "_ws", "_we").agg(*_min_reading_agg()))
+    return _window_min_result(_per_window(_with_best(kept), bounds[0]))
 
 
 def _watermarked_sql(delay: int) -> str:
@@ -328,11 +349,11 @@ def sensor_window_refire(spark: SparkSession, data_dir: str,
     lateness. ``fired`` counts emissions: one per kept straggler (a reading
     arriving after the watermark passed the window end), and one when the
     window completes, if it then holds a reading."""
-    r = classified_readings(spark, data_dir, delay=WATERMARK_DELAY_SECONDS,
-                            lateness=ALLOWED_LATENESS_SECONDS, rows_per_chunk=rows_per_chunk)
+    bounds = _offset_bounds(spark, data_dir)
+    r = classified_readings(spark, data_dir, delay=WATERMARK_DELAY_SECONDS, lateness=ALLOWED_LATENESS_SECONDS,
+                            rows_per_chunk=rows_per_chunk, bounds=bounds)
     kept = r.where(F.col("lateness") != LATE)
-    g = kept.groupBy("id", "_ws", "_we").agg(
-        *_min_reading_agg(), F.count(F.when(F.col("lateness") == REFIRE, 1)).alias("_stragglers"))
+    g = _per_window(_with_best(kept), bounds[0], _stragglers=(F.col("lateness") == REFIRE).cast("long"))
     completed = (F.col("readings") > F.col("_stragglers")).cast("long")
     return _window_min_result(g, [(F.col("_stragglers") + completed).alias("fired")])
 

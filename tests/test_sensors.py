@@ -3,6 +3,7 @@ DuckDB statements beside each job."""
 
 import pytest
 
+from rillet.operators import scan
 from rillet.plans import sensors
 from tests.conftest import assert_same, duck
 from tests.helpers import sensor_lines
@@ -132,3 +133,17 @@ def test_window_of_stragglers_alone_fires_once_for_each(spark):
     assert (row["fired"], row["temperature"]) == (2, 4.0)
     emissions = sensors.sensor_window_refire_emissions(spark, d).where("trigger_rec_id is not null").collect()
     assert sorted((r["emission"], r["temperature"]) for r in emissions) == [(1, 5.0), (2, 4.0)]
+
+
+@pytest.mark.parametrize("job", ["sensor_window_min", "sensor_window_min_ascending", "sensor_window_refire"])
+def test_tasks_that_group_windows_grow_with_the_topic(spark, monkeypatch, job):
+    """Made-up readings, some of them late; one sensor's clock stands still."""
+    lines = [f"sensor_{i % 5},{1_700_000_000 + (i // 4 - i % 7 * 20 if i % 5 else 0)},{i * 37 % 101 / 4}" for i in range(1500)]
+    d = sensor_lines(spark, lines)
+    few = sorted(map(str, getattr(sensors, job)(spark, d).collect()))
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    many = getattr(sensors, job)(spark, d)
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(id#" in line]
+    assert dealt and all(", 15), REPARTITION_BY_NUM" in line for line in dealt)
+    assert sorted(map(str, many.collect())) == few
