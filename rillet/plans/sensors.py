@@ -432,24 +432,26 @@ def sensor_late_merge(spark: SparkSession, data_dir: str,
     result is written from the kept ones alone; late readings are then merged
     into it. ``kept_temperature`` is the minimum before that correction.
     """
-    r = classified_readings(spark, data_dir, delay=WATERMARK_DELAY_SECONDS,
-                            lateness=ALLOWED_LATENESS_SECONDS, rows_per_chunk=rows_per_chunk)
+    bounds = _offset_bounds(spark, data_dir)
+    r = classified_readings(spark, data_dir, delay=WATERMARK_DELAY_SECONDS, lateness=ALLOWED_LATENESS_SECONDS,
+                            rows_per_chunk=rows_per_chunk, bounds=bounds)
     readings, windows = scratch_path(spark, "late-merge-readings"), scratch_path(spark, "late-merge-windows")
-    r.select("id", "_ws", "_we", "rec_id", "temperature", (F.col("lateness") == LATE).alias("late")) \
+    r.select("id", "_ws", "_we", "_range", "rec_id", "temperature", (F.col("lateness") == LATE).alias("late")) \
         .write.partitionBy("late").parquet(readings)
-    stored = spark.read.schema("id string, _ws long, _we long, rec_id long, temperature double, late boolean") \
-        .parquet(readings)
+    stored = spark.read.schema("id string, _ws long, _we long, _range long, rec_id long, temperature double, "
+                               "late boolean").parquet(readings)
 
     def minima(df: DataFrame) -> DataFrame:
-        return df.groupBy("id", "_ws", "_we").agg(
-            F.count("*").alias("readings"), F.min(F.struct("temperature", "rec_id")).alias("best"))
+        best = df.select("id", "_ws", "_we", "_range", F.struct("temperature", "rec_id").alias("_best"))
+        return _per_window(spread(best, bounds[0], "_range"), bounds[0]).withColumnRenamed("_best", "best")
 
     minima(stored.where("not late")).write.parquet(windows)
     kept = spark.read.parquet(windows).select(
         "*", F.lit(0).cast("long").alias("late_readings"), F.col("best.temperature").alias("kept_temperature"))
     late = minima(stored.where("late")).select(
         "*", F.col("readings").alias("late_readings"), F.lit(None).cast("double").alias("kept_temperature"))
-    merged = kept.unionByName(late).groupBy("id", "_ws", "_we").agg(
+    both = spread(kept.unionByName(late), bounds[0], "id", "_ws", "_we")
+    merged = both.groupBy("id", "_ws", "_we").agg(
         F.sum("readings").alias("readings"), F.sum("late_readings").alias("late_readings"),
         F.max("kept_temperature").alias("kept_temperature"), F.min("best").alias("best"))
     return merged.select("id", F.timestamp_seconds("_ws").alias("window_start"),
