@@ -152,7 +152,7 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
                  keys: list[str] | tuple = (), axis: str | None = None,
                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                  bounds: tuple[int, int, int] | None = None,
-                 range_name: str | None = None) -> DataFrame:
+                 range_name: str | None = None, many_keys: bool = False) -> DataFrame:
     """Add running aggregates over ``order`` within each key (all rows if no key).
 
     ``order`` must give a total order within a key for deterministic
@@ -164,6 +164,8 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
     work (they fall into chunks before the first or after the last).
     ``range_name`` keeps the number of each row's chunk in a column. Without keys
     all rows of a chunk are in one task, so grouping by it as well moves no rows.
+    ``many_keys`` says that keys are nearly as many as rows: chunk totals are then
+    as many too, and are made and carried in as many tasks as the rows.
 
     Keys are carried as (value or default, is-NULL) pairs so that the join of
     the carry is a plain equi-join.
@@ -211,7 +213,11 @@ def ordered_scan(df: DataFrame, *, order: list[str], aggs: list[Running],
             return F.max_by(v, F.when(v.isNotNull(), place))
         return {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}[a.kind](v)
 
-    chunk_table = rows.groupBy(*part).agg(*[total(a).alias(f"_scan_s{i}") for i, a in enumerate(aggs)])
+    totals = [total(a).alias(f"_scan_s{i}") for i, a in enumerate(aggs)]
+    if keys and many_keys:
+        chunk_table = spread(spread(rows, bounds[0], *part).groupBy(*part).agg(*totals), bounds[0], *kcols)
+    else:
+        chunk_table = rows.groupBy(*part).agg(*totals)
 
     before = Window.partitionBy(*kcols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []

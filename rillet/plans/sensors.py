@@ -377,19 +377,18 @@ def sensor_window_refire_emissions(spark: SparkSession, data_dir: str,
     kept readings so far. ``emission`` numbers them from 1;
     ``trigger_rec_id`` is the straggler that caused a re-fire (NULL for the
     completion). The last emission of a window equals its final result."""
-    r = classified_readings(spark, data_dir, delay=WATERMARK_DELAY_SECONDS,
-                            lateness=ALLOWED_LATENESS_SECONDS, rows_per_chunk=rows_per_chunk)
-    kept = r.where(F.col("lateness") != LATE).withColumn(
-        "_rd", F.struct("temperature", "rec_id", "ts_seconds"))
-    on_time = kept.where(F.col("lateness") == "on_time").groupBy("id", "_ws", "_we").agg(
-        F.count(F.lit(1)).alias("readings"), F.min("_rd").alias("_best"),
-        F.lit(None).cast("bigint").alias("trigger_rec_id"), F.lit(1).cast("bigint").alias("_k"))
+    bounds = _offset_bounds(spark, data_dir)
+    r = classified_readings(spark, data_dir, delay=WATERMARK_DELAY_SECONDS, lateness=ALLOWED_LATENESS_SECONDS,
+                            rows_per_chunk=rows_per_chunk, bounds=bounds)
+    kept = _with_best(r.where(F.col("lateness") != LATE))
+    on_time = _per_window(kept.where(F.col("lateness") == "on_time"), bounds[0]).select(
+        "*", F.lit(None).cast("bigint").alias("trigger_rec_id"), F.lit(1).cast("bigint").alias("_k"))
     running = ordered_scan(
-        kept.withColumn("_on", (F.col("lateness") == "on_time").cast("int")),
+        kept.withColumnRenamed("_best", "_rd").withColumn("_on", (F.col("lateness") == "on_time").cast("int")),
         keys=["id", "_ws"], order=["rec_id"],
         aggs=[Running("_best", "min", F.col("_rd")), Running("readings", "count"),
               Running("_late", "sum", (1 - F.col("_on")).cast("bigint"))],
-        rows_per_chunk=rows_per_chunk, bounds=_offset_bounds(spark, data_dir))
+        rows_per_chunk=rows_per_chunk, bounds=bounds, many_keys=True)
     completed = (F.col("readings") > F.col("_late")).cast("bigint")
     refires = running.where(F.col("lateness") == REFIRE).select(
         "id", "_ws", "_we", "readings", "_best", F.col("rec_id").alias("trigger_rec_id"),

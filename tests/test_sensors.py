@@ -136,7 +136,7 @@ def test_window_of_stragglers_alone_fires_once_for_each(spark):
 
 
 @pytest.mark.parametrize("job", ["sensor_window_min", "sensor_window_min_ascending", "sensor_window_refire",
-                                 "sensor_late_merge"])
+                                 "sensor_window_refire_emissions", "sensor_late_merge"])
 def test_tasks_that_group_windows_grow_with_the_topic(spark, monkeypatch, job):
     """Made-up readings, some of them late; one sensor's clock stands still."""
     lines = [f"sensor_{i % 5},{1_700_000_000 + (i // 4 - i % 7 * 20 if i % 5 else 0)},{i * 37 % 101 / 4}" for i in range(1500)]
