@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -150,3 +151,40 @@ def test_words_code_as_in_the_library(folder):
     for _ in range(5000):
         text = "".join(rng.choices(parts, k=rng.randrange(12)))
         assert coder.encode(text) == packed(plain.encode(text, add_special_tokens=False).ids), repr(text)
+
+
+def test_texts_code_together_as_one_by_one(folder):
+    data = driver_file(os.path.join(folder, token_store.TOKENIZER_FILE))
+    coder, plain = token_store.WordCoder(data), Tokenizer.from_buffer(data)
+    texts = ["cut off", *ODD_TEXTS, None, "", "Été, ÇA (va)?", "\r\x0b\x0c", "cut off"]
+    for kind in (pa.string(), pa.large_string()):
+        ids, counts = coder.encode_all(pa.array(texts, kind)[1:-1], (2,))
+        wanted = [plain.encode(text or "", add_special_tokens=False).ids + [2] for text in texts[1:-1]]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == wanted
+
+
+def test_new_words_share_calls_of_the_library(folder):
+    coder, calls = token_store.WordCoder(driver_file(os.path.join(folder, token_store.TOKENIZER_FILE))), []
+
+    class Counted:
+        def __init__(self, tokenizer: Tokenizer) -> None:
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts: list[str], **options) -> list:
+            calls.append(len(texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    coder.pieces, coder.tokenizer = Counted(coder.pieces), Counted(coder.tokenizer)
+    rng = random.Random(6)
+    words = {"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(3000)}
+    coder.encode_all(pa.array([f"{word.title()}, {word}" for word in words]))
+    assert 0 < len(calls) < 10
+
+
+def test_chunks_hold_every_row_and_little_text(monkeypatch):
+    monkeypatch.setattr(token_store, "_CHUNK_BYTES", 10)
+    texts = ["", None, "abcd", "efgh", "x" * 35, "", "ij", None]
+    chunks = list(token_store._chunks(pa.RecordBatch.from_pydict({"text": pa.array(texts)})))
+    assert [text for chunk in chunks for text in chunk.column("text").to_pylist()] == texts
+    assert len(chunks) > 1
+    assert not list(token_store._chunks(pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())})))
