Keep many waiting probes in one entry of the temporal join's state

Symptom: department_head_workload spent most of its CPU time in Python, on messages that only wait in state for their department records.
Evidence: Profiling the Python workers showed over half of their time in writing and reading list state: Spark sends the column types with each entry, and every waiting message was an entry of its own, often stored more than once.
Fix: Up to 1000 waiting messages share an entry, as a JSON text, and a group hands over a result only when it has found pairs.
Effect: at 1 GB of input CPU 1498 -> 1180 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3012 -> 1920 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1344 -> 1261 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -12,6 +12,7 @@ probes and all of its versions, which are few.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -23,15 +24,20 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from rillet.streaming.state import with_state
 
 SPREAD = 8
+PROBES_PER_ENTRY = 1000
 
 
 class _Matcher(StatefulProcessor):
-    """State of a group: its versions, and the probes that still wait."""
+    """State of a group: its versions, and the probes that still wait.
+
+    Many waiting probes share an entry of the state, as a JSON text. Spark describes the
+    columns anew with every entry that it hands to Python, and reading that takes longer than the probe.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.versions = handle.getListState("versions", "at long, rank long, row string")
-        self.waiting = handle.getListState("waiting", "at long, row string")
+        self.waiting = handle.getListState("waiting", "probes string")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         probes = []
@@ -41,21 +47,22 @@ class _Matcher(StatefulProcessor):
                 self.versions.appendList(list(zip(new["at"].tolist(), new["rank"].tolist(), new["row"])))
             new = batch[batch["side"] == "probe"]
             probes += zip(new["at"].tolist(), new["row"])
-        yield self._match(probes, timerValues)
+        yield from self._match(probes, timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        probes = list(self.waiting.get())
+        probes = [probe for (entry,) in self.waiting.get() for probe in json.loads(entry)]
         self.waiting.clear()
-        yield self._match(probes, timerValues)
+        yield from self._match(probes, timerValues)
 
     def close(self) -> None:
         pass
 
-    def _match(self, probes: list[tuple[int, str]], timers) -> pd.DataFrame:
+    def _match(self, probes: list[tuple[int, str]], timers) -> Iterator[pd.DataFrame]:
         settled = timers.getCurrentWatermarkInMs() * 1000
         later = [probe for probe in probes if probe[0] >= settled]
         if later:
-            self.waiting.appendList(later)
+            self.waiting.appendList([(json.dumps(later[start:start + PROBES_PER_ENTRY]),)
+                                     for start in range(0, len(later), PROBES_PER_ENTRY)])
             self.handle.registerTimer(min(at for at, _ in later) // 1000 + 1)
         ready = [probe for probe in probes if probe[0] < settled]
         found = []
@@ -66,7 +73,8 @@ class _Matcher(StatefulProcessor):
                 place = bisect_right(times, at)
                 if place:
                     found.append((row, versions[place - 1][2]))
-        return pd.DataFrame(found, columns=["probe", "version"])
+        if found:
+            yield pd.DataFrame(found, columns=["probe", "version"])
 
 
 def temporal_join_stream(probes: DataFrame, versions: DataFrame, *, key: str, probe_time: str, probe_arrival: str,

@@ -1,7 +1,10 @@
 """Streams over several topics, keyed state that expires, and tables folded from micro-batches."""
 
 import datetime as dt
+import json
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from rillet.sinks.folded import FoldedTable, newest_by_key, totals_by_key
 from rillet.streaming.activity import ACTIVITY_SCHEMA, SensorActivity
 from rillet.streaming.replay import Replay, far_row, run_replays, run_until_drained
 from rillet.streaming.state import with_state
-from rillet.streaming.temporal_join import temporal_join_stream
+from rillet.streaming.temporal_join import _Matcher, temporal_join_stream
 from rillet.streaming.windows import closed_windows, with_window_end
 
 START = dt.datetime(2024, 3, 1)
@@ -93,6 +96,43 @@ def test_temporal_join_waits_for_versions_that_arrive_late_but_in_time(spark):
     assert run() == [(1, 20), (4, 10)]
 
 
+class KeptList:
+    """List state in memory."""
+
+    def __init__(self) -> None:
+        self.entries = []
+
+    def appendList(self, entries: list) -> None:
+        self.entries += entries
+
+    def get(self) -> list:
+        return self.entries
+
+    def clear(self) -> None:
+        self.entries = []
+
+
+def test_waiting_probes_share_entries_of_the_state():
+    states, timers = {}, []
+    matcher = _Matcher()
+    matcher.init(SimpleNamespace(getListState=lambda name, schema: states.setdefault(name, KeptList()), registerTimer=timers.append))
+    # times in microseconds; every probe comes twice, and one text holds quotes, a line break and letters beyond ASCII
+    probes = [(5_000_000 + i // 2 % 3, json.dumps({"id": i // 2})) for i in range(2400)] + [(9_000_000, '{"name":"Gr\\"ü\\nße 石"}')] * 2
+    rows = pd.DataFrame([("probe", at, 0, row) for at, row in probes] + [("version", 4_000_000, 1, "old"), ("version", 5_000_001, 2, "new")],
+                        columns=["side", "at", "rank", "row"])
+
+    def watermark(ms: int) -> SimpleNamespace:
+        return SimpleNamespace(getCurrentWatermarkInMs=lambda: ms)
+
+    assert list(matcher.handleInputRows(("7", 0), iter([rows]), watermark(0))) == []
+    assert 0 < len(states["waiting"].entries) < 10 and timers == [5001]
+    found = []
+    for ms in (6000, 10_000):
+        found += pd.concat(matcher.handleExpiredTimer(("7", 0), watermark(ms), None)).itertuples(index=False, name=None)
+    assert sorted(found) == sorted((row, "old" if at < 5_000_001 else "new") for at, row in probes)
+    assert timers == [5001, 9001] and states["waiting"].entries == []
+
+
 def test_activity_state_survives_restarts_and_expires(spark):
     source, out, checkpoint = (scratch_path(spark, f"activity-{x}") for x in ("in", "out", "ckpt"))
     schema = "rec_id long, id string, arrival_ts timestamp, temperature double"
