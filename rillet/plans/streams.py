@@ -125,25 +125,34 @@ def late_data_stream(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """
     replay = Replay(read_table(spark, data_dir, "sensor_lines"), "rec_id", "late-replay")
     carried = CarriedMaximum(spark, scratch_path(spark, "late-marks"))
-    kept_out = scratch_path(spark, "kept-readings")
+    kept_out, straggled_out = scratch_path(spark, "kept-readings"), scratch_path(spark, "straggled-windows")
     out = {name: scratch_path(spark, f"sensor-{name}") for name in ("late", "windows", "fired")}
     window = ["id", "_ws", "_we"]
     closed_before = [None]  # windows that end here or earlier take no more readings
 
+    def closed_by(latest: int) -> int:
+        return latest - WATERMARK_DELAY_SECONDS - ALLOWED_LATENESS_SECONDS
+
     def open_minima(shares: DataFrame) -> DataFrame:
         still_open = shares if closed_before[0] is None else shares.where(F.col("_we") > closed_before[0])
         return still_open.groupBy(*window).agg(F.sum("readings").alias("readings"), F.min("best").alias("best"))
 
     open_windows = FoldedTable(spark, scratch_path(spark, "open-windows"), WINDOW_SCHEMA, open_minima)
 
-    def window_minima(batch_id: int, prior: int | None) -> None:
+    def window_minima(batch_id: int, prior: int | None, top: int | None) -> None:
         kept = spark.read.parquet(f"{kept_out}/batch_id={batch_id}").withColumn("best", F.struct("temperature", "rec_id"))
         shares = kept.groupBy(*window).agg(F.count("*").alias("readings"), F.min("best").alias("best"))
         shares.write.mode("overwrite").parquet(f"{out['windows']}/batch_id={batch_id}")
         if prior is not None:
-            closed_before[0] = prior - WATERMARK_DELAY_SECONDS - ALLOWED_LATENESS_SECONDS
-        open_windows.append(spark.read.schema(WINDOW_SCHEMA).parquet(f"{out['windows']}/batch_id={batch_id}"), batch_id)
-        running = ordered_scan(kept, keys=["id", "_ws"], order=["rec_id"],
+            closed_before[0] = closed_by(prior)
+        written = spark.read.schema(WINDOW_SCHEMA).parquet(f"{out['windows']}/batch_id={batch_id}")
+        open_windows.append(written if top is None else written.where(F.col("_we") > closed_by(top)), batch_id)
+        # few windows have stragglers; stored, their size is known, so Spark can tell whether to broadcast them
+        kept.where(F.col("lateness") == REFIRE).select("id", "_ws").distinct() \
+            .write.mode("overwrite").parquet(f"{straggled_out}/batch_id={batch_id}")
+        straggled = spark.read.schema("id string, _ws long").parquet(f"{straggled_out}/batch_id={batch_id}")
+        refired = kept.join(straggled, ["id", "_ws"], "left_semi").persist()  # the scan reads them three times
+        running = ordered_scan(refired, keys=["id", "_ws"], order=["rec_id"],
                                aggs=[Running("lowest", "min", F.col("best")), Running("so_far", "count")])
         fired = running.where(F.col("lateness") == REFIRE).select(
             *window, F.col("rec_id").alias("trigger_rec_id"), F.col("so_far").alias("readings"), F.col("lowest").alias("best"))
@@ -153,6 +162,7 @@ def late_data_stream(spark: SparkSession, data_dir: str) -> dict[str, str]:
                 *window, "trigger_rec_id", (F.col("readings") + F.coalesce("more", F.lit(0))).alias("readings"),
                 F.least("best", "earlier").alias("best"))
         fired.write.mode("overwrite").parquet(f"{out['fired']}/batch_id={batch_id}")
+        refired.unpersist()
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -172,7 +182,7 @@ def late_data_stream(spark: SparkSession, data_dir: str) -> dict[str, str]:
                 .write.mode("overwrite").parquet(f"{out['late']}/batch_id={batch_id}")])
         finally:
             batch.unpersist()
-        window_minima(batch_id, prior)
+        window_minima(batch_id, prior, top)
         carried.record(batch_id, top)
 
     run_replays(sensor_readings(replay.stream()).writeStream.foreachBatch(split),

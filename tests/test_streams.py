@@ -120,6 +120,19 @@ def test_stragglers_fire_their_window_again(spark, small_dir):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_stream_takes_up_only_open_windows_and_those_with_stragglers(spark, odd_dir, monkeypatch):
+    scanned, stored, ordered_scan, append = [], [], streams.ordered_scan, streams.FoldedTable.append
+    monkeypatch.setattr(streams, "ordered_scan", lambda rows, **how: scanned.append(rows.count()) or ordered_scan(rows, **how))
+    monkeypatch.setattr(streams.FoldedTable, "append", lambda self, rows, n: stored.append(rows.count()) or append(self, rows, n))
+    out = streams.late_data_stream(spark, odd_dir)
+    windows = spark.read.parquet(out["windows"]).count()
+    assert 0 < sum(scanned) < windows / 10 and 0 < sum(stored) < windows / 10
+    fired = spark.read.parquet(out["fired"]).select("trigger_rec_id", "readings", "best.rec_id", "best.temperature")
+    want = sensors.sensor_window_refire_emissions(spark, odd_dir).where("trigger_rec_id is not null") \
+        .select("trigger_rec_id", "readings", "min_rec_id", "temperature")
+    assert fired.exceptAll(want).isEmpty() and want.exceptAll(fired).isEmpty()
+
+
 def test_actions_meet_the_dimension_as_last_read(spark, small_dir):
     assert_same(streams.action_enrich_topic_stream(spark, small_dir),
                 duck(small_dir, streams.ACTION_ENRICH_TOPIC_STREAM_SQL))
